@@ -6,13 +6,15 @@ import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.defaults import SEED
@@ -131,6 +133,7 @@ class BoostedTrees:
 
         MLlib cannot resume a fit. But weighting each row by |label - probability| makes a new logistic fit
         estimate just the log-odds that the earlier model misses (Fithian and Hastie, 2014), so the trees add up.
+        A leaf's mean gradient is then divided by the mean weight, which the step size makes up for.
         """
         enable_checkpoints(rows.sparkSession)
         estimator = GBTClassifier(
@@ -147,7 +150,9 @@ class BoostedTrees:
         if earlier is None:
             return BoostedModel(estimator.fit(self._vectors(rows)))
         missed = earlier.score(rows).withColumn("_missed", F.abs(F.col("label") - F.col("probability")))
-        added = BoostedModel(estimator.setWeightCol("_missed").fit(self._vectors(missed.drop("probability"))))
+        step = self.learning_rate * 2 * missed.agg(F.avg("_missed")).first()[0]
+        estimator.setWeightCol("_missed").setStepSize(min(step, 1.0))
+        added = BoostedModel(estimator.fit(self._vectors(missed.drop("probability"))))
         return _joined([earlier, added], earlier.rounds + added.rounds)
 
     def _vectors(self, rows: DataFrame) -> DataFrame:
@@ -172,15 +177,14 @@ def best_round(curve: Sequence[float | None], patience: int) -> int:
 
 def _joined(models: Sequence[BoostedModel], rounds: int) -> BoostedModel:
     """One MLlib model from the first `rounds` trees of several. Its constructor is public on the JVM only."""
-    jvm = SparkSession.active()._jvm
-    first, *others = (model.ensemble._java_obj for model in models)
-    trees = jvm.java.util.Arrays.copyOf(first.trees(), rounds)
-    weights = jvm.java.util.Arrays.copyOf(first.treeWeights(), rounds)
-    filled = first.getNumTrees()
-    for other in others:
-        taken = min(other.getNumTrees(), rounds - filled)
-        jvm.System.arraycopy(other.trees(), 0, trees, filled, taken)
-        jvm.System.arraycopy(other.treeWeights(), 0, weights, filled, taken)
-        filled += taken
-    ensemble = jvm.org.apache.spark.ml.classification.GBTClassificationModel(first.uid(), trees, weights)
-    return BoostedModel(GBTClassificationModel(ensemble).setFeaturesCol(VECTOR))
+    gateway = SparkContext.getOrCreate()._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    ensembles = [model.ensemble._java_obj for model in models]
+    weighted = chain.from_iterable(zip(each.trees(), each.treeWeights(), strict=True) for each in ensembles)
+
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for place, (tree, weight) in enumerate(islice(weighted, rounds)):
+        trees[place], weights[place] = tree, weight
+    joined = GBTClassificationModel(ml.classification.GBTClassificationModel(ensembles[0].uid(), trees, weights))
+    return BoostedModel(joined.setFeaturesCol(VECTOR))

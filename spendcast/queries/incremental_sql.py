@@ -4,7 +4,6 @@ from spendcast.queries.exports_sql import CHECKED_LINES
 from spendcast.queries.shared_sql import (
     CONFUSION,
     HISTORY,
-    JUDGED,
     NINE,
     TIMED_LINES,
     baseline,
@@ -60,6 +59,14 @@ WHERE running_total > 300
 QUALIFY row_seq = min(row_seq) OVER (PARTITION BY customer_id, year_month)
 """
 
+STREAM_SCORE_MONITOR = f"""
+SELECT run_id, count(*) FILTER (probability IS NULL OR label IS NULL) AS left_out, {CONFUSION}
+FROM (SELECT DISTINCT run_id, customer_id, if(probability BETWEEN 0 AND 1, probability, NULL) AS probability
+      FROM submissions)
+LEFT JOIN (SELECT * FROM spend_outcomes WHERE label IN (0, 1)) USING (customer_id)
+GROUP BY run_id
+"""
+
 _IN_SECOND_LOAD = "loaded_at >= DATE '2011-11-15'"
 
 REFRESH_LABEL_TABLE = f"""
