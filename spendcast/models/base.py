@@ -56,8 +56,8 @@ def keep_features(rows: DataFrame, slots: Sequence[int]) -> DataFrame:
 def training_layout(rows: DataFrame) -> DataFrame:
     """Partition the rows for a learner that passes over them hundreds of times.
 
-    Small inputs get few partitions, since every pass pays for each task. The layout depends on the rows
-    alone, so seeded sampling picks the same rows in a rerun and after the loss of an executor.
+    Small inputs get few partitions, since every pass pays for each task. The layout doesn't depend on
+    the input's, so seeded sampling picks the same rows in a rerun and after the loss of an executor.
     """
     count = rows.count()
     if count == 0:

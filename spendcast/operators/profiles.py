@@ -8,7 +8,9 @@ get everything from one shuffle, and the few larger ones take distributed routes
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +31,8 @@ from spendcast.operators.statistics import (
 
 Spec = Mapping[str, Sequence[Statistic]]
 
-# Spark gives up whole-stage code generation beyond 100 buffer fields, and a column takes up to twelve.
-COLUMNS_PER_AGGREGATE = 7
+# Spark gives up whole-stage code generation beyond 100 buffer fields, and a column takes up to sixteen.
+COLUMNS_PER_AGGREGATE = 6
 
 
 def output_names(spec: Spec) -> list[str]:
@@ -179,22 +181,27 @@ def _profile_in_one_shuffle(rows: DataFrame, keys: Sequence[str], measures: Sequ
 
 def _profile_large_groups(rows: DataFrame, keys: Sequence[str], measures: Sequence[_Measure]) -> DataFrame:
     """Each part reads only its own columns and yields one row per large group."""
-    mergeable = [measure for measure in measures if measure.mergeable]
-    columns = list(dict.fromkeys(measure.column for measure in mergeable))
-    parts = []
-    for start in range(0, len(columns), COLUMNS_PER_AGGREGATE):
-        batch = columns[start : start + COLUMNS_PER_AGGREGATE]
-        parts.append(rows.groupBy(*keys).agg(*(m.aggregate() for m in mergeable if m.column in batch)))
+    parts = [_condensed_statistic(rows, keys, m) for m in measures if isinstance(m.statistic, PythonStatistic)]
     if distinct := [m for m in measures if m.statistic == "nunique"]:
         parts.append(rows.groupBy(*keys).agg(*(F.count_distinct(m.value).alias(m.name) for m in distinct)))
-    parts += [_condensed_statistic(rows, keys, m) for m in measures if isinstance(m.statistic, PythonStatistic)]
-
-    result = parts.pop(0) if parts else rows.select(*keys).distinct()
-    if medians := [m for m in measures if m.statistic == "median"]:
-        parts.append(_selected_medians(rows, keys, medians))
-    for part in parts:
-        result = result.join(part, list(keys), "left")
-    return result
+
+    if medians := {m.value: m for m in measures if m.statistic == "median"}:
+        selected = lookup_table(_selected_medians(rows, keys, list(medians.values())), "medians")
+        rows = rows.join(selected.rows, list(keys), "left")
+        measures = [_given_median(m, medians[m.value]) if m.value in medians else m for m in measures]
+    mergeable = [measure for measure in measures if measure.mergeable]
+    for columns in batched(dict.fromkeys(measure.column for measure in mergeable), COLUMNS_PER_AGGREGATE):
+        parts.append(rows.groupBy(*keys).agg(*(m.aggregate() for m in mergeable if m.column in columns)))
+    return reduce(lambda joined, part: joined.join(part, list(keys)), parts)
+
+
+def _given_median(measure: _Measure, median: _Measure) -> _Measure:
+    """The measure on rows that carry their group's median. Moments around it stay accurate for huge values."""
+    if measure.statistic == "median":
+        return replace(measure, statistic="max", value=quoted(median.name))
+    if measure.statistic in ("std", "skew"):
+        return replace(measure, value=f"({measure.value} - {quoted(median.name)})")
+    return measure
 
 
 def _selected_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[_Measure]) -> DataFrame:

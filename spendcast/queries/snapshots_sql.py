@@ -6,30 +6,36 @@ from spendcast.queries.sequences_sql import LINE_COLUMNS
 from spendcast.queries.shared_sql import TIMED_LINES, auc, labels, profile
 
 
-def _features(month: str, spec: Spec = DEFAULT_SPEC, sequenced: str = "true") -> str:
+def _features(first: str, last: str, spec: Spec = DEFAULT_SPEC, sequenced: str = "true") -> str:
     history = f"""(
-        SELECT * FROM (SELECT * EXCLUDE (order_ts, order_ts_month_only), {LINE_COLUMNS}
-                       FROM {TIMED_LINES} WHERE {sequenced})
-        WHERE customer_id IS NOT NULL AND order_date < DATE '{month}-01'
+        SELECT *, strftime(start, '%Y-%m') AS year_month
+        FROM (SELECT * EXCLUDE (order_ts, order_ts_month_only), {LINE_COLUMNS} FROM {TIMED_LINES} WHERE {sequenced})
+        JOIN generate_series(DATE '{first}-01', DATE '{last}-01', INTERVAL 1 MONTH) months(start) ON order_date < start
+        WHERE customer_id IS NOT NULL
     )"""
-    return profile(history, "customer_id", spec)
+    return f"({profile(history, 'customer_id, year_month', spec)})"
 
 
-def _snapshot(month: str) -> str:
-    return f"SELECT * EXCLUDE (total) FROM {labels(month, month)} JOIN ({_features(month)}) USING (customer_id)"
+def _features_at(month: str, spec: Spec = DEFAULT_SPEC, sequenced: str = "true") -> str:
+    return f"SELECT * EXCLUDE (year_month) FROM {_features(month, month, spec, sequenced)}"
+
+
+def _snapshots(first: str, last: str) -> str:
+    return f"""SELECT * EXCLUDE (total)
+               FROM {labels(first, last)} JOIN {_features(first, last)} USING (customer_id, year_month)"""
 
 
 def _cells(snapshots: str) -> str:
     return f"(SELECT * FROM ({snapshots}) UNPIVOT INCLUDE NULLS (value FOR feature IN ({', '.join(FEATURES)})))"
 
 
-_BOTH_SNAPSHOTS = f"{_snapshot('2011-11')} UNION ALL {_snapshot('2011-12')}"
+_BOTH_SNAPSHOTS = _snapshots("2011-11", "2011-12")
 
-CUSTOMER_FEATURES = _features("2011-12")
+CUSTOMER_FEATURES = _features_at("2011-12")
 
-LEAK_FREE_CUSTOMER_FEATURES = _features("2011-11", sequenced="order_date < DATE '2011-11-01'")
+LEAK_FREE_CUSTOMER_FEATURES = _features_at("2011-11", sequenced="order_date < DATE '2011-11-01'")
 
-EXTRA_SPEC_FEATURES = _features("2011-12", EXTRA_SPEC)
+EXTRA_SPEC_FEATURES = _features_at("2011-12", EXTRA_SPEC)
 
 TRAIN_TEST_SNAPSHOTS = f"""
 SELECT customer_id, year_month, label, {", ".join(f"coalesce({name}, 0) AS {name}" for name in FEATURES)}
@@ -48,5 +54,5 @@ GROUP BY ALL
 """
 
 FEATURE_AUC_SCREEN = f"""
-SELECT feature, auc FROM {auc(_cells(_snapshot("2011-11")), "feature", "round(coalesce(value, 0), 6)")}
+SELECT feature, auc FROM {auc(_cells(_snapshots("2011-11", "2011-11")), "feature", "round(coalesce(value, 0), 6)")}
 """

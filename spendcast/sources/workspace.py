@@ -19,7 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER = f"spendcast-{uuid.uuid4().hex}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session without one may use this machine's temporary folder."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
@@ -30,7 +31,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's workspace."""
-    workspace = f"{_shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
+    workspace = f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
     file_system, location = locate(spark, workspace)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
