@@ -22,6 +22,7 @@ DEFAULT_GROUP_ROWS = 65_536
 
 BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 16_384
+MIN_BLOCK_ROWS = 512
 SAMPLES_PER_BLOCK = 32
 MIN_SAMPLE_ROWS = 2_048
 
@@ -39,9 +40,9 @@ def group_row_limit(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Cuts along an ordering, and the hashes of the keys that hold more rows than a block does.
+    """Cuts along an ordering, and the hashes of the hot keys.
 
-    `number` is a row's block, from 0 to `count` - 1; it never falls along the ordering.
+    `number` is a row's block, one of about `count`; it never falls along the ordering.
     """
 
     count: int
@@ -62,13 +63,14 @@ class Blocks:
 
 
 def sample_blocks(df: DataFrame, order_by: Sequence[str], key_sets: Sequence[Keys] = ()) -> Blocks:
-    """Cut the ordering into blocks and find the hot groups of each key set; `()` is the whole table.
+    """Cut the ordering into blocks and find the hot groups of each key set.
 
+    A group is hot if it exceeds both a block and the group row limit. The whole table, `()`, is always hot.
     This counts and samples `df`, so pass a stored table where the rows are costly to compute.
     """
-    rows = df.count()
-    block_count = _block_count(df.sparkSession, rows)
-    if block_count < 2:
+    rows, limit = df.count(), group_row_limit(df.sparkSession)
+    block_count = _block_count(df.sparkSession, rows // min(limit, MIN_BLOCK_ROWS))
+    if block_count < 2 or (rows <= limit and () not in key_sets):
         return Blocks(1, F.lit(0), {})
 
     sample_rows = max(MIN_SAMPLE_ROWS, SAMPLES_PER_BLOCK * block_count)
@@ -83,18 +85,19 @@ def sample_blocks(df: DataFrame, order_by: Sequence[str], key_sets: Sequence[Key
     stride = max(1, len(sample) // block_count)
 
     hot_hashes = {}
+    hot_size = max(stride, len(sample) * limit / rows)
     for slot, keys in enumerate(key_sets):
         sizes = Counter(row.hashes[slot] for row in sample)
-        hot_hashes[keys] = [key_hash for key_hash, size in sizes.items() if size >= stride]
+        hot_hashes[keys] = [key_hash for key_hash, size in sizes.items() if size >= hot_size or not keys]
 
     cuts = list(dict.fromkeys(row.position for row in sample[stride::stride]))
     cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(df.select(*order_by).schema), _JSON_TIMES)
-    return Blocks(len(cuts) + 1, _cuts_reached(F.struct(*order_by), cut_array, len(cuts)), hot_hashes)
+    return Blocks(block_count, _cuts_reached(F.struct(*order_by), cut_array, len(cuts)), hot_hashes)
 
 
-def _block_count(spark: SparkSession, rows: int) -> int:
+def _block_count(spark: SparkSession, most: int) -> int:
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(-(-rows // group_row_limit(spark)), BLOCKS_PER_TASK * tasks, MAX_BLOCKS)
+    return min(most, BLOCKS_PER_TASK * tasks, MAX_BLOCKS)
 
 
 def _key_hash(keys: Keys) -> Column:

@@ -2,36 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any, NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.operators.blocks import sample_blocks
+from spendcast.operators.blocks import Blocks, sample_blocks
 from spendcast.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-class Lookup(NamedTuple):
-    """The small side of a join, ready to be joined."""
+@dataclass(frozen=True)
+class Lookup:
+    """The computed side of a join that has one row per key."""
 
-    rows: DataFrame
-    is_empty: bool
+    table: DataFrame
+    is_small: bool
+    is_empty: bool = False
 
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join the table onto the rows: by broadcast if it is small, and otherwise with hot keys salted."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(rows, self.table, keys, how)
 
-def lookup_table(df: DataFrame, purpose: str) -> Lookup:
-    """Compute the small side of a join ahead of the join.
 
-    Within the bounds it is broadcast. Beyond them it is written out, so that both sides of the join are
-    plain shuffles, which adaptive execution can split where a key is hot.
-    """
+def lookup_table(df: DataFrame, purpose: str) -> Lookup:
+    """Compute a table ahead of a join, and check whether it is small enough to broadcast."""
     head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return Lookup(materialize(df, purpose), is_empty=False)
-    return Lookup(F.broadcast(df.sparkSession.createDataFrame(head, df.schema)), is_empty=head.num_rows == 0)
+        return Lookup(materialize(df, purpose), is_small=False)
+    return Lookup(df.sparkSession.createDataFrame(head, df.schema), is_small=True, is_empty=head.num_rows == 0)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, blocks: Blocks | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join to a table of any size, where single keys of `rows` may be hot.
+
+    Rows of a hot key, null included, are spread by the partition that they come from, and only that key's
+    lookup row is repeated. Adaptive execution alone isn't enough here: it leaves a skewed join whole when an
+    aggregate on the same keys comes directly before or after it. `blocks` may be shared between joins.
+    """
+    keys = tuple(keys)
+    blocks = blocks or sample_blocks(rows, keys, [keys])
+    if not blocks.splits(keys):
+        return rows.join(lookup, list(keys), how)
+    copies = F.when(blocks.is_hot(keys), blocks.count).otherwise(1)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    spread = rows.withColumn("_salt", F.spark_partition_id() % copies)
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def few_values(df: DataFrame, column: str, most: int) -> list[Any]:
@@ -43,20 +67,3 @@ def few_values(df: DataFrame, column: str, most: int) -> list[Any]:
     if len(values) > most:
         raise ValueError(f"{column} has more than {most} distinct values")
     return sorted(values)
-
-
-def salted_left_join(rows: DataFrame, lookups: Mapping[str, DataFrame], spread_by: str) -> DataFrame:
-    """Left-join, on each named key, a table of any size that has one row per key.
-
-    Rows of a hot key are spread over blocks of `spread_by`, and only that key's lookup row is repeated for
-    each block. Null keys are spread too, and match nothing.
-    """
-    blocks = sample_blocks(rows, [spread_by], [(key,) for key in lookups])
-    for key, lookup in lookups.items():
-        if blocks.splits((key,)):
-            copies = F.when(blocks.is_hot((key,)), blocks.count).otherwise(1)
-            repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-            rows = rows.withColumn("_salt", blocks.salt((key,))).join(repeated, [key, "_salt"], "left").drop("_salt")
-        else:
-            rows = rows.join(lookup, key, "left")
-    return rows

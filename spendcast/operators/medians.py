@@ -25,12 +25,12 @@ def exact_median(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     value = F.col("_value")
     binned = (
         df.select(*keys, F.col(column).cast("double").alias("_value"))
-        .dropna()
+        .where(~F.isnan(value) & value.isNotNull())
         .withColumn("_bin", F.rint(signed_log(value) * BINS_PER_LOG_UNIT))
     )
-    middle_bins = lookup_table(_middle_bins(binned, keys), "middle-bins").rows
+    middle_bins = lookup_table(_middle_bins(binned, keys), "middle-bins")
     candidates = materialize(
-        binned.join(middle_bins, [*keys, "_bin"])
+        middle_bins.join_to(binned, [*keys, "_bin"])
         .groupBy(*keys, "_bin", "_below_bin", "_size", "_value")
         .agg(F.count("*").alias("_copies")),
         "middle-values",

@@ -25,9 +25,9 @@ def roc_auc(df: DataFrame, by: Sequence[str] = (), score: str = "probability") -
     The AUC is the share of (label 1, label 0) pairs in which the former scores higher, ties counting half.
     It is null without both labels. Rows without a score or a 0/1 label are left out; null is a group value.
     """
-    judged = _judged(df, score)
-    blocks = sample_blocks(judged, [*by, score])
-    return auc_of_counts(_label_counts(judged, by, score), by, score, blocks.number if blocks.count > 1 else None)
+    labelled = _labelled(df, score)
+    blocks = sample_blocks(labelled, [*by, score])
+    return auc_of_counts(_label_counts(labelled, by, score), by, score, blocks.number if blocks.count > 1 else None)
 
 
 def auc_of_counts(counts: DataFrame, by: Sequence[str], score: str, block: Column | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def auc_of_counts(counts: DataFrame, by: Sequence[str], score: str, block: Colum
     )
 
 
-def _judged(df: DataFrame, score: str) -> DataFrame:
+def _labelled(df: DataFrame, score: str) -> DataFrame:
     return df.where(F.col("label").isin(0, 1) & F.col(score).isNotNull() & ~F.isnan(score))
 
 
@@ -95,7 +95,7 @@ def classification_report(
     df: DataFrame, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD, score: str = "probability"
 ) -> DataFrame:
     """Per group: the confusion counts, precision, recall and F1 at the threshold, and the AUC."""
-    counts = _judged(df, score).groupBy(*by).agg(*confusion_counts(threshold, score))
+    counts = _labelled(df, score).groupBy(*by).agg(*confusion_counts(threshold, score))
     both = counts.unionByName(roc_auc(df, by, score).select(*by, "auc"), allowMissingColumns=True)
     merged = both.groupBy(*by).agg(*(F.max(name).alias(name) for name in ("tp", "fp", "fn", "tn", "auc")))
     return with_rates(merged).select(*by, "tp", "fp", "fn", "tn", "precision", "recall", "f1", "auc")
@@ -106,13 +106,13 @@ def threshold_curve(df: DataFrame, by: Sequence[str], score: str = "probability"
 
     `is_best` marks each group's highest F1, with ties going to the lowest threshold.
     """
-    counts = materialize(_label_counts(_judged(df, score).dropna(subset=list(by)), by, score), "score-counts")
+    counts = materialize(_label_counts(_labelled(df, score).dropna(subset=list(by)), by, score), "score-counts")
     counts = counts.withColumnRenamed(score, "threshold").withColumn("_downward", -F.col("threshold"))
     totals = counts.groupBy(*by).agg(F.sum("positives").alias("_positives"), F.sum("negatives").alias("_negatives"))
     steps = [Step(f"{name}_from_top", tuple(by), name, "sum") for name in ("positives", "negatives")]
     points = (
-        with_sequences(counts, steps, ["_downward"])
-        .join(lookup_table(totals, "label-totals").rows, list(by))
+        lookup_table(totals, "label-totals")
+        .join_to(with_sequences(counts, steps, ["_downward"]), by)
         .withColumn("tp", F.col("positives_from_top") - F.col("positives"))
         .withColumn("fp", F.col("negatives_from_top") - F.col("negatives"))
         .withColumn("fn", F.col("_positives") - F.col("tp"))
@@ -120,7 +120,8 @@ def threshold_curve(df: DataFrame, by: Sequence[str], score: str = "probability"
         .transform(with_rates)
     )
     best = points.groupBy(*by).agg(F.max_by("threshold", F.struct("f1", "_downward")).alias("_best"))
-    return points.join(lookup_table(best, "best-thresholds").rows, list(by)).select(
+    marked = lookup_table(best, "best-thresholds").join_to(points, by)
+    return marked.select(
         *by,
         "threshold",
         "tp",

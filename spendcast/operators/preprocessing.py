@@ -16,7 +16,8 @@ from pyspark.sql.types import StringType
 
 from spendcast.functions.names import require_columns
 from spendcast.functions.numbers import finite, parse_number
-from spendcast.operators.lookups import salted_left_join
+from spendcast.operators.blocks import sample_blocks
+from spendcast.operators.lookups import salted_join
 from spendcast.operators.profiles import profile
 from spendcast.operators.sequences import with_position
 from spendcast.sources.workspace import materialize
@@ -50,21 +51,18 @@ def vocabulary(df: DataFrame, columns: Sequence[str], *tallies: Column) -> DataF
     return ranked.withColumn("code", F.col("code") - 1).drop("_is_null")
 
 
-def label_encode(df: DataFrame, columns: Sequence[str], row_key: str = "customer_id") -> DataFrame:
-    """Replace the text in each column by its `vocabulary` code. `row_key` spreads a frequent category."""
+def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the text in each column by its `vocabulary` code."""
     if not columns:
         return df
     codes = materialize(vocabulary(df, columns), "vocabulary")
     # An array around the text makes null a value that a join can match.
-    keyed = df.withColumns({name: F.array(name) for name in columns})
-    lookups = {
-        name: codes.where(F.col("feature") == name).select(
-            F.array("category").alias(name), F.col("code").alias(f"_code_{name}")
-        )
-        for name in columns
-    }
-    coded = salted_left_join(keyed, lookups, spread_by=row_key)
-    return coded.withColumns({name: F.col(f"_code_{name}") for name in columns}).select(*df.columns)
+    coded = df.withColumns({name: F.array(name) for name in columns})
+    blocks = sample_blocks(coded, columns, [(name,) for name in columns])
+    for name in columns:
+        lookup = codes.where(F.col("feature") == name).select(F.array("category"), "code").toDF(name, "_code")
+        coded = salted_join(coded, lookup, [name], "left", blocks).drop(name).withColumnRenamed("_code", name)
+    return coded.select(*df.columns)
 
 
 def impute_constant(df: DataFrame, columns: Sequence[str], value: float = 0.0) -> DataFrame:

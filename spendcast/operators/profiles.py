@@ -18,7 +18,7 @@ from pyspark.sql.types import DecimalType, DoubleType, FloatType, NumericType
 
 from spendcast.functions.names import quoted, require_columns
 from spendcast.operators.blocks import group_row_limit
-from spendcast.operators.lookups import lookup_table
+from spendcast.operators.lookups import Lookup, lookup_table
 from spendcast.operators.medians import exact_median
 from spendcast.operators.statistics import (
     FROM_SORTED_VALUES,
@@ -68,10 +68,10 @@ def profile(
 
     any_size_fits = bounded_groups or all(measure.mergeable for measure in measures)
     large = None if any_size_fits else _large_groups(rows, keys)
-    if large is None:
+    if large is None or large.is_empty:
         result = _profile_in_one_shuffle(rows, keys, measures)
     else:
-        small_rows, large_rows = (rows.join(large, list(keys), how) for how in ("left_anti", "left_semi"))
+        small_rows, large_rows = (large.join_to(rows, keys, how) for how in ("left_anti", "left_semi"))
         result = _profile_in_one_shuffle(small_rows, keys, measures)
         result = result.unionByName(_profile_large_groups(large_rows, keys, measures))
 
@@ -144,11 +144,10 @@ def _prepared(df: DataFrame, keys: Sequence[str], spec: Spec) -> DataFrame:
     )
 
 
-def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> Lookup:
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     limit = group_row_limit(rows.sparkSession)
-    large = lookup_table(sizes.where(F.col("_rows") > limit).drop("_rows"), "large-groups")
-    return None if large.is_empty else large.rows
+    return lookup_table(sizes.where(F.col("_rows") > limit).drop("_rows"), "large-groups")
 
 
 def _profile_in_one_shuffle(rows: DataFrame, keys: Sequence[str], measures: Sequence[_Measure]) -> DataFrame:
@@ -187,7 +186,7 @@ def _profile_large_groups(rows: DataFrame, keys: Sequence[str], measures: Sequen
 
     if medians := {m.value: m for m in measures if m.statistic == "median"}:
         selected = lookup_table(_selected_medians(rows, keys, list(medians.values())), "medians")
-        rows = rows.join(selected.rows, list(keys), "left")
+        rows = selected.join_to(rows, keys, "left")
         measures = [_given_median(m, medians[m.value]) if m.value in medians else m for m in measures]
     mergeable = [measure for measure in measures if measure.mergeable]
     for columns in batched(dict.fromkeys(measure.column for measure in mergeable), COLUMNS_PER_AGGREGATE):

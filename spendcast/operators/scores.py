@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.numbers import usable_probability
-from spendcast.operators.lookups import few_values, salted_left_join
+from spendcast.operators.lookups import few_values, salted_join
 from spendcast.operators.sequences import with_position
 from spendcast.sources.workspace import materialize
 
@@ -37,7 +37,7 @@ def with_labels(scores: DataFrame, labels: DataFrame, how: str = "inner") -> Dat
     return scores.join(known, "customer_id", how)
 
 
-def judged_scores(scores: DataFrame, labels: DataFrame, keys: Sequence[str] = ("run_id", "customer_id")) -> DataFrame:
+def labelled_scores(scores: DataFrame, labels: DataFrame, keys: Sequence[str] = ("run_id", "customer_id")) -> DataFrame:
     """The distinct usable scores of the customers who have a label."""
     usable = scores.where(F.col("probability").between(0.0, 1.0))
     return with_labels(distinct_scores(usable, keys), labels)
@@ -46,7 +46,7 @@ def judged_scores(scores: DataFrame, labels: DataFrame, keys: Sequence[str] = ("
 def fill_template(template: DataFrame, scores: DataFrame) -> DataFrame:
     """Every template row with its customer's columns from `scores`, which are null where there are none."""
     rows = template.select("row_no", "customer_id")
-    filled = salted_left_join(rows, {"customer_id": scores}, spread_by="row_no")
+    filled = salted_join(rows, scores, ["customer_id"], "left")
     return filled.select("row_no", *scores.columns)
 
 

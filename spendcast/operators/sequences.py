@@ -60,8 +60,8 @@ def with_sequences(
 ) -> DataFrame:
     """Add one column per step. `order_by` must leave no ties among the rows of a key.
 
-    Steps with the same keys share a shuffle, and so do steps whose keys extend those of the steps just
-    before them. The result is clustered by the last step's keys. `tails` holds, per key set, the
+    Steps with the same keys share a shuffle. Unless a key is hot, so do steps whose keys extend those of the
+    steps just before them. The result is clustered by the last step's keys. `tails` holds, per key set, the
     `sequence_tails` of rows that come before `df`.
     """
     names = [*df.columns, *(step.name for step in steps)]
@@ -71,35 +71,29 @@ def with_sequences(
     grouped = steps_by_keys(steps)
     blocks = sample_blocks(df, order_by, list(grouped))
     result = df
-    shuffle_keys: Keys = ()
     for keys, group in grouped.items():
-        if not (shuffle_keys and keys[: len(shuffle_keys)] == shuffle_keys):
-            shuffle_keys = keys
-            result = result.withColumn(_BLOCK, blocks.salt(keys))
-
         earlier = (tails or {}).get(keys)
-        if earlier is None and not blocks.splits(shuffle_keys):
-            window = Window.partitionBy(*keys, _BLOCK).orderBy(*order_by)
+        if earlier is None and not blocks.splits(keys):
+            window = Window.partitionBy(*keys).orderBy(*order_by)
             result = result.withColumns({step.name: _masked(step, _within(step, window)) for step in group})
-            continue
-
-        continued = df if earlier is not None else df.where(blocks.is_hot(shuffle_keys))
-        carry = _carry(continued.withColumn(_BLOCK, blocks.salt(shuffle_keys)), group, order_by, earlier)
-        result = _continue_blocks(result, carry, group, order_by)
+        else:
+            salt = blocks.salt(keys)
+            continued = df if earlier is not None else df.where(blocks.is_hot(keys))
+            carry = _carry(continued.withColumn(_BLOCK, salt), group, order_by, earlier)
+            result = _continue_blocks(result.withColumn(_BLOCK, salt), carry, group, order_by)
     return result.select(*names)
 
 
 def sequence_tails(
     df: DataFrame, steps: Sequence[Step], order_by: Sequence[str], earlier: DataFrame | None = None
 ) -> DataFrame:
-    """For steps with the same keys: one row per key of `df`, with the values that its sequences end on."""
+    """For steps with the same keys: the values that each key's sequences end on, after the `earlier` tails."""
     (keys,) = steps_by_keys(steps)
     tails = _block_tails(df.withColumn(_BLOCK, F.lit(0)), steps, order_by)
     if earlier is None:
         return tails.drop(_BLOCK)
-    before = earlier.join(tails, list(keys), "left_semi") if keys else earlier
     return (
-        tails.unionByName(before.withColumn(_BLOCK, F.lit(_EARLIER_LOADS)))
+        tails.unionByName(earlier.withColumn(_BLOCK, F.lit(_EARLIER_LOADS)))
         .groupBy(*keys)
         .agg(*(_tail(s, s.name, F.col(_BLOCK)).cast(tails.schema[s.name].dataType).alias(s.name) for s in steps))
     )

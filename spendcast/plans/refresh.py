@@ -19,6 +19,7 @@ from spendcast.operators.lookups import lookup_table
 from spendcast.operators.profiles import Spec, profile
 from spendcast.operators.sequences import Step, sequence_tails, steps_by_keys, with_sequences
 from spendcast.sources.load_tables import LOAD_COLUMN, LoadTable
+from spendcast.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -80,9 +81,11 @@ class ProfileStore:
         history = LoadTable(self.spark, f"{self.folder}/lines")
         columns = dict.fromkeys(["customer_id", *self.spec, *self.order_by])
         history.write(load, lines.where(F.col("customer_id").isNotNull()).select(*columns))
-        customers = _customers_of(history, load)
+        rows, customers = history.read(), _customers_of(history, load)
+        if customers is not None:
+            affected = lookup_table(customers, "load-customers").join_to(rows, ["customer_id"], "left_semi")
+            rows = materialize(affected, "affected-lines")
 
-        rows = history.read(customers)
         profiles = profile(rows, ["customer_id"], {**self.spec, LOAD_COLUMN: ("min",)}, self.order_by)
         first_load = f"{LOAD_COLUMN}_min"
         self._profiles.write(load, profiles.select("*", _merge_action(F.col(first_load) < load)).drop(first_load))
@@ -140,8 +143,7 @@ def _customers_of(table: LoadTable, load: int) -> DataFrame | None:
     """The customers of one load of the table; None if that load is all that the table holds."""
     if table.loads() == [load]:
         return None
-    customers = table.read().where(F.col(LOAD_COLUMN) == load).select("customer_id").distinct()
-    return lookup_table(customers, "load-customers").rows
+    return table.read_load(load).select("customer_id").distinct()
 
 
 def _merge_action(was_stored: Column) -> Column:

@@ -15,8 +15,8 @@ from spendcast.queries.shared_sql import (
 )
 
 STREAM_CSV_INGEST = f"""
-SELECT file_name, count(*) FILTER (is_skipped) AS skipped, count(*) FILTER (NOT is_skipped AND reason IS NULL) AS loaded,
-       count(reason) AS rejected,
+SELECT file_name, count(*) FILTER (is_skipped) AS skipped,
+       count(*) FILTER (NOT is_skipped AND reason IS NULL) AS loaded, count(reason) AS rejected,
        {money("try_cast(fields[8] AS DECIMAL(18,4))", "NOT is_skipped AND reason IS NULL")} AS total
 FROM {CHECKED_LINES}
 GROUP BY file_name

@@ -46,7 +46,7 @@ def stratified_folds(spark: SparkSession, data_dir: str, fold_count: int = FOLDS
 def baseline_scores(
     spark: SparkSession, data_dir: str, month: str = FORECAST_MONTH, threshold: float = SPEND_THRESHOLD
 ) -> DataFrame:
-    """Each known customer's label so far, and their chance of high spend judged by last month's spend alone."""
+    """Each known customer's label so far, and their chance of high spend going by last month's spend alone."""
     return labels.baseline_scores(read_table(spark, data_dir, "order_lines"), month, threshold).drop("is_newcomer")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendcast.defaults import DECISION_THRESHOLD, FORECAST_MONTH, TRAINING_MONTH
 from spendcast.features.snapshots import snapshot_of
@@ -37,12 +36,13 @@ def soft_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run weights that bring the blended probability closest to the true labels."""
-    return ensembles.fit_blend_weights(_judged(spark, data_dir))
+    return ensembles.fit_blend_weights(_labelled(spark, data_dir))
 
 
 def ensemble_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two runs, whether their even blend has a higher AUC than both."""
-    return ensembles.compare_blends(_judged(spark, data_dir), scores.run_ids(read_table(spark, data_dir, "submissions")))
+    runs = scores.run_ids(read_table(spark, data_dir, "submissions"))
+    return ensembles.compare_blends(_labelled(spark, data_dir), runs)
 
 
 def submission_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,33 +59,33 @@ def positional_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Each run's confusion counts, precision, recall and F1 at the threshold, and its AUC."""
-    judged = materialize(_judged(spark, data_dir).drop("customer_id"), "judged-scores")
-    return metrics.classification_report(judged, ["run_id"], threshold)
+    labelled = materialize(_labelled(spark, data_dir).drop("customer_id"), "labelled-scores")
+    return metrics.classification_report(labelled, ["run_id"], threshold)
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ROC and precision-recall points at all thresholds, with the best F1 marked."""
-    return metrics.threshold_curve(_judged(spark, data_dir), ["run_id"])
+    return metrics.threshold_curve(_labelled(spark, data_dir), ["run_id"])
 
 
 def segment_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's AUC within each customer segment; customers without one form the null segment."""
     traits = snapshot_of(read_table(spark, data_dir, "customer_traits"), FORECAST_MONTH)
-    segmented = _judged(spark, data_dir).join(traits.select("customer_id", "segment").distinct(), "customer_id", "left")
-    return metrics.roc_auc(materialize(segmented.drop("customer_id"), "judged-scores"), ["run_id", "segment"])
+    segmented = _labelled(spark, data_dir).join(traits.select("customer_id", "segment").distinct(), "customer_id", "left")
+    return metrics.roc_auc(materialize(segmented.drop("customer_id"), "labelled-scores"), ["run_id", "segment"])
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's AUC from quantile sketches, with bounds that enclose the exact value."""
-    return sketches.approx_auc(_judged(spark, data_dir), ["run_id"])
+    return sketches.approx_auc(_labelled(spark, data_dir), ["run_id"])
 
 
 def cv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's AUC per held-out fold, their mean, and the pooled out-of-fold AUC."""
     held_out = snapshot_of(read_table(spark, data_dir, "fold_scores"), TRAINING_MONTH)
     labels = label_table(read_table(spark, data_dir, "order_lines"), [TRAINING_MONTH])
-    judged = scores.judged_scores(held_out, labels, _FOLD_KEYS).drop("customer_id")
-    return metrics.cv_report(materialize(judged, "judged-scores"), ["run_id"])
+    labelled = scores.labelled_scores(held_out, labels, _FOLD_KEYS).drop("customer_id")
+    return metrics.cv_report(materialize(labelled, "labelled-scores"), ["run_id"])
 
 
 def log_runs(spark: SparkSession, data_dir: str, run_table: str | None = None) -> DataFrame:
@@ -95,9 +95,9 @@ def log_runs(spark: SparkSession, data_dir: str, run_table: str | None = None) -
     return read_runs(spark, path)
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = read_table(spark, data_dir, "spend_outcomes")
-    return scores.judged_scores(read_table(spark, data_dir, "submissions"), outcomes)
+    return scores.labelled_scores(read_table(spark, data_dir, "submissions"), outcomes)
 
 
 def _combined_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the queries on stored runs, stated in DuckDB SQL."""
 
-from spendcast.queries.shared_sql import CONFUSION, HISTORY, JUDGED, auc, labels, ratio
+from spendcast.queries.shared_sql import CONFUSION, HISTORY, LABELLED, auc, labels, ratio
 
 _FOLD_FORECASTS = """(
     SELECT DISTINCT run_id, customer_id, fold, if(probability BETWEEN 0 AND 1, probability, NULL) AS usable
@@ -29,7 +29,7 @@ LEFT JOIN (SELECT customer_id, count(*) AS members_used, sum(blend_weight * prob
 
 _SHARED_CUSTOMERS = f"""(
     SELECT a.run_id AS run_a, b.run_id AS run_b, a.label, a.probability AS score_a, b.probability AS score_b
-    FROM {JUDGED} a JOIN {JUDGED} b ON a.customer_id = b.customer_id AND a.run_id < b.run_id
+    FROM {LABELLED} a JOIN {LABELLED} b ON a.customer_id = b.customer_id AND a.run_id < b.run_id
 )"""
 
 ENSEMBLE_COMPARISON = f"""
@@ -60,7 +60,7 @@ FULL JOIN (SELECT row_number() OVER (ORDER BY row_no) AS position_no, row_no, cu
 
 CLASSIFICATION_REPORT = f"""
 SELECT * EXCLUDE (scored, positives)
-FROM (SELECT run_id, {CONFUSION} FROM {JUDGED} GROUP BY run_id) JOIN {auc(JUDGED, "run_id")} USING (run_id)
+FROM (SELECT run_id, {CONFUSION} FROM {LABELLED} GROUP BY run_id) JOIN {auc(LABELLED, "run_id")} USING (run_id)
 """
 
 THRESHOLD_CURVE = f"""
@@ -70,12 +70,12 @@ FROM (SELECT run_id, threshold, tp, fp, {ratio("tp", "tp + fp")} AS "precision",
       FROM (SELECT DISTINCT run_id, probability AS threshold,
                    sum(label) OVER whole_run AS p, sum(1 - label) OVER whole_run AS n,
                    (p - sum(label) OVER up_to)::BIGINT AS tp, (n - sum(1 - label) OVER up_to)::BIGINT AS fp
-            FROM {JUDGED}
+            FROM {LABELLED}
             WINDOW whole_run AS (PARTITION BY run_id), up_to AS (PARTITION BY run_id ORDER BY probability)))
 """
 
 _SEGMENTED = f"""(
-    SELECT * FROM {JUDGED}
+    SELECT * FROM {LABELLED}
     LEFT JOIN (SELECT DISTINCT customer_id, segment FROM customer_traits WHERE year_month = '2011-12')
          USING (customer_id)
 )"""

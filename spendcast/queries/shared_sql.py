@@ -14,7 +14,7 @@ TIMED_LINES = """(
           FROM (SELECT *, epoch_us(date_trunc('second', order_date)) // 1000000 AS order_ts FROM order_lines))
 )"""
 
-JUDGED = """(
+LABELLED = """(
     SELECT DISTINCT run_id, customer_id, probability, label
     FROM submissions JOIN spend_outcomes USING (customer_id)
     WHERE probability BETWEEN 0 AND 1 AND label IN (0, 1)

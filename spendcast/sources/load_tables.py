@@ -58,6 +58,11 @@ class LoadTable:
             raise FileNotFoundError(f"{self.path} holds no complete load")
         return self._merge(folders, matching)
 
+    def read_load(self, load: int) -> DataFrame:
+        """The rows that one load brought."""
+        (folder,) = (folder for folder in self._folders() if folder.load == load and not folder.is_snapshot)
+        return self._merge([folder]).drop(LOAD_COLUMN)
+
     def read_before(self, load: int, matching: DataFrame | None = None) -> DataFrame | None:
         """The rows as they were before a load, without `load_no`; None if that load is the first."""
         folders = self._current_folders(before=load)

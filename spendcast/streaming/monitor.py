@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendcast.defaults import DECISION_THRESHOLD
 from spendcast.operators.metrics import confusion_counts, with_rates
 from spendcast.operators.scores import distinct_scores, with_labels
-from spendcast.sources.load_tables import LOAD_COLUMN, LoadTable
+from spendcast.sources.load_tables import LoadTable
 from spendcast.streaming.base import StreamJob
 
 _RUN_CUSTOMER = ["run_id", "customer_id"]
@@ -44,6 +44,6 @@ class ScoreMonitor(StreamJob):
         scores, earlier = distinct_scores(batch), seen.read_before(batch_id)
         seen.write(batch_id, scores if earlier is None else scores.join(earlier, _RUN_CUSTOMER, "left_anti"))
 
-        new = with_labels(seen.read().where(F.col(LOAD_COLUMN) == batch_id), self.labels, "left")
+        new = with_labels(seen.read_load(batch_id), self.labels, "left")
         left_out = F.count_if(F.isnull("probability") | F.isnull("label")).alias("left_out")
         self._tallies.write(batch_id, new.groupBy("run_id").agg(left_out, *confusion_counts(self.threshold)))

@@ -71,7 +71,8 @@ class ThresholdCrossings(StreamJob):
 
     def _plan(self, stream: DataFrame) -> DataFrame:
         lines = customer_lines(stream).where(F.col("total").isNotNull())
-        return lines.select("customer_id", year_month("order_date").alias("year_month"), "row_seq", "order_date", "total")
+        month = year_month("order_date").alias("year_month")
+        return lines.select("customer_id", month, "row_seq", "order_date", "total")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         state = SequenceState(self.spark, self.folder, [Step("running_total", _CUSTOMER_MONTH, "total", "sum")])

@@ -72,14 +72,15 @@ def _odd_rows(draw: random.Random) -> dict[str, list[tuple]]:
 
     months = ("2011-10", "2011-11", "2011-12")
     param = [None, ("folds", "99"), ("a", "1"), ("A", None), (None, "stray"), ("a", None)]
+    tiny_runs = [(4, 1, None), (9, 2, 0.3)]
     header_dates = [None, datetime(2000, 10, 31), datetime(2000, 11, 1), datetime(2000, 12, 1), datetime(2001, 1, 1)]
     prices = [None, nan, inf, 1e14, 1.005, 0.125, -0.125, 60_000.0, 100_000.0]
     return {
         "order_lines": _odd_order_lines(draw),
         "order_csv": [(3 * place, f"desk{place % 3}.csv", line) for place, line in enumerate(EXPORT_LINES * 2)],
-        "score_template": [(5 * row, draw.choice([None, HOT_CUSTOMER, 999, *CUSTOMERS[: row + 1]])) for row in range(40)],
+        "score_template": [(5 * row, draw.choice([None, HOT_CUSTOMER, 999, *CUSTOMERS[:row]])) for row in range(40)],
         "spend_outcomes": [(customer, draw.choice([0, 0, 1, 1, None, 2])) for customer in CUSTOMERS[1:]],
-        "submissions": some([(run, who, score()) for run in (1, 2, 3) for who in CUSTOMERS]) + [(4, 1, None), (9, 2, 0.3)],
+        "submissions": some([(run, who, score()) for run in (1, 2, 3) for who in CUSTOMERS]) + tiny_runs,
         "fold_scores": some(
             [(run, fold, m, who, score()) for run in (1, 9) for fold in (1, 2, 3) for m in months for who in CUSTOMERS]
         ),

@@ -12,8 +12,9 @@ from spendcast.queries import runs
 from spendcast.sources.tables import small_table
 from tests.builders import rows_of
 
-JUDGED = "run_id bigint, customer_id bigint, label int, probability double"
-RESIDUALS = arrays(float, st.tuples(st.integers(1, 9), st.integers(1, 7)), elements=st.integers(-10, 10).map(lambda x: x / 10))
+LABELLED = "run_id bigint, customer_id bigint, label int, probability double"
+TENTHS = st.integers(-10, 10).map(lambda tenths: tenths / 10)
+RESIDUALS = arrays(float, st.tuples(st.integers(1, 9), st.integers(1, 7)), elements=TENTHS)
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -31,7 +32,7 @@ def test_learned_weights_beat_a_grid_search_on_the_customers_that_all_runs_score
     labels = random.integers(0, 2, 40)
     scores = np.clip(labels[:, None] * [0.5, 0.3, -0.4] + random.random((40, 3)) * 0.6, 0, 1)
     rows = [(run, who, int(labels[who]), scores[who, run]) for who in range(40) for run in range(3)]
-    fitted = fit_blend_weights(small_table(spark, [*rows, (0, 99, 1, 0.0)], JUDGED)).orderBy("run_id").toPandas()
+    fitted = fit_blend_weights(small_table(spark, [*rows, (0, 99, 1, 0.0)], LABELLED)).orderBy("run_id").toPandas()
 
     def error(weights):
         return np.mean((scores @ weights - labels) ** 2)
@@ -44,9 +45,9 @@ def test_learned_weights_beat_a_grid_search_on_the_customers_that_all_runs_score
 
 
 def test_weights_are_null_without_shared_customers(spark):
-    fitted = fit_blend_weights(small_table(spark, [(1, 1, 0, 0.5), (2, 2, 1, 0.5)], JUDGED))
+    fitted = fit_blend_weights(small_table(spark, [(1, 1, 0, 0.5), (2, 2, 1, 0.5)], LABELLED))
     assert rows_of(fitted) == [(1, 0, None, None, None), (2, 0, None, None, None)]
-    assert fit_blend_weights(small_table(spark, [], JUDGED)).isEmpty()
+    assert fit_blend_weights(small_table(spark, [], LABELLED)).isEmpty()
 
 
 def test_the_blend_of_the_stored_runs_beats_each_of_them(spark, data_root):

@@ -8,7 +8,7 @@ from tests.builders import rows_of
 
 @pytest.fixture(scope="module")
 def customers(spark):
-    return spark.range(-5, 248).select(F.col("id").alias("customer_id"), (F.col("id") % 7 == 0).cast("int").alias("label"))
+    return spark.range(-5, 248).selectExpr("id AS customer_id", "int(id % 7 = 0) AS label")
 
 
 def assert_balanced(dealt, folds):

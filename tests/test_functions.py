@@ -10,7 +10,8 @@ from spendcast.sources.tables import small_table
 
 
 def evaluate(spark, kind, values, expression):
-    return [row[0] for row in small_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    df = small_table(spark, [(value,) for value in values], f"x {kind}")
+    return [row[0] for row in df.select(expression).collect()]
 
 
 def test_months_step_across_years():

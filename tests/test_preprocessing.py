@@ -11,7 +11,8 @@ from tests.builders import rows_of
 
 def snapshots(spark, training, test):
     values = [*((True, x) for x in training), *((False, x) for x in test)]
-    return small_table(spark, [(place, *row) for place, row in enumerate(values)], "place int, training boolean, x double")
+    rows = [(place, *row) for place, row in enumerate(values)]
+    return small_table(spark, rows, "place int, training boolean, x double")
 
 
 def in_order(df):

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from spendcast.features.snapshots import enrich_lines
 from spendcast.operators.blocks import sample_blocks
-from spendcast.operators.lookups import salted_left_join
+from spendcast.operators.lookups import salted_join
 from spendcast.operators.sequences import OPERATIONS, Step, sequence_tails, with_position, with_sequences
 from spendcast.sources.tables import small_table
 from tests.builders import rows_of
+from tests.compare import assert_same_table
 
 STEPS = [Step(operation, ("key",), "value", operation) for operation in OPERATIONS]
 KEYED_VALUES = st.lists(
@@ -40,11 +41,13 @@ def skewed(spark, rows=300_000):
 @settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(rows=KEYED_VALUES, cut=st.integers(0, 8))
 def test_sequences_equal_a_plain_loop_also_when_continued_from_tails(spark, rows, cut):
-    df = small_table(spark, [(position, *row) for position, row in enumerate(rows)], "position int, key string, value int")
+    numbered = [(position, *row) for position, row in enumerate(rows)]
+    df = small_table(spark, numbered, "position int, key string, value int")
     first, second = df.where(F.col("position") < cut), df.where(F.col("position") >= cut).repartition(3)
     tails = {("key",): sequence_tails(first, STEPS, ["position"])}
-    assert rows_of(with_sequences(df, STEPS, ["position"]), "position", *OPERATIONS) == one_by_one(rows)
-    assert rows_of(with_sequences(second, STEPS, ["position"], tails), "position", *OPERATIONS) == one_by_one(rows)[cut:]
+    expected = one_by_one(rows)
+    assert rows_of(with_sequences(df, STEPS, ["position"]), "position", *OPERATIONS) == expected
+    assert rows_of(with_sequences(second, STEPS, ["position"], tails), "position", *OPERATIONS) == expected[cut:]
 
 
 @pytest.mark.usefixtures("either_route")
@@ -76,11 +79,10 @@ def test_positions_have_no_gaps_across_blocks(spark):
     assert numbered.where(F.col("position") != 300_000 - F.col("id")).isEmpty()
 
 
-def test_a_salted_join_equals_a_plain_one(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
     rows, lookup = skewed(spark), spark.range(0, 5_000, 2).select(F.col("id").alias("key"), F.hex("id").alias("name"))
-    salted, plain = salted_left_join(rows, {"key": lookup}, "id"), rows.join(lookup, "key", "left")
-    assert salted.count() == plain.count()
-    assert salted.select(*plain.columns).exceptAll(plain).isEmpty()
+    assert_same_table(salted_join(rows, lookup, ["key"], how).toArrow(), rows.join(lookup, "key", how).toArrow())
 
 
 def test_faulty_steps_are_refused(ledger):

@@ -35,7 +35,8 @@ def test_auc_bounds_enclose_the_exact_value_for_every_shape_of_scores(spark):
         "perfect": label * 1.0,
         "constant": F.lit(0.3),
     }
-    large = spark.range(80_000).withColumns({"label": label, **shapes}).unpivot("label", list(shapes), "shape", "probability")
+    wide = spark.range(80_000).withColumns({"label": label, **shapes})
+    large = wide.unpivot("label", list(shapes), "shape", "probability")
     tiny = [(1, "one label", 0.5), (0, "three rows", 0.2), (1, "three rows", 0.2), (1, "three rows", 0.9)]
     df = large.union(small_table(spark, tiny, "label int, shape string, probability double"))
     exact = {row.shape: row for row in roc_auc(df, ["shape"]).collect()}
@@ -94,8 +95,9 @@ def test_large_distinct_counts_are_close_and_ignore_repeats_and_order(spark):
 def test_estimates_on_the_sample_log(spark, data_root):
     folder = data_root / "sf0.01"
     tables = open_tables(folder)
-    months = "SELECT count(DISTINCT customer_id) FROM order_lines WHERE order_date IS NOT NULL GROUP BY {0} ORDER BY {0}"
-    exact = [row[0] for row in tables.sql(months.format("date_trunc('month', order_date)")).fetchall()]
+    months = """SELECT date_trunc('month', order_date), count(DISTINCT customer_id) FROM order_lines
+                WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
+    exact = [customers for _, customers in tables.sql(months).fetchall()]
     estimates = profiles.approx_distinct_counts(spark, str(folder)).orderBy("year_month").collect()
     assert [row.active_customers for row in estimates] == pytest.approx(exact, rel=0.05)
 
