@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from spendcast.defaults import FOLDS, FORECAST_MONTH, SPEND_THRESHOLD
-from spendcast.models.boosting import PATIENCE, ROUND_LIMIT, BoostedTrees
+from spendcast.models.boosting import ROUND_LIMIT, early_stopped_trees
 from spendcast.plans.evaluation import evaluate_folders
 from spendcast.plans.forecast import METHODS, ForecastSettings, run_forecast
 from spendcast.plans.ingest import ingest_exports
@@ -60,7 +60,7 @@ def _parser() -> ArgumentParser:
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> None:
-    fold_trees = BoostedTrees(rounds=args.round_limit, patience=PATIENCE)
+    fold_trees = early_stopped_trees(args.round_limit)
     settings = ForecastSettings(args.month, args.threshold, fold_trees=fold_trees, folds=args.folds)
     submission = run_forecast(spark, args.log, args.template, args.output, args.method, settings)
     print(f"wrote {submission.count()} rows to {args.output}/submission")

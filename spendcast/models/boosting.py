@@ -6,7 +6,6 @@ import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -50,8 +49,8 @@ class BoostedModel:
         """How often the trees split on each place of the feature array."""
         return Counter(map(int, _SPLIT_LINE.findall(self.ensemble.toDebugString)))
 
-    def auc_by_round(self, rows: DataFrame, first_round: int = 1) -> list[float | None]:
-        """The exact AUC on labelled rows after each round from `first_round` on. Every tree is applied once."""
+    def auc_by_round(self, rows: DataFrame) -> list[float | None]:
+        """The exact AUC on labelled rows after each round. Every tree is applied once."""
         trees = _TREE_HEADING.split(self.ensemble.toDebugString)[1:]
         leaf_values = [
             weight * np.array(_LEAF_LINE.findall(tree), dtype=float)
@@ -61,18 +60,21 @@ class BoostedModel:
         def running_margins(leaves: pd.Series) -> pd.Series:
             by_tree = np.stack(leaves.to_numpy()).astype(int).T
             gains = np.column_stack([values[reached] for values, reached in zip(leaf_values, by_tree, strict=True)])
-            return pd.Series(list(gains.cumsum(axis=1)[:, first_round - 1 :]))
+            return pd.Series(list(gains.cumsum(axis=1)))
 
         with_leaves = self.ensemble.transform(with_vector(rows), {self.ensemble.leafCol: "leaves"})
         margins = F.pandas_udf(running_margins, "array<double>")(vector_to_array("leaves"))
         with temporary_table(with_leaves.select("label", margins.alias("margins")), "margins") as stored:
             by_round = stored.select("label", F.posexplode("margins").alias("place", "margin"))
             aucs = dict(roc_auc(by_round, ["place"], "margin").select("place", "auc").collect())
-        return [aucs.get(place) for place in range(len(trees) - first_round + 1)]
+        return [aucs.get(place) for place in range(len(trees))]
 
     def up_to(self, last_round: int) -> BoostedModel:
-        """The model of the first rounds only."""
-        return _joined([self], last_round)
+        """The model of the first rounds only. MLlib's constructor for it is public on the JVM side alone."""
+        ml, whole = SparkContext.getOrCreate()._jvm.org.apache.spark.ml, self.ensemble._java_obj
+        trees, weights = whole.trees()[:last_round], whole.treeWeights()[:last_round]
+        shortened = GBTClassificationModel(ml.classification.GBTClassificationModel(whole.uid(), trees, weights))
+        return BoostedModel(shortened.setFeaturesCol(VECTOR))
 
 
 class EarlyStop(NamedTuple):
@@ -116,25 +118,24 @@ class BoostedTrees:
         return self.fit_until_stalled(train, valid).model
 
     def fit_until_stalled(self, train: DataFrame, valid: DataFrame) -> EarlyStop:
-        """Grow trees in stages, each reaching a little past the earliest round at which growth could end."""
+        """Grow trees until `patience` rounds have passed without a better validation AUC.
+
+        MLlib can neither watch AUC nor resume a fit. But a seeded fit always begins with the same trees. So
+        each fit runs a third past the earliest round at which growth could end, and a longer one follows if
+        that wasn't enough. The result is the same as with a check after every tree.
+        """
         patience = self.patience or self.rounds
         rows = training_layout(train)
-        model, curve = None, []
-        best, last = 1, min(1 + patience, self.rounds)
-        while len(curve) < last:
-            model = self._grow(rows, min(last + patience // 5, self.rounds) - len(curve), model)
-            curve += model.auc_by_round(valid, first_round=len(curve) + 1)
+        last = 1 + patience
+        while True:
+            model = self._grow(rows, min(last + last // 3, self.rounds))
+            curve = model.auc_by_round(valid)
             best = best_round(curve, patience)
             last = min(best + patience, self.rounds)
-        return EarlyStop(model.up_to(last), curve[:last], best)
-
-    def _grow(self, rows: DataFrame, rounds: int, earlier: BoostedModel | None = None) -> BoostedModel:
-        """Add trees to the earlier ones.
+            if last <= model.rounds:
+                return EarlyStop(model.up_to(last), curve[:last], best)
 
-        MLlib cannot resume a fit. But weighting each row by |label - probability| makes a new logistic fit
-        estimate just the log-odds that the earlier model misses (Fithian and Hastie, 2014), so the trees add up.
-        A leaf's mean gradient is then divided by the mean weight, which the step size makes up for.
-        """
+    def _grow(self, rows: DataFrame, rounds: int) -> BoostedModel:
         enable_checkpoints(rows.sparkSession)
         estimator = GBTClassifier(
             featuresCol=VECTOR,
@@ -145,15 +146,9 @@ class BoostedTrees:
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=max([self.bins, *self.categories.values()]),
-            seed=self.seed + (earlier.rounds if earlier else 0),
+            seed=self.seed,
         )
-        if earlier is None:
-            return BoostedModel(estimator.fit(self._vectors(rows)))
-        missed = earlier.score(rows).withColumn("_missed", F.abs(F.col("label") - F.col("probability")))
-        step = self.learning_rate * 2 * missed.agg(F.avg("_missed")).first()[0]
-        estimator.setWeightCol("_missed").setStepSize(min(step, 1.0))
-        added = BoostedModel(estimator.fit(self._vectors(missed.drop("probability"))))
-        return _joined([earlier, added], earlier.rounds + added.rounds)
+        return BoostedModel(estimator.fit(self._vectors(rows)))
 
     def _vectors(self, rows: DataFrame) -> DataFrame:
         vectors = with_vector(rows)
@@ -164,6 +159,11 @@ class BoostedTrees:
         return vectors.withMetadata(VECTOR, {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": width}})
 
 
+def early_stopped_trees(round_limit: int = ROUND_LIMIT) -> BoostedTrees:
+    """The default settings for early stopping. Shallow trees need larger steps to peak within few rounds."""
+    return BoostedTrees(rounds=round_limit, patience=PATIENCE, learning_rate=0.3)
+
+
 def best_round(curve: Sequence[float | None], patience: int) -> int:
     """The first round with the highest AUC, looking no further than `patience` rounds past the best so far."""
     best = 1
@@ -173,18 +173,3 @@ def best_round(curve: Sequence[float | None], patience: int) -> int:
         if auc is not None and auc > curve[best - 1]:
             best = round_no
     return best
-
-
-def _joined(models: Sequence[BoostedModel], rounds: int) -> BoostedModel:
-    """One MLlib model from the first `rounds` trees of several. Its constructor is public on the JVM only."""
-    gateway = SparkContext.getOrCreate()._gateway
-    ml = gateway.jvm.org.apache.spark.ml
-    ensembles = [model.ensemble._java_obj for model in models]
-    weighted = chain.from_iterable(zip(each.trees(), each.treeWeights(), strict=True) for each in ensembles)
-
-    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, rounds)
-    weights = gateway.new_array(gateway.jvm.double, rounds)
-    for place, (tree, weight) in enumerate(islice(weighted, rounds)):
-        trees[place], weights[place] = tree, weight
-    joined = GBTClassificationModel(ml.classification.GBTClassificationModel(ensembles[0].uid(), trees, weights))
-    return BoostedModel(joined.setFeaturesCol(VECTOR))

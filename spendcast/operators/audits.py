@@ -37,23 +37,24 @@ def log_quality(lines: DataFrame) -> DataFrame:
         "total_mismatch": total != F.col("quantity").cast("decimal(19,0)") * F.col("price"),
     }
     copies = F.col("copies")
+    counts = {name: F.when(fault, copies).otherwise(0) for name, fault in faults.items()} | {"repeats": copies - 1}
     by_content = (
         lines.groupBy(*LINE_CONTENT)
         .agg(F.count("*").alias("copies"))
-        .select(month, *(F.when(fault, copies).alias(name) for name, fault in faults.items()), copies - 1)
-        .toDF("month", *faults, "repeats")
+        .groupBy(month)
+        .agg(*(F.sum(count).alias(name) for name, count in counts.items()))
     )
     latest = Step("latest", (), "order_date", "max")
-    arrivals = with_sequences(lines.select("row_seq", "order_date"), [latest], ["row_seq"])
-    overtaken = F.col("latest") > F.col("order_date") + F.expr(f"INTERVAL {DISORDER_HOURS} HOURS")
-    out_of_order = arrivals.where(overtaken).select(month, F.lit(1).alias("out_of_order"))
-
-    counted = [*faults, "repeats", "out_of_order"]
+    out_of_order = (
+        with_sequences(lines.select("row_seq", "order_date"), [latest], ["row_seq"])
+        .where(F.col("latest") > F.col("order_date") + F.expr(f"INTERVAL {DISORDER_HOURS} HOURS"))
+        .groupBy(month)
+        .agg(F.count("*").alias("out_of_order"))
+    )
     return (
         by_content.unionByName(out_of_order, allowMissingColumns=True)
-        .groupBy("month")
-        .agg(*(_count_from(name) for name in counted))
-        .select(F.coalesce(year_month("month"), F.lit("undated")).alias("year_month"), *counted)
+        .groupBy(F.coalesce(year_month("month"), F.lit("undated")).alias("year_month"))
+        .agg(*map(_count_from, [*counts, "out_of_order"]))
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from pyspark.sql.types import ArrayType
 
 Keys = tuple[str, ...]
 
+BLOCK = "_block"
+
 GROUP_ROWS_SETTING = "spark.spendcast.groupRows"
 DEFAULT_GROUP_ROWS = 65_536
 
@@ -40,14 +42,16 @@ def group_row_limit(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Cuts along an ordering, and the hashes of the hot keys.
+    """Ascending cuts along an ordering, each a JSON object of its columns, and the hashes of the hot keys."""
 
-    `number` is a row's block, one of about `count`; it never falls along the ordering.
-    """
+    order_by: Sequence[str]
+    cuts: Sequence[str] = ()
+    hot_hashes: Mapping[Keys, Sequence[int]] = field(default_factory=dict)
 
-    count: int
-    number: Column
-    hot_hashes: Mapping[Keys, Sequence[int]]
+    @property
+    def count(self) -> int:
+        """The number of blocks."""
+        return len(self.cuts) + 1
 
     def splits(self, keys: Keys) -> bool:
         """Whether any group of these keys is spread over blocks."""
@@ -57,9 +61,24 @@ class Blocks:
         """True for the rows of groups that are spread. A hash collision only spreads one more group."""
         return _key_hash(keys).isin(list(self.hot_hashes.get(keys, ())))
 
-    def salt(self, keys: Keys) -> Column:
-        """The block number for rows of hot groups, and 0 for all others."""
-        return F.when(self.is_hot(keys), self.number).otherwise(0)
+    def numbered(self, df: DataFrame) -> DataFrame:
+        """Set the column `BLOCK` to a number that is equal within a block and rises along the ordering.
+
+        This is a binary search with one projection per level, which keeps it inside generated code.
+        """
+        position, cut_type = F.struct(*self.order_by), ArrayType(df.select(*self.order_by).schema)
+        df = df.withColumn(BLOCK, F.lit(0))
+        for height in reversed(range(len(self.cuts).bit_length())):
+            level = self.cuts[2**height - 1 :: 2 ** (height + 1)]
+            cut = F.get(F.from_json(F.lit(f"[{','.join(level)}]"), cut_type, _JSON_TIMES), BLOCK)
+            df = df.withColumn(BLOCK, 2 * F.col(BLOCK) + F.when(position >= cut, 1).otherwise(0))
+        return df
+
+    def salted(self, df: DataFrame, keys: Keys) -> DataFrame:
+        """Set the column `BLOCK` to the block's number for rows of hot groups, and to 0 for all others."""
+        if not self.splits(keys):
+            return df.withColumn(BLOCK, F.lit(0))
+        return self.numbered(df).withColumn(BLOCK, F.when(self.is_hot(keys), F.col(BLOCK)).otherwise(0))
 
 
 def sample_blocks(df: DataFrame, order_by: Sequence[str], key_sets: Sequence[Keys] = ()) -> Blocks:
@@ -71,7 +90,7 @@ def sample_blocks(df: DataFrame, order_by: Sequence[str], key_sets: Sequence[Key
     rows, limit = df.count(), group_row_limit(df.sparkSession)
     block_count = _block_count(df.sparkSession, rows // min(limit, MIN_BLOCK_ROWS))
     if block_count < 2 or (rows <= limit and () not in key_sets):
-        return Blocks(1, F.lit(0), {})
+        return Blocks(order_by)
 
     sample_rows = max(MIN_SAMPLE_ROWS, SAMPLES_PER_BLOCK * block_count)
     sample = (
@@ -89,10 +108,7 @@ def sample_blocks(df: DataFrame, order_by: Sequence[str], key_sets: Sequence[Key
     for slot, keys in enumerate(key_sets):
         sizes = Counter(row.hashes[slot] for row in sample)
         hot_hashes[keys] = [key_hash for key_hash, size in sizes.items() if size >= hot_size or not keys]
-
-    cuts = list(dict.fromkeys(row.position for row in sample[stride::stride]))
-    cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(df.select(*order_by).schema), _JSON_TIMES)
-    return Blocks(block_count, _cuts_reached(F.struct(*order_by), cut_array, len(cuts)), hot_hashes)
+    return Blocks(order_by, [row.position for row in sample[stride::stride]][: block_count - 1], hot_hashes)
 
 
 def _block_count(spark: SparkSession, most: int) -> int:
@@ -102,13 +118,3 @@ def _block_count(spark: SparkSession, most: int) -> int:
 
 def _key_hash(keys: Keys) -> Column:
     return F.xxhash64(F.lit(0), *keys)
-
-
-def _cuts_reached(position: Column, cuts: Column, cut_count: int) -> Column:
-    """The number of sorted cuts at or before the position, found by binary search."""
-    jumps = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))]).cast("array<int>")
-
-    def advance(reached: Column, jump: Column) -> Column:
-        return F.when(position >= F.get(cuts, reached + jump - 1), reached + jump).otherwise(reached)
-
-    return F.coalesce(F.aggregate(jumps, F.lit(0), advance), F.lit(0))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendcast.defaults import DECISION_THRESHOLD
 from spendcast.functions.numbers import ratio_or_zero
-from spendcast.operators.blocks import sample_blocks
+from spendcast.operators.blocks import BLOCK, Blocks, sample_blocks
 from spendcast.operators.lookups import lookup_table
 from spendcast.operators.sequences import Step, with_sequences
 from spendcast.sources.workspace import materialize
@@ -27,16 +27,16 @@ def roc_auc(df: DataFrame, by: Sequence[str] = (), score: str = "probability") -
     """
     labelled = _labelled(df, score)
     blocks = sample_blocks(labelled, [*by, score])
-    return auc_of_counts(_label_counts(labelled, by, score), by, score, blocks.number if blocks.count > 1 else None)
+    return auc_of_counts(_label_counts(labelled, by, score), by, score, blocks)
 
 
-def auc_of_counts(counts: DataFrame, by: Sequence[str], score: str, block: Column | None = None) -> DataFrame:
-    """`roc_auc` from `positives` and `negatives` per distinct score. Without `block`, a group is one task."""
+def auc_of_counts(counts: DataFrame, by: Sequence[str], score: str, blocks: Blocks | None = None) -> DataFrame:
+    """`roc_auc` from `positives` and `negatives` per distinct score. Without `blocks`, a group is one task."""
     stretches = counts.withColumn("wins", F.col("positives") * (F.col("negatives") / 2))
     order = score
-    if block is not None:
-        stretches = _merge_stretches(stretches.withColumn("_block", block), [*by, "_block"], score)
-        order = "_block"
+    if blocks is not None and blocks.count > 1:
+        stretches = _merge_stretches(blocks.numbered(stretches), [*by, BLOCK], score)
+        order = BLOCK
     positives, negatives = (F.coalesce(name, F.lit(0)) for name in ("positives", "negatives"))
     return _merge_stretches(stretches, by, order).select(
         *by,

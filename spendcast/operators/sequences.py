@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendcast.operators.blocks import Keys, sample_blocks
+from spendcast.operators.blocks import BLOCK, Keys, sample_blocks
 
 _RUNNING = {"sum": F.sum, "max": F.max, "min": F.min}
 OPERATIONS = (*_RUNNING, "diff")
 
-_BLOCK = "_block"
 _OPENS_BLOCK = "_opens_block"
 _EARLIER_LOADS = -1
 
@@ -77,10 +76,9 @@ def with_sequences(
             window = Window.partitionBy(*keys).orderBy(*order_by)
             result = result.withColumns({step.name: _masked(step, _within(step, window)) for step in group})
         else:
-            salt = blocks.salt(keys)
             continued = df if earlier is not None else df.where(blocks.is_hot(keys))
-            carry = _carry(continued.withColumn(_BLOCK, salt), group, order_by, earlier)
-            result = _continue_blocks(result.withColumn(_BLOCK, salt), carry, group, order_by)
+            carry = _carry(blocks.salted(continued, keys), group, order_by, earlier)
+            result = _continue_blocks(blocks.salted(result, keys), carry, group, order_by)
     return result.select(*names)
 
 
@@ -89,13 +87,13 @@ def sequence_tails(
 ) -> DataFrame:
     """For steps with the same keys: the values that each key's sequences end on, after the `earlier` tails."""
     (keys,) = steps_by_keys(steps)
-    tails = _block_tails(df.withColumn(_BLOCK, F.lit(0)), steps, order_by)
+    tails = _block_tails(df.withColumn(BLOCK, F.lit(0)), steps, order_by)
     if earlier is None:
-        return tails.drop(_BLOCK)
+        return tails.drop(BLOCK)
     return (
-        tails.unionByName(earlier.withColumn(_BLOCK, F.lit(_EARLIER_LOADS)))
+        tails.unionByName(earlier.withColumn(BLOCK, F.lit(_EARLIER_LOADS)))
         .groupBy(*keys)
-        .agg(*(_tail(s, s.name, F.col(_BLOCK)).cast(tails.schema[s.name].dataType).alias(s.name) for s in steps))
+        .agg(*(_tail(s, s.name, F.col(BLOCK)).cast(tails.schema[s.name].dataType).alias(s.name) for s in steps))
     )
 
 
@@ -127,7 +125,7 @@ def _block_tails(df: DataFrame, steps: Sequence[Step], order_by: Sequence[str])
     keys = steps[0].keys
     position = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
     keyed = df.dropna(subset=list(keys)) if keys else df
-    return keyed.groupBy(*keys, _BLOCK).agg(*(_tail(step, step.column, position).alias(step.name) for step in steps))
+    return keyed.groupBy(*keys, BLOCK).agg(*(_tail(step, step.column, position).alias(step.name) for step in steps))
 
 
 def _carry(df: DataFrame, steps: Sequence[Step], order_by: Sequence[str], earlier: DataFrame | None) -> DataFrame:
@@ -135,15 +133,15 @@ def _carry(df: DataFrame, steps: Sequence[Step], order_by: Sequence[str], earlie
     keys = steps[0].keys
     tails = _block_tails(df, steps, order_by)
     if earlier is not None:
-        tails = tails.unionByName(earlier.withColumn(_BLOCK, F.lit(_EARLIER_LOADS)))
-    window = Window.partitionBy(*keys).orderBy(_BLOCK)
+        tails = tails.unionByName(earlier.withColumn(BLOCK, F.lit(_EARLIER_LOADS)))
+    window = Window.partitionBy(*keys).orderBy(BLOCK)
 
     def before(step: Step) -> Column:
         if step.operation == "diff":
             return F.lag(step.name).over(window)
         return _RUNNING[step.operation](step.name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    return tails.select(*keys, _BLOCK, *(before(step).alias(_carried(step)) for step in steps))
+    return tails.select(*keys, BLOCK, *(before(step).alias(_carried(step)) for step in steps))
 
 
 def _carried(step: Step) -> str:
@@ -152,7 +150,7 @@ def _carried(step: Step) -> str:
 
 def _continue_blocks(df: DataFrame, carry: DataFrame, steps: Sequence[Step], order_by: Sequence[str]) -> DataFrame:
     """Run the steps inside each block, then fold in the carry. The join reuses the window's shuffle."""
-    block_keys = [*steps[0].keys, _BLOCK]
+    block_keys = [*steps[0].keys, BLOCK]
     window = Window.partitionBy(*block_keys).orderBy(*order_by)
     local = df.withColumns(
         {_OPENS_BLOCK: F.row_number().over(window) == 1, **{step.name: _within(step, window) for step in steps}}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.defaults import FORECAST_MONTH, SPEND_THRESHOLD
-from spendcast.models.boosting import PATIENCE, ROUND_LIMIT, BoostedTrees
+from spendcast.models.boosting import ROUND_LIMIT, BoostedTrees, early_stopped_trees
 from spendcast.models.neural import NeuralNet
 from spendcast.plans import forecast
 from spendcast.plans.forecast import ForecastSettings
@@ -30,8 +30,7 @@ def boosted_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oof_boosted_submission(spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT) -> DataFrame:
     """The template filled with the mean of ten early-stopped boosted models, one per fold."""
-    settings = ForecastSettings(fold_trees=BoostedTrees(rounds=round_limit, patience=PATIENCE))
-    return _submission(spark, data_dir, "oof_boosted", settings)
+    return _submission(spark, data_dir, "oof_boosted", ForecastSettings(fold_trees=early_stopped_trees(round_limit)))
 
 
 def oof_neural_submission(spark: SparkSession, data_dir: str) -> DataFrame:

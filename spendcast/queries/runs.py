@@ -71,7 +71,8 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's AUC within each customer segment; customers without one form the null segment."""
     traits = snapshot_of(read_table(spark, data_dir, "customer_traits"), FORECAST_MONTH)
-    segmented = _labelled(spark, data_dir).join(traits.select("customer_id", "segment").distinct(), "customer_id", "left")
+    segments = traits.select("customer_id", "segment").distinct()
+    segmented = _labelled(spark, data_dir).join(segments, "customer_id", "left")
     return metrics.roc_auc(materialize(segmented.drop("customer_id"), "labelled-scores"), ["run_id", "segment"])
 
 

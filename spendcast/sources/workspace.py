@@ -60,6 +60,15 @@ def temporary_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors during the `with` block. Lineage stays, so lost blocks are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendcast.functions.numbers import net_sum
 from spendcast.sources.load_tables import LOAD_COLUMN, LoadTable
 from spendcast.sources.order_exports import bad_records, good_records, parse_export_lines
+from spendcast.sources.workspace import cached
 from spendcast.streaming.base import StreamJob
 
 _STATUS_COUNTS = {"skipped": "skipped", "loaded": "good", "rejected": "bad"}
@@ -46,10 +47,7 @@ class ExportIngest(StreamJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         counts = (F.count_if(F.col("status") == status).alias(name) for name, status in _STATUS_COUNTS.items())
         loaded_total = net_sum(F.when(F.col("status") == "good", F.col("total"))).alias("total")
-        batch.persist()
-        try:
+        with cached(batch):
             self._table("orders").write(batch_id, good_records(batch))
             self._table("quarantine").write(batch_id, bad_records(batch))
             self._table("tallies").write(batch_id, batch.groupBy("file_name").agg(*counts, loaded_total))
-        finally:
-            batch.unpersist()

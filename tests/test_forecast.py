@@ -23,6 +23,7 @@ SMALL = ForecastSettings(
     trees=BoostedTrees(rounds=3),
     fold_trees=BoostedTrees(rounds=4, patience=3),
     network=NeuralNet(embedding_size=3, iterations=15),
+    fold_network=NeuralNet(embedding_size=3, iterations=20, patience=10),
     folds=3,
     run_id=17,
 )

@@ -91,7 +91,7 @@ def test_the_best_round_is_the_first_peak_within_the_patience(curve, best):
 
 def test_early_stopping_ends_a_patience_after_the_best_round_and_keeps_that_model(train, unseen, tmp_path):
     stop = BoostedTrees(rounds=500, patience=4, max_depth=1).fit_until_stalled(train, unseen)
-    assert stop.best_round > 5, "the best round should lie beyond the first stage"
+    assert stop.best_round > 7, "the best round should lie beyond the first fit"
     assert len(stop.valid_auc) == stop.grown.rounds == stop.best_round + 4
     assert stop.valid_auc.index(max(stop.valid_auc)) + 1 == stop.best_round == stop.model.rounds
 
@@ -100,6 +100,11 @@ def test_early_stopping_ends_a_patience_after_the_best_round_and_keeps_that_mode
     assert auc_of(reloaded.score(unseen)) == pytest.approx(max(stop.valid_auc))
 
 
+def test_a_longer_fit_begins_with_the_same_trees(train, unseen):
+    longer = BoostedTrees(rounds=FEW_TREES.rounds + 3).fit(train)
+    assert rows_of(longer.up_to(FEW_TREES.rounds).score(unseen)) == rows_of(FEW_TREES.fit(train).score(unseen))
+
+
 def test_a_learning_curve_ends_at_the_round_limit_and_copes_with_one_label(train):
     curve, model = learning_curve(BoostedTrees(rounds=3, patience=100), train.withColumn("label", F.lit(0)))
     assert rows_of(curve) == [(1, None, None, True, 3), (2, None, None, False, 3), (3, None, None, False, 3)]
@@ -131,6 +136,20 @@ def test_the_network_learns_the_signal_and_copes_with_a_huge_customer(train, uns
     assert auc_of(scored) > 0.9
 
 
+def test_an_early_stopped_network_trains_on_while_the_validation_auc_rises(train, unseen):
+    first_stretch = NeuralNet(embedding_size=3, iterations=2).fit(train)
+    stopped = NeuralNet(embedding_size=3, iterations=8, patience=2).fit(train, unseen)
+    assert auc_of(stopped.score(unseen)) > auc_of(first_stretch.score(unseen))
+
+
+@pytest.mark.parametrize("learner", [BoostedTrees(patience=1), NeuralNet(patience=1)])
+def test_learners_refuse_to_fit_without_the_rows_they_need(train, learner):
+    with pytest.raises(ValueError, match="needs validation rows"):
+        learner.fit(train)
+    with pytest.raises(ValueError, match="no training rows"):
+        learner.fit(train.limit(0), train)
+
+
 def test_an_embedding_keeps_what_correlated_features_share(spark):
     random = np.random.default_rng(3)
     hidden = random.normal(size=(300, 2))

@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spendcast.features.snapshots import enrich_lines
-from spendcast.operators.blocks import sample_blocks
+from spendcast.operators.blocks import BLOCK, sample_blocks
 from spendcast.operators.lookups import salted_join
 from spendcast.operators.sequences import OPERATIONS, Step, sequence_tails, with_position, with_sequences
 from spendcast.sources.tables import small_table
@@ -67,11 +67,11 @@ def test_the_ledgers_sequence_columns(ledger):
 
 def test_hot_and_null_keys_are_spread_and_rare_keys_stay_whole(spark):
     df = skewed(spark)
-    salted = df.withColumn("salt", sample_blocks(df, ["id"], [("key",)]).salt(("key",)))
-    pieces = salted.groupBy("key", "salt").count().toPandas()
+    salted = sample_blocks(df, ["id"], [("key",)]).salted(df, ("key",))
+    pieces = salted.groupBy("key", BLOCK).count().toPandas()
     assert pieces["count"].max() <= 65_536
     assert (pieces["key"] == 0).sum() >= 4
-    assert set(pieces.loc[pieces["key"] > 0, "salt"]) == {0}
+    assert set(pieces.loc[pieces["key"] > 0, BLOCK]) == {0}
 
 
 def test_positions_have_no_gaps_across_blocks(spark):
