@@ -32,10 +32,19 @@ _TREE_HEADING = re.compile(r"Tree \d+ \(weight \S+\):")
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees, one per round. `ensemble` is a plain MLlib model, which can be saved and loaded as such."""
+    """Fitted trees, one per round. `ensemble` is a plain MLlib model."""
 
     ensemble: GBTClassificationModel
 
+    @classmethod
+    def load(cls, path: str) -> BoostedModel:
+        """Read a model that `save` wrote."""
+        return cls(GBTClassificationModel.load(path))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, in MLlib's format."""
+        self.ensemble.save(path)
+
     @property
     def rounds(self) -> int:
         """The number of trees."""

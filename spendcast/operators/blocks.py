@@ -101,14 +101,14 @@ def sample_blocks(df: DataFrame, order_by: Sequence[str], key_sets: Sequence[Key
         .select(F.to_json("position", _JSON_TIMES).alias("position"), "hashes")
         .collect()
     )
-    stride = max(1, len(sample) // block_count)
+    cuts = [sample[len(sample) * block // block_count].position for block in range(1, block_count)]
 
+    hot_size = len(sample) * max(1 / block_count, limit / rows)
     hot_hashes = {}
-    hot_size = max(stride, len(sample) * limit / rows)
     for slot, keys in enumerate(key_sets):
         sizes = Counter(row.hashes[slot] for row in sample)
         hot_hashes[keys] = [key_hash for key_hash, size in sizes.items() if size >= hot_size or not keys]
-    return Blocks(order_by, [row.position for row in sample[stride::stride]][: block_count - 1], hot_hashes)
+    return Blocks(order_by, cuts, hot_hashes)
 
 
 def _block_count(spark: SparkSession, most: int) -> int:

@@ -24,6 +24,7 @@ from spendcast.operators.statistics import (
     FROM_SORTED_VALUES,
     MERGEABLE,
     NAMED_STATISTICS,
+    SORTED_VALUE_STAGES,
     ColumnStatistic,
     PythonStatistic,
     Statistic,
@@ -151,31 +152,28 @@ def _large_groups(rows: DataFrame, keys: Sequence[str]) -> Lookup:
 
 
 def _profile_in_one_shuffle(rows: DataFrame, keys: Sequence[str], measures: Sequence[_Measure]) -> DataFrame:
-    medians = {measure.value: measure for measure in measures if measure.statistic == "median"}
-    derived = {m.name for m in measures if m.value in medians and m.statistic in FROM_SORTED_VALUES}
-    aggregates = [measure.aggregate() for measure in measures if measure.name not in derived]
-    means, moments, parts = [], [], {}
-    for value, median in medians.items():
-        values, total, mean, m2, m3 = (_helper(role, median.column) for role in ("values", "sum", "mean", "m2", "m3"))
-        aggregates.append(F.expr(f"sort_array(collect_list({value})) AS {values}"))
-        aggregates.append(F.expr(f"cast(sum({median.addend}) AS double) AS {total}"))
-        means.append(f"try_divide({total}, size({values})) AS {mean}")
-        moments.append(f"aggregate({values}, 0D, (s, x) -> s + (x - {mean}) * (x - {mean})) AS {m2}")
-        moments.append(f"aggregate({values}, 0D, (s, x) -> s + (x - {mean}) * (x - {mean}) * (x - {mean})) AS {m3}")
-        parts[value] = {"values": values, "n": f"size({values})", "sum": total, "m2": m2, "m3": m3}
-
-    def output(measure: _Measure) -> str:
-        if measure.name not in derived:
-            return quoted(measure.name)
-        return f"{FROM_SORTED_VALUES[measure.statistic].format(**parts[measure.value])} AS {quoted(measure.name)}"
-
-    return (
-        rows.groupBy(*keys)
-        .agg(*aggregates)
-        .selectExpr("*", *means)
-        .selectExpr("*", *moments)
-        .selectExpr(*map(quoted, keys), *map(output, measures))
+    """A column that has a median gets its other statistics from the same sorted values."""
+    helpers = {m.value: _sorted_value_helpers(m) for m in measures if m.statistic == "median"}
+    derived = {
+        m.name: FROM_SORTED_VALUES[m.statistic].format(**helpers[m.value])
+        for m in measures
+        if m.value in helpers and m.statistic in FROM_SORTED_VALUES
+    }
+    gathering, *later_stages = (
+        [f"{sql.format(**names)} AS {names[role]}" for names in helpers.values() for role, sql in stage.items()]
+        for stage in SORTED_VALUE_STAGES
     )
+    aggregates = (m.aggregate() for m in measures if m.name not in derived)
+    groups = rows.groupBy(*keys).agg(*map(F.expr, gathering), *aggregates)
+    for stage in later_stages:
+        groups = groups.selectExpr("*", *stage)
+    outputs = (f"{derived.get(m.name, quoted(m.name))} AS {quoted(m.name)}" for m in measures)
+    return groups.selectExpr(*map(quoted, keys), *outputs)
+
+
+def _sorted_value_helpers(median: _Measure) -> dict[str, str]:
+    names = {role: _helper(role, median.column) for stage in SORTED_VALUE_STAGES for role in stage}
+    return {**names, "value": median.value, "addend": median.addend}
 
 
 def _profile_large_groups(rows: DataFrame, keys: Sequence[str], measures: Sequence[_Measure]) -> DataFrame:

@@ -35,11 +35,19 @@ MERGEABLE = {
     "last": "max_by({value}, if({value} IS NULL, NULL, {position}))",
 }
 
-# A median needs the group's sorted {values}. Once they are there, reading the other statistics off them is
-# several times faster than updating an aggregation buffer of hundreds of fields for every row. {n} is their
-# number, {sum} their exact sum, and {m2} and {m3} sum their squared and cubed distances from the mean.
+# A median needs the group's sorted values. Once they are there, reading the other statistics off them is
+# several times faster than updating an aggregation buffer of hundreds of fields for every row. The first of
+# these stages aggregates; each later one adds helper columns from the earlier ones.
+SORTED_VALUE_STAGES = (
+    {"values": "sort_array(collect_list({value}))", "sum": "cast(sum({addend}) AS double)"},
+    {"n": "size({values})", "mean": "try_divide({sum}, size({values}))"},
+    {
+        "m2": "aggregate({values}, 0D, (s, x) -> s + (x - {mean}) * (x - {mean}))",
+        "m3": "aggregate({values}, 0D, (s, x) -> s + (x - {mean}) * (x - {mean}) * (x - {mean}))",
+    },
+)
 FROM_SORTED_VALUES = {
-    "mean": "try_divide({sum}, {n})",
+    "mean": "{mean}",
     "max": "get({values}, {n} - 1)",
     "min": "get({values}, 0)",
     "sum": "coalesce({sum}, 0)",

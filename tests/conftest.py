@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -26,11 +26,26 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def split_groups(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Changes a session setting for the length of one test."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def split_groups(configure: Callable[[str, object], None]) -> None:
     """Treat a handful of rows as too many for one task, so that small inputs take the routes for hot keys."""
-    spark.conf.set(GROUP_ROWS_SETTING, "3")
-    yield
-    spark.conf.unset(GROUP_ROWS_SETTING)
+    configure(GROUP_ROWS_SETTING, 3)
 
 
 @pytest.fixture(params=["whole", "split"])

@@ -2,7 +2,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from spendcast.models.boosting import BoostedModel, BoostedTrees, best_round
@@ -95,8 +94,8 @@ def test_early_stopping_ends_a_patience_after_the_best_round_and_keeps_that_mode
     assert len(stop.valid_auc) == stop.grown.rounds == stop.best_round + 4
     assert stop.valid_auc.index(max(stop.valid_auc)) + 1 == stop.best_round == stop.model.rounds
 
-    stop.model.ensemble.save(str(tmp_path / "model"))
-    reloaded = BoostedModel(GBTClassificationModel.load(str(tmp_path / "model")))
+    stop.model.save(str(tmp_path / "model"))
+    reloaded = BoostedModel.load(str(tmp_path / "model"))
     assert auc_of(reloaded.score(unseen)) == pytest.approx(max(stop.valid_auc))
 
 

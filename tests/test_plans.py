@@ -15,13 +15,6 @@ def sample_dir(data_root):
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture
-def no_automatic_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.fixture
 def plan_of(capsys):
     def explain(df, mode="simple"):
@@ -45,8 +38,9 @@ def test_five_keys_of_sequences_take_four_shuffles_and_no_python(spark, sample_d
     assert "Python" not in plan
 
 
-@pytest.mark.usefixtures("split_groups", "no_automatic_broadcast")
-def test_splitting_hot_keys_shuffles_the_lines_only_once(spark, sample_dir, plan_of):
+@pytest.mark.usefixtures("split_groups")
+def test_splitting_hot_keys_shuffles_the_lines_only_once(spark, sample_dir, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     lines = plan_of(sequences.product_running_totals(spark, sample_dir)).splitlines()
     shuffled = [lines[place + 1] for place, line in enumerate(lines) if "Exchange" in line]
     assert sum("Project [row_seq" in child for child in shuffled) == 1

@@ -29,10 +29,8 @@ def odd_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def zone_with_daylight_saving(spark):
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def zone_with_daylight_saving(configure):
+    configure("spark.sql.session.timeZone", "America/New_York")
 
 
 @pytest.mark.parametrize(("query", "sql"), _definitions())

@@ -74,6 +74,15 @@ def test_hot_and_null_keys_are_spread_and_rare_keys_stay_whole(spark):
     assert set(pieces.loc[pieces["key"] > 0, BLOCK]) == {0}
 
 
+@pytest.mark.parametrize("rows", [300_000, 310_000, 320_000])
+def test_blocks_stay_even_when_there_are_hundreds_of_them(spark, configure, rows):
+    configure("spark.sql.shuffle.partitions", 128)
+    df = spark.range(rows, numPartitions=rows // 10_000)
+    blocks = sample_blocks(df, ["id"])
+    assert blocks.count == 512
+    assert blocks.numbered(df).groupBy(BLOCK).count().agg(F.max("count")).first()[0] < 2.5 * rows / blocks.count
+
+
 def test_positions_have_no_gaps_across_blocks(spark):
     numbered = with_position(skewed(spark).withColumn("backward", -F.col("id")), "position", ["backward"])
     assert numbered.where(F.col("position") != 300_000 - F.col("id")).isEmpty()

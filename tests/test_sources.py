@@ -69,15 +69,12 @@ def test_scoring_exports_reports_the_bad_records(spark, exports, tmp_path):
     assert bad_record_count == 1
 
 
-def test_written_rows_come_back_in_order_across_files_and_splits(spark, tmp_path):
+def test_written_rows_come_back_in_order_across_files_and_splits(spark, tmp_path, configure):
     (tmp_path / "notes.txt").write_text("kept")
     write_csv(spark.range(9), str(tmp_path), "ids", ["id"])
     write_csv(spark.range(1, 20_001).repartition(4), str(tmp_path), "ids", ["id"])
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
-    try:
-        numbered = read_csv(spark, str(tmp_path / "ids"), {"id": "bigint"}, position="row_no")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", 9_000)
+    numbered = read_csv(spark, str(tmp_path / "ids"), {"id": "bigint"}, position="row_no")
     assert rows_of(numbered) == [(number, number) for number in range(1, 20_001)]
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
