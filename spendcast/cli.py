@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -51,8 +51,13 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--output", required=True)
     ingest.set_defaults(job=_ingest)
 
-    query = jobs.add_parser("query", help="run a ready-made query over a folder of tables")
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    query = jobs.add_parser(
+        "query",
+        help="run a ready-made query over a folder of tables",
+        epilog="\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in all_queries().items()),
+        formatter_class=RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
     query.add_argument("--data", required=True, help="the folder that holds the Parquet tables")
     query.add_argument("--output", help="a new folder for the result as Parquet; without it, a preview is printed")
     query.set_defaults(job=_query)

@@ -50,7 +50,7 @@ def with_feature_array(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def keep_features(rows: DataFrame, slots: Sequence[int]) -> DataFrame:
     """Narrow the `features` array to the given 0-based places."""
-    return rows.withColumn("features", F.expr(f"array({', '.join(f'features[{slot}]' for slot in slots)})"))
+    return rows.withColumn("features", F.expr(f"transform(array({', '.join(map(str, slots))}), i -> features[i])"))
 
 
 def training_layout(rows: DataFrame) -> DataFrame:

@@ -25,9 +25,8 @@ def roc_auc(df: DataFrame, by: Sequence[str] = (), score: str = "probability") -
     The AUC is the share of (label 1, label 0) pairs in which the former scores higher, ties counting half.
     It is null without both labels. Rows without a score or a 0/1 label are left out; null is a group value.
     """
-    labelled = _labelled(df, score)
-    blocks = sample_blocks(labelled, [*by, score])
-    return auc_of_counts(_label_counts(labelled, by, score), by, score, blocks)
+    blocks = sample_blocks(df, [*by, score])
+    return auc_of_counts(_label_counts(_labelled(df, score), by, score), by, score, blocks)
 
 
 def auc_of_counts(counts: DataFrame, by: Sequence[str], score: str, blocks: Blocks | None = None) -> DataFrame:

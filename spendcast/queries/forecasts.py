@@ -12,6 +12,7 @@ from spendcast.plans.forecast import ForecastSettings
 from spendcast.sources.tables import read_table
 from spendcast.sources.workspace import new_folder
 
+FORECAST_TREES = BoostedTrees()
 BLEND_TREES = BoostedTrees(rounds=30)
 NETWORK = NeuralNet()
 
@@ -23,9 +24,9 @@ def baseline_submission(
     return _submission(spark, data_dir, "baseline", ForecastSettings(month, threshold))
 
 
-def boosted_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The template filled by one model of 100 boosted trees."""
-    return _submission(spark, data_dir, "boosted", ForecastSettings())
+def boosted_submission(spark: SparkSession, data_dir: str, trees: BoostedTrees = FORECAST_TREES) -> DataFrame:
+    """The template filled by one boosted model, by default of 100 trees."""
+    return _submission(spark, data_dir, "boosted", ForecastSettings(trees=trees))
 
 
 def oof_boosted_submission(spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT) -> DataFrame:

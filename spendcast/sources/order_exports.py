@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.sources.csv_files import number_in_file_order
-from spendcast.sources.tables import Schema, ddl
+from spendcast.sources.tables import Schema
 
 ORDER_RECORD: Schema = {
     "order_id": "string",
@@ -46,17 +48,18 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """
     raw = F.col("raw_line")
     skipped = raw.isNull() | (raw == "") | raw.startswith(HEADER_START)
-    fields = F.from_csv(F.when(F.col("_well_formed"), raw), ddl(dict.fromkeys(ORDER_RECORD, "string")), {"escape": '"'})
-
-    # Going through a generator keeps later filters from repeating the parse for every field that they test.
-    split = lines.withColumn("_well_formed", F.explode(F.array(_matches(raw, _RECORD_PATTERN))))
-    split = split.select("*", F.inline(F.array(fields)))
-
-    reason = F.when(skipped, F.lit(None)).when(~F.col("_well_formed"), "shape")
+    # Spark's CSV parser repairs faulty quoting and drops some control characters, so a pattern does the split.
+    fields = F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(f"({_FIELD_PATTERN}),"), 1)
+    parsed = _with_computed(lines, {"_fields": F.when(_matches(raw, _RECORD_PATTERN), fields)})
+    texts = {f"_text_{name}": _unquoted(F.get("_fields", place)) for place, name in enumerate(ORDER_RECORD)}
+    typed = {name: _typed(F.col(f"_text_{name}"), kind) for name, kind in ORDER_RECORD.items()}
+    parsed = _with_computed(parsed.withColumns(texts), typed)
+
+    reason = F.when(skipped, F.lit(None)).when(F.isnull("_fields"), "shape")
     for name in ORDER_RECORD:
-        reason = reason.when((F.col(name) != "") & _typed(name).isNull(), name)
-    parsed = split.select(*lines.columns, *(_typed(name).alias(name) for name in ORDER_RECORD), reason.alias("reason"))
-    return parsed.withColumn("status", F.when(skipped, "skipped").when(F.isnull("reason"), "good").otherwise("bad"))
+        reason = reason.when((F.col(f"_text_{name}") != "") & F.isnull(name), name)
+    status = F.when(skipped, "skipped").when(F.isnull("reason"), "good").otherwise("bad")
+    return parsed.select(*lines.columns, *ORDER_RECORD, reason.alias("reason")).withColumn("status", status)
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
@@ -69,12 +72,21 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "bad").drop(*ORDER_RECORD, "status")
 
 
+def _with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a generator. A filter cannot be pushed below it, and so cannot repeat them."""
+    return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def _typed(name: str) -> Column:
-    text, kind = F.col(name), ORDER_RECORD[name]
+def _unquoted(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _typed(text: Column, kind: str) -> Column:
     if kind == "string":
         return F.when(text != "", text)
     return F.when(_matches(text, TYPE_PATTERNS[kind]), text.try_cast(kind))

@@ -8,8 +8,11 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendcast.sources.tables import ORDER_LOG, ddl, small_table
+from spendcast.functions.calendar import month_start
+from spendcast.operators.labels import history_before
+from spendcast.sources.tables import ORDER_LOG, TABLES, ddl, small_table
 
 # Covers a month's edge, a spend of exactly 300, a refund, and customers who are new in November and December.
 LEDGER = [
@@ -57,6 +60,38 @@ def steady_spenders(spark: SparkSession, customers: int) -> DataFrame:
     return order_lines(spark, [(seq, *row) for seq, row in enumerate(sorted(rows, key=lambda row: row[3]))])
 
 
+def write_learnable_shop(spark: SparkSession, folder: str, customers: int) -> None:
+    """Write the log of `steady_spenders` with some odd lines, a template, and account features that follow spend."""
+    odd_lines = purchases(
+        spark,
+        (None, "2011-08-01", 50),
+        (1, None, 50),
+        (-1, "2011-07-01", None),
+        (-2, "2011-11-30", 5),
+        *((2**40, f"2011-{month:02d}-15", 10**12) for month in range(7, 13)),
+        first_seq=10**6,
+    )
+    lines = steady_spenders(spark, customers).union(odd_lines).withColumn("loaded_at", month_start("2012-01"))
+    lines.write.parquet(f"{folder}/order_lines.parquet")
+
+    listed = [None, 10**6, -1, -2, 2**40, 1, *range(1, customers + 1)]
+    template = small_table(spark, enumerate(listed), ddl(TABLES["score_template"]))
+    template.write.parquet(f"{folder}/score_template.parquet")
+
+    accounts = history_before(lines, "2011-12").groupBy("customer_id").agg(F.min_by("total", "row_seq").alias("first"))
+    accounts.withColumn("year_month", F.explode(F.lit(["2011-11", "2011-12", "2011-12"]))).selectExpr(
+        "customer_id",
+        "year_month",
+        """CASE WHEN customer_id = 2 AND year_month = '2011-12' THEN 'unseen'
+                WHEN first > 120 THEN 'trade' WHEN first > 40 THEN 'household' END AS segment""",
+        "'' AS postcode",
+        "if(customer_id % 9 = 0, double('NaN'), double(first)) AS credit_limit",
+        "double('Infinity') AS open_rate",
+        "double(NULL) AS tax_rate",
+        "'' AS discount_text",
+    ).write.parquet(f"{folder}/customer_traits.parquet")
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted by all their columns."""
     chosen = df.select(*columns) if columns else df

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from spendcast.operators.ensembles import fit_blend_weights, minimise_on_simplex
+from spendcast.operators.ensembles import fit_blend_weights, minimise_on_simplex, weighted_blend
 from spendcast.operators.lookups import few_values
 from spendcast.queries import runs
 from spendcast.sources.tables import small_table
@@ -56,6 +56,13 @@ def test_the_blend_of_the_stored_runs_beats_each_of_them(spark, data_root):
     assert (fitted["blend_error"] <= fitted["solo_error"]).all()
 
 
+@pytest.mark.parametrize("unit", [1.0, 5e307, 5e-324])
+def test_scaling_all_weights_alike_leaves_the_blend_unchanged(spark, unit):
+    scores = small_table(spark, [(1, 7, 0, 0.2), (2, 7, 0, 0.6), (3, 7, 0, 1.0)], LABELLED)
+    weights = small_table(spark, [(1, unit), (2, 3 * unit), (3, 0.0)], "run_id bigint, blend_weight double")
+    assert rows_of(weighted_blend(scores, weights)) == [(7, 2, pytest.approx(0.5))]
+
+
 def test_a_list_of_runs_is_never_cut_short(spark):
     with pytest.raises(ValueError, match="more than 3"):
         few_values(spark.range(4), "id", most=3)

@@ -1,50 +1,135 @@
-"""The experiment queries on the sample tables, with few trees, measured on outcomes that they never read."""
+"""Every query that fits a model, with few trees, on a made-up shop whose spend can be learned."""
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from spendcast.models.boosting import BoostedTrees
-from spendcast.queries import experiments, forecasts, snapshots_sql
+from spendcast.features.catalog import FEATURES
+from spendcast.models.boosting import BoostedModel, BoostedTrees
+from spendcast.queries import experiments, forecasts, shared_sql, snapshots_sql
+from tests.builders import write_learnable_shop
 from tests.compare import open_tables, pair_auc
 
-FEW_TREES = BoostedTrees(rounds=5)
+FEW_TREES = BoostedTrees(rounds=3)
+LEARNED = 0.75
 
 
 @pytest.fixture(scope="module")
-def sample_dir(data_root):
-    return str(data_root / "sf0.01")
+def shop(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("shop"))
+    write_learnable_shop(spark, folder, customers=400)
+    return folder
 
 
-def outcome_auc(scores, sample_dir):
-    labelled = scores.merge(pd.read_parquet(f"{sample_dir}/spend_outcomes.parquet").dropna(), on="customer_id")
-    return pair_auc(labelled["label"], labelled["probability"])
+@pytest.fixture(scope="module")
+def truth(shop):
+    """The labels of the last months, indexed by month and customer."""
+    labels = open_tables(shop).sql(f"SELECT * FROM {shared_sql.labels('2011-09', '2011-12')}").df()
+    return labels.set_index(["year_month", "customer_id"]).sort_index()
+
+
+def assert_predicts(scores, outcomes, column="probability"):
+    """Exactly the known customers have a score, and the scores separate their labels."""
+    by_customer = scores[["customer_id", column]].dropna().drop_duplicates().set_index("customer_id").sort_index()
+    assert list(by_customer.index) == list(outcomes.index)
+    assert by_customer[column].between(0, 1).all()
+    assert pair_auc(outcomes["label"], by_customer[column]) > LEARNED
+
+
+def test_boosted_submission(spark, shop, truth):
+    assert_predicts(forecasts.boosted_submission(spark, shop, FEW_TREES).toPandas(), truth.loc["2011-12"])
+
+
+def test_oof_boosted_submission(spark, shop, truth):
+    assert_predicts(forecasts.oof_boosted_submission(spark, shop, round_limit=2).toPandas(), truth.loc["2011-12"])
 
 
-def test_the_blend_and_both_of_its_members_predict_next_month(spark, sample_dir):
-    blend = forecasts.blended_forecast(spark, sample_dir, FEW_TREES).toPandas()
+def test_oof_neural_submission(spark, shop, truth):
+    submission = forecasts.oof_neural_submission(spark, shop).toPandas()
+    assert_predicts(submission, truth.loc["2011-12"], "mean_probability")
+    assert set(submission["probability"].dropna()) <= {votes / 10 for votes in range(11)}
+
+
+def test_neural_scores(spark, shop, truth):
+    scores = forecasts.neural_scores(spark, shop).toPandas()
+    assert_predicts(scores, truth.loc["2011-12"])
+    assert list(scores["prediction"]) == list(scores["probability"] > 0.5)
+
+
+def test_blended_forecast(spark, shop, truth):
+    blend = forecasts.blended_forecast(spark, shop, FEW_TREES).toPandas()
     assert list(blend["probability"]) == list((blend["boosted_probability"] + blend["neural_probability"]) / 2)
     for column in ("boosted_probability", "neural_probability", "probability"):
-        assert outcome_auc(blend.assign(probability=blend[column]), sample_dir) > 0.75
+        assert_predicts(blend, truth.loc["2011-12"], column)
 
 
-def test_account_features_with_categories_predict_next_month(spark, sample_dir):
-    scores = experiments.boosted_with_categoricals(spark, sample_dir, learner=FEW_TREES).toPandas()
-    assert scores["customer_id"].is_unique
-    assert scores["probability"].between(0, 1).all()
-    assert outcome_auc(scores, sample_dir) > 0.62
+def test_boosted_with_categoricals(spark, shop, truth):
+    scores = experiments.boosted_with_categoricals(spark, shop, learner=FEW_TREES).toPandas()
+    assert_predicts(scores, truth.loc["2011-12"])
+    assert {"unseen", None} < set(scores["segment"])
 
 
-def test_backtested_months_are_predicted_well_but_not_suspiciously_well(spark, sample_dir):
-    scores = experiments.boosted_backtest(spark, sample_dir, learner=FEW_TREES).toPandas()
+def test_oof_boosted_scores(spark, shop, truth):
+    scores = experiments.oof_boosted_scores(spark, shop, FEW_TREES).toPandas().sort_values("customer_id")
+    assert_predicts(scores, truth.loc["2011-11"])
+    assert list(scores["label"]) == list(truth.loc["2011-11", "label"])
+    assert set(scores["fold"]) == set(range(1, 11))
+
+
+def test_boosted_backtest(spark, shop, truth):
+    scores = experiments.boosted_backtest(spark, shop, learner=FEW_TREES).toPandas().sort_values("customer_id")
     assert tuple(sorted(set(scores["year_month"]))) == experiments.BACKTEST_MONTHS
-    for _, month in scores.groupby("year_month"):
-        assert 0.68 < pair_auc(month["label"], month["probability"]) < 0.97
+    for month, rows in scores.groupby("year_month"):
+        assert_predicts(rows, truth.loc[month])
+        assert list(rows["label"]) == list(truth.loc[month, "label"])
+
 
+def test_boosted_feature_importance(spark, shop):
+    importance = experiments.boosted_feature_importance(spark, shop, FEW_TREES).toPandas()
+    assert list(importance["feature"]) == FEATURES
+    assert set(importance["total_splits"]) == {importance["importance"].sum()} != {0}
 
-def test_eight_numbers_explain_most_of_the_feature_ranks(spark, sample_dir):
-    embedded = experiments.pretrained_representation(spark, sample_dir).toPandas()
-    vectors = open_tables(sample_dir).sql(snapshots_sql.FEATURE_VECTORS).df()
+
+def test_oof_feature_importance(spark, shop):
+    importance = experiments.oof_feature_importance(spark, shop, BoostedTrees(rounds=1)).toPandas()
+    folds = importance.filter(like="fold_")
+    assert sorted(importance["feature"]) == sorted(FEATURES)
+    assert (folds.sum() > 0).tolist() == [True] * 10
+    assert list(importance["importance"]) == pytest.approx(list(folds.mean(axis=1)))
+
+
+def test_boosted_early_stopping(spark, shop, tmp_path):
+    curve = experiments.boosted_early_stopping(spark, shop, 4, str(tmp_path / "model")).toPandas().set_index("round_no")
+    best = curve["valid_auc"].idxmax()
+    assert list(curve.index) == [1, 2, 3, 4]
+    assert list(curve.index[curve["is_best"]]) == [best] == [BoostedModel.load(str(tmp_path / "model")).rounds]
+    assert curve.loc[best, ["train_auc", "valid_auc"]].min() > LEARNED
+
+
+def test_compare_regressors(spark, shop, truth):
+    compared = experiments.compare_regressors(spark, shop).toPandas().sort_values("customer_id")
+    assert set(compared["model_name"]) == {"linear", "random_forest", "boosted_trees"}
+    for _, rows in compared.groupby("model_name"):
+        assert list(rows["actual"].astype(float)) == pytest.approx(list(truth.loc["2011-11", "total"]))
+        assert pair_auc(rows["actual"] > 300, rows["predicted"]) > LEARNED
+
+
+def test_feature_group_ablation(spark, shop):
+    report = experiments.feature_group_ablation(spark, shop, FEW_TREES).toPandas()
+    assert list(report["feature_count"]) == [157, 130, 148, 130, 130, 139, 139]
+    assert report["auc"].min() > LEARNED
+
+
+def test_feature_spec_search(spark, shop):
+    rounds = experiments.feature_spec_search(spark, shop, ["price_diff", "total"], BoostedTrees(rounds=1)).toPandas()
+    assert list(rounds["action"]) == ["start", "add", "drop"]
+    assert list(rounds["best_auc"]) == list(rounds["auc"].cummax())
+    assert rounds["best_auc"].min() > LEARNED
+
+
+def test_pretrained_representation(spark, shop):
+    embedded = experiments.pretrained_representation(spark, shop).toPandas()
+    vectors = open_tables(shop).sql(snapshots_sql.FEATURE_VECTORS).df()
     assert len(embedded) == len(vectors)
 
     training = embedded.merge(vectors, on=["customer_id", "year_month"]).query("year_month == '2011-11'")
@@ -53,3 +138,11 @@ def test_eight_numbers_explain_most_of_the_feature_ranks(spark, sample_dir):
     inputs = np.column_stack([np.stack(training["embedding"]), np.ones(len(training))])
     assert inputs.shape[1] == 9
     assert np.mean(1 - np.linalg.lstsq(inputs, ranks)[1] / len(ranks) / ranks.var(ddof=0)) > 0.5
+
+
+def test_both_kinds_of_model_predict_the_held_out_outcomes_of_the_sample_shop(spark, data_root):
+    folder = data_root / "sf0.01"
+    blend = forecasts.blended_forecast(spark, str(folder), BoostedTrees(rounds=5)).toPandas()
+    labelled = blend.merge(pd.read_parquet(folder / "spend_outcomes.parquet").dropna(), on="customer_id")
+    for column in ("boosted_probability", "neural_probability", "probability"):
+        assert pair_auc(labelled["label"], labelled[column]) > 0.75

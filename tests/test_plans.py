@@ -54,5 +54,5 @@ def test_a_profile_with_medians_and_distinct_counts_is_one_shuffle(spark, sample
 
 def test_a_filter_on_parsed_exports_does_not_parse_again(spark, sample_dir, plan_of):
     plan = plan_of(exports.order_csv_rejects(spark, sample_dir), "formatted")
-    assert plan.count("from_csv") == 1
+    assert plan.count("regexp_extract_all") == 1
     assert "Exchange" not in plan

@@ -1,5 +1,5 @@
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -38,7 +38,7 @@ def skewed(spark, rows=300_000):
 
 
 @pytest.mark.usefixtures("either_route")
-@settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=4, deadline=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
 @given(rows=KEYED_VALUES, cut=st.integers(0, 8))
 def test_sequences_equal_a_plain_loop_also_when_continued_from_tails(spark, rows, cut):
     numbered = [(position, *row) for position, row in enumerate(rows)]

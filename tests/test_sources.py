@@ -5,7 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from spendcast.sources.workspace import CHECKPOINT_SETTING, shared_folder, tempo
 from tests.builders import rows_of
 
 # Made-up field contents, rich in the characters that CSV parsers trip over.
-FIELD_TEXT = st.text(st.sampled_from(['"', ",", " ", "\\", "#", "'", "\t", "a", "é", "🎁"]), max_size=6)
+FIELD_TEXT = st.text("\"', \\#\t\r\n\0\ufeff\uffffaé🎁", max_size=6)
 
 
 def as_csv_line(fields, quoting):
@@ -30,10 +30,10 @@ def as_csv_line(fields, quoting):
     return line.getvalue()
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, database=None, phases=[Phase.generate])
 @given(st.lists(st.tuples(FIELD_TEXT, FIELD_TEXT, FIELD_TEXT), min_size=60, max_size=60))
 def test_text_fields_survive_a_round_trip(spark, texts):
-    texts = [*texts, ("long", "quotes", 'x"' * 20_000)]
+    texts = [*texts, ("long", "quotes", 'x"' * 20_000), ("\r", "\uffff", '"\0')]
     lines = [
         (place, as_csv_line([*fields, 1, "2011-01-02 03:04:05", 2, 3, 4], quoting))
         for place, fields in enumerate(texts)
