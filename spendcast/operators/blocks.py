@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -26,7 +26,6 @@ BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 16_384
 MIN_BLOCK_ROWS = 512
 SAMPLES_PER_BLOCK = 32
-MIN_SAMPLE_ROWS = 2_048
 
 # Cuts travel as JSON, which turns thousands of them into one constant; these formats keep microseconds.
 _JSON_TIMES = {
@@ -92,15 +91,7 @@ def sample_blocks(df: DataFrame, order_by: Sequence[str], key_sets: Sequence[Key
     if block_count < 2 or (rows <= limit and () not in key_sets):
         return Blocks(order_by)
 
-    sample_rows = max(MIN_SAMPLE_ROWS, SAMPLES_PER_BLOCK * block_count)
-    sample = (
-        df.sample(min(1.0, sample_rows / rows), seed=0)
-        .select(F.struct(*order_by).alias("position"), F.array(*map(_key_hash, key_sets)).alias("hashes"))
-        .repartition(1)
-        .sortWithinPartitions("position")
-        .select(F.to_json("position", _JSON_TIMES).alias("position"), "hashes")
-        .collect()
-    )
+    sample = _sorted_sample(df, order_by, key_sets, min(1.0, SAMPLES_PER_BLOCK * block_count / rows))
     cuts = [sample[len(sample) * block // block_count].position for block in range(1, block_count)]
 
     hot_size = len(sample) * max(1 / block_count, limit / rows)
@@ -111,6 +102,18 @@ def sample_blocks(df: DataFrame, order_by: Sequence[str], key_sets: Sequence[Key
     return Blocks(order_by, cuts, hot_hashes)
 
 
+def _sorted_sample(df: DataFrame, order_by: Sequence[str], key_sets: Sequence[Keys], share: float) -> list[Row]:
+    """The sampled rows' `position` and key `hashes`. `MAX_BLOCKS` bounds their number, so one task can sort them."""
+    return (
+        df.sample(share, seed=0)
+        .select(F.struct(*order_by).alias("position"), F.array(*map(_key_hash, key_sets)).alias("hashes"))
+        .repartition(1)
+        .sortWithinPartitions("position")
+        .select(F.to_json("position", _JSON_TIMES).alias("position"), "hashes")
+        .collect()
+    )
+
+
 def _block_count(spark: SparkSession, most: int) -> int:
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return min(most, BLOCKS_PER_TASK * tasks, MAX_BLOCKS)

@@ -41,10 +41,8 @@ MERGEABLE = {
 SORTED_VALUE_STAGES = (
     {"values": "sort_array(collect_list({value}))", "sum": "cast(sum({addend}) AS double)"},
     {"n": "size({values})", "mean": "try_divide({sum}, size({values}))"},
-    {
-        "m2": "aggregate({values}, 0D, (s, x) -> s + (x - {mean}) * (x - {mean}))",
-        "m3": "aggregate({values}, 0D, (s, x) -> s + (x - {mean}) * (x - {mean}) * (x - {mean}))",
-    },
+    {"offsets": "transform({values}, x -> x - {mean})"},
+    {"m2": "aggregate({offsets}, 0D, (s, x) -> s + x * x)", "m3": "aggregate({offsets}, 0D, (s, x) -> s + x * x * x)"},
 )
 FROM_SORTED_VALUES = {
     "mean": "{mean}",

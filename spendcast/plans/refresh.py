@@ -2,6 +2,7 @@
 
 Loads are numbered and applied in ascending order. Every store writes its result table last, so a load counts
 only once that table has it: after a stop the earlier table is intact, and repeating the load finishes it.
+A store's settings must stay the same for the life of its folder.
 """
 
 from __future__ import annotations
@@ -37,9 +38,9 @@ class LabelStore:
 
     def apply(self, load: int, lines: DataFrame) -> None:
         """Upsert the label rows that the load adds or changes. Earlier loads are read as monthly sums only."""
-        if not _is_due(self._labels, load):
-            return
         spend = LoadTable(self.spark, f"{self.folder}/monthly_spend")
+        if not _is_due(load, first_written=spend, last_written=self._labels):
+            return
         spend.write(load, monthly_lines(lines))
         customers = _customers_of(spend, load)
         labels = label_table(spend.read(customers), self.months, self.threshold)
@@ -76,9 +77,9 @@ class ProfileStore:
 
     def apply(self, load: int, lines: DataFrame) -> None:
         """Upsert the profiles of the load's customers, over their lines from all loads so far."""
-        if not _is_due(self._profiles, load):
-            return
         history = LoadTable(self.spark, f"{self.folder}/lines")
+        if not _is_due(load, first_written=history, last_written=self._profiles):
+            return
         columns = dict.fromkeys(["customer_id", *self.spec, *self.order_by])
         history.write(load, lines.where(F.col("customer_id").isNotNull()).select(*columns))
         rows, customers = history.read(), _customers_of(history, load)
@@ -108,11 +109,14 @@ class SequenceState:
         """Store where the load leaves the sequences, and return its lines with the steps' columns."""
         earlier = {}
         for keys, steps in steps_by_keys(self.steps).items():
-            tails = LoadTable(self.spark, f"{self.folder}/tails_by_{'_'.join(keys)}", keys)
+            tails = self._tails(keys)
             earlier[keys] = tails.read_before(load, lines.select(*keys).distinct())
             tails.write(load, sequence_tails(lines, steps, self.order_by, earlier[keys]))
         return with_sequences(lines, self.steps, self.order_by, earlier)
 
+    def _tails(self, keys: tuple[str, ...]) -> LoadTable:
+        return LoadTable(self.spark, f"{self.folder}/tails_by_{'_'.join(keys)}", keys)
+
 
 @dataclass(frozen=True)
 class EnrichedLog(SequenceState):
@@ -124,7 +128,7 @@ class EnrichedLog(SequenceState):
 
     def apply(self, load: int, lines: DataFrame) -> None:
         """Append the load's lines, with their sequences continuing where the earlier loads ended."""
-        if _is_due(self._lines, load):
+        if _is_due(load, first_written=self._tails(self.steps[0].keys), last_written=self._lines):
             self._lines.write(load, self.advance(load, lines))
 
     def read(self) -> DataFrame:
@@ -132,11 +136,16 @@ class EnrichedLog(SequenceState):
         return self._lines.read()
 
 
-def _is_due(table: LoadTable, load: int) -> bool:
-    applied = table.loads()
-    if applied and load < applied[-1] and load not in applied:
+def _is_due(load: int, first_written: LoadTable, last_written: LoadTable) -> bool:
+    """False for a load that has been applied. One that would leave the tables inconsistent is an error."""
+    applied = last_written.loads()
+    if load in applied:
+        return False
+    if applied and load < applied[-1]:
         raise ValueError(f"load {load} comes too late: load {applied[-1]} has been applied")
-    return load not in applied
+    if unfinished := set(first_written.loads()) - {*applied, load}:
+        raise ValueError(f"load {min(unfinished)} was stopped halfway and must be applied again first")
+    return True
 
 
 def _customers_of(table: LoadTable, load: int) -> DataFrame | None:

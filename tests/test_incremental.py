@@ -131,6 +131,8 @@ def test_a_late_line_makes_a_customer_known_earlier_and_a_stop_harms_nothing(spa
     with pytest.raises(InterruptedError):
         store.apply(2, second)
     assert rows_of(store.read()) == before
+    with pytest.raises(ValueError, match="load 2 was stopped halfway"):
+        store.apply(3, second)
 
     store.apply(2, second)
     assert rows_of(store.read()) == [
