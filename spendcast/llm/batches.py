@@ -64,3 +64,8 @@ def whole_groups(
         waiting = rows.slice(bounds[-1])
     if waiting is not None and waiting.num_rows:
         yield waiting, np.array([0, waiting.num_rows])
+
+
+def eight_byte_words(data: np.ndarray, kind: str) -> np.ndarray:
+    """The 8 bytes at each offset from 0 to the length, padded with zeros, as integers of the given NumPy type."""
+    return np.ndarray(len(data) + 1, kind, np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
