@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from spendcast.llm.decontamination import find_contamination
 from spendcast.llm.documents import text_key
 from spendcast.llm.expressions import covered_length
+from spendcast.llm.html_extraction import extract_main_text
 from spendcast.llm.licenses import scan_licenses
 from spendcast.llm.line_dedup import remove_repeated_chunks
+from spendcast.llm.near_duplicates import near_duplicate_groups
 from spendcast.llm.piece_coding import decode_tokens, encode_documents
 from spendcast.llm.quality import score_quality
+from spendcast.llm.repeated_spans import remove_repeated_spans
 from spendcast.llm.scratch import keep
 from spendcast.llm.sharding import assign_shards
 from spendcast.llm.token_counts import with_token_counts
@@ -78,6 +81,12 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = No
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 4-word shingles, and the smallest id that links of 85% similarity reach."""
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir), shingle_words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
     return encoded_and_verified(read_corpus_table(spark, data_dir), load_vocabulary(model_path))
@@ -95,6 +104,23 @@ def encoded_and_verified(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, in how many runs, and a digest of what remains."""
+    return remove_repeated_spans(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's main text and its length."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that stood earlier in the corpus, and which lines went."""
     cleaned = remove_repeated_chunks(read_corpus_table(spark, data_dir).select("doc_id", "text"))
