@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.operators.blocks import Blocks, sample_blocks
+from spendcast.operators.blocks import sample_blocks
 from spendcast.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 100_000
@@ -32,30 +32,34 @@ class Lookup:
 
 
 def lookup_table(df: DataFrame, purpose: str) -> Lookup:
-    """Compute a table ahead of a join, and check whether it is small enough to broadcast."""
-    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    """Compute a table once, ahead of a join, and check whether it is small enough to broadcast."""
+    stored = materialize(df, purpose)
+    head = stored.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return Lookup(materialize(df, purpose), is_small=False)
+        return Lookup(stored, is_small=False)
     return Lookup(df.sparkSession.createDataFrame(head, df.schema), is_small=True, is_empty=head.num_rows == 0)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, blocks: Blocks | None = None
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join to a table of any size, where single keys of `rows` may be hot.
 
     Rows of a hot key, null included, are spread by the partition that they come from, and only that key's
     lookup row is repeated. Adaptive execution alone isn't enough here: it leaves a skewed join whole when an
-    aggregate on the same keys comes directly before or after it. `blocks` may be shared between joins.
+    aggregate on the same keys comes directly before or after it.
     """
-    keys = tuple(keys)
-    blocks = blocks or sample_blocks(rows, keys, [keys])
-    if not blocks.splits(keys):
+    # Both sides hash a key in their common type, as an int and an equal bigint would hash differently.
+    common = rows.select(*keys).union(lookup.select(*keys)).schema
+    key_hash, hashed = F.xxhash64(*(F.col(key).cast(common[key].dataType) for key in keys)), ("_key_hash",)
+    blocks = sample_blocks(rows.select(key_hash.alias(*hashed)), hashed, [hashed])
+    if not blocks.splits(hashed):
         return rows.join(lookup, list(keys), how)
-    copies = F.when(blocks.is_hot(keys), blocks.count).otherwise(1)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    spread = rows.withColumn("_salt", F.spark_partition_id() % copies)
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    copies = F.when(blocks.is_hot(hashed), blocks.count).otherwise(1)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn(*hashed, key_hash).withColumn("_salt", salt).drop(*hashed)
+
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted(rows, F.spark_partition_id() % copies).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def few_values(df: DataFrame, column: str, most: int) -> list[Any]:

@@ -16,7 +16,6 @@ from pyspark.sql.types import StringType
 
 from spendcast.functions.names import require_columns
 from spendcast.functions.numbers import finite, parse_number
-from spendcast.operators.blocks import sample_blocks
 from spendcast.operators.lookups import salted_join
 from spendcast.operators.profiles import profile
 from spendcast.operators.sequences import with_position
@@ -24,6 +23,9 @@ from spendcast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Categories are dealt into blocks by this many characters, which bounds the bytes of the sample that finds the cuts.
+CUT_CHARS = 128
+
 
 class Preprocessed(NamedTuple):
     """All-numeric rows, and the features among them that were text."""
@@ -47,21 +49,26 @@ def vocabulary(df: DataFrame, columns: Sequence[str], *tallies: Column) -> DataF
     entries = (F.struct(F.lit(name).alias("feature"), F.col(name).alias("category")) for name in columns)
     stacked = df.select("*", F.inline(F.array(*entries)))
     categories = stacked.groupBy("feature", "category").agg(F.col("category").isNull().alias("_is_null"), *tallies)
-    ranked = with_position(materialize(categories, "categories"), "code", ["_is_null", "category"], ("feature",))
-    return ranked.withColumn("code", F.col("code") - 1).drop("_is_null")
+    categories = materialize(categories, "categories").withColumn("_opening", F.left("category", F.lit(CUT_CHARS)))
+    cut_by = ["_is_null", "_opening"]
+    ranked = with_position(categories, "code", [*cut_by, "category"], ("feature",), cut_by)
+    return ranked.withColumn("code", F.col("code") - 1).drop(*cut_by)
+
 
+def label_encode(df: DataFrame, columns: Sequence[str], codes: DataFrame | None = None) -> DataFrame:
+    """Replace the text in each column by its code, in the rows' own `vocabulary` or in an earlier one, `codes`.
 
-def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace the text in each column by its `vocabulary` code."""
+    Text that `codes` doesn't hold gets -1.
+    """
     if not columns:
         return df
-    codes = materialize(vocabulary(df, columns), "vocabulary")
+    if codes is None:
+        codes = materialize(vocabulary(df, columns), "vocabulary")
     # An array around the text makes null a value that a join can match.
     coded = df.withColumns({name: F.array(name) for name in columns})
-    blocks = sample_blocks(coded, columns, [(name,) for name in columns])
     for name in columns:
         lookup = codes.where(F.col("feature") == name).select(F.array("category"), "code").toDF(name, "_code")
-        coded = salted_join(coded, lookup, [name], "left", blocks).drop(name).withColumnRenamed("_code", name)
+        coded = salted_join(coded, lookup, [name], "left").withColumn(name, F.coalesce("_code", F.lit(-1))).drop("_code")
     return coded.select(*df.columns)
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendcast.operators.blocks import BLOCK, Keys, sample_blocks
+from spendcast.operators.blocks import BLOCK, Blocks, Keys, sample_blocks
 
 _RUNNING = {"sum": F.sum, "max": F.max, "min": F.min}
 OPERATIONS = (*_RUNNING, "diff")
@@ -56,19 +56,20 @@ def with_sequences(
     steps: Sequence[Step],
     order_by: Sequence[str],
     tails: Mapping[Keys, DataFrame | None] | None = None,
+    blocks: Blocks | None = None,
 ) -> DataFrame:
     """Add one column per step. `order_by` must leave no ties among the rows of a key.
 
     Steps with the same keys share a shuffle. Unless a key is hot, so do steps whose keys extend those of the
     steps just before them. The result is clustered by the last step's keys. `tails` holds, per key set, the
-    `sequence_tails` of rows that come before `df`.
+    `sequence_tails` of rows that come before `df`. `blocks` replaces the sample that finds the hot keys.
     """
     names = [*df.columns, *(step.name for step in steps)]
     if len(set(names)) < len(names):
         raise ValueError("every step needs a name that no other step or input column has")
 
     grouped = steps_by_keys(steps)
-    blocks = sample_blocks(df, order_by, list(grouped))
+    blocks = blocks or sample_blocks(df, order_by, list(grouped))
     result = df
     for keys, group in grouped.items():
         earlier = (tails or {}).get(keys)
@@ -97,10 +98,16 @@ def sequence_tails(
     )
 
 
-def with_position(df: DataFrame, name: str, order_by: Sequence[str], keys: Keys = ()) -> DataFrame:
-    """Number the rows of each key, or of the whole table, from 1 and without gaps."""
+def with_position(
+    df: DataFrame, name: str, order_by: Sequence[str], keys: Keys = (), cut_by: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each key, or of the whole table, from 1 and without gaps.
+
+    `cut_by` names the leading columns of `order_by` by which to cut blocks, where the others are too long to sample.
+    """
+    blocks = sample_blocks(df, cut_by or order_by, [keys])
     counted = df.withColumn("_one", F.lit(1))
-    return with_sequences(counted, [Step(name, keys, "_one", "sum")], order_by).drop("_one")
+    return with_sequences(counted, [Step(name, keys, "_one", "sum")], order_by, blocks=blocks).drop("_one")
 
 
 def _within(step: Step, window: WindowSpec) -> Column:
