@@ -45,7 +45,7 @@ def period_spend_features(lines: DataFrame) -> DataFrame:
     month = Window.partitionBy("customer_id", first_of_month("day"))
     opens_month = F.col("day") == F.min("day").over(month)
     periods = daily.withColumn("monthly_spend", F.when(opens_month, F.sum("daily_spend").over(month)))
-    return profile(periods, ["customer_id"], nine_statistics("daily_spend", "monthly_spend"), bounded_groups=True)
+    return profile(periods, ["customer_id"], nine_statistics("daily_spend", "monthly_spend"), groups="small")
 
 
 def season_weighted_spend(lines: DataFrame, weights: Mapping[int, float | Decimal] = HOLIDAY_WEIGHTS) -> DataFrame:

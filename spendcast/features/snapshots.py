@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from spendcast.defaults import SPEND_THRESHOLD
 from spendcast.features.catalog import DEFAULT_SPEC, EXPERIMENTAL_STEPS, LINE_STEPS, LOG_ORDER
 from spendcast.functions.calendar import before_month, epoch_seconds, month_starts, scaled_bucket, time_bucket
+from spendcast.operators.blocks import Blocks, group_row_limit
 from spendcast.operators.labels import history_before, label_table
+from spendcast.operators.lookups import lookup_table
 from spendcast.operators.profiles import Spec, output_names, profile
 from spendcast.operators.sequences import Step, with_sequences
-from spendcast.sources.workspace import materialize
+from spendcast.sources.workspace import materialize, temporary_table
 
 
 @dataclass(frozen=True)
@@ -51,17 +54,55 @@ def enrich_lines(
 
 
 def customer_features(lines: DataFrame, months: Sequence[str], features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
-    """One row per month and known customer, with the profile of their lines dated before that month.
+    """A stored table with one row per month and known customer: the profile of their lines dated before that month.
 
     Sequences run once over the whole log and serve every month; only the steps that the spec names are
     computed. A late line therefore continues from lines that arrived before it but are dated after the
     cutoff. `leak_free_features` rules that out.
     """
-    enriched = enrich_lines(lines, [step for step in features.steps if step.name in features.spec], features.order_by)
-    needed = dict.fromkeys(["customer_id", "order_date", *features.order_by, *features.spec])
-    history = materialize(history_before(enriched, max(months)).select(*needed), "line-sequences")
-    stacked = history.select("*", F.inline(month_starts(months))).where(F.col("order_date") < F.col("start"))
-    return profile(stacked, ["customer_id", "year_month"], features.spec, features.order_by)
+    with feature_plan(lines, months, features) as plan:
+        return materialize(plan, "features")
+
+
+@contextmanager
+def feature_plan(lines: DataFrame, months: Sequence[str], features: FeatureSet) -> Iterator[DataFrame]:
+    """The rows of `customer_features`, from line tables that are removed at the end of the `with` block.
+
+    The lines are stored after the sequences that span customers, apart by whether their customer is large. Ordinary
+    customers then get their own sequences and every month's profile from one shuffle. The several passes that large
+    customers need read only their lines.
+    """
+    steps = [step for step in features.steps if step.name in features.spec]
+    own = [step for step in steps if "customer_id" in step.keys]
+    profiled = dict.fromkeys(["customer_id", "order_date", *features.order_by, *features.spec])
+    needed = {*profiled, *(name for step in own for name in (*step.keys, step.column))}
+    enriched = enrich_lines(lines, [step for step in steps if step not in own], features.order_by)
+    enriched = enriched.select(*(name for name in enriched.columns if name in needed)).dropna(subset=["customer_id"])
+
+    sizes = lines.dropna(subset=["customer_id"]).groupBy("customer_id").count()
+    sizes = sizes.where(F.col("count") > group_row_limit(lines.sparkSession))
+    large = lookup_table(sizes.select("customer_id", F.lit(1).alias("is_large")), "large-customers")
+    if large.is_empty:
+        flagged = enriched.withColumn("is_large", F.lit(0))
+    else:
+        flagged = large.join_to(enriched, ["customer_id"], "left").fillna(0, ["is_large"])
+
+    def history(rows: DataFrame, blocks: Blocks | None = None) -> DataFrame:
+        sequences = with_sequences(rows, own, features.order_by, blocks=blocks)
+        return history_before(sequences, max(months)).select(*profiled)
+
+    def profiles(rows: DataFrame, groups: str) -> DataFrame:
+        stacked = rows.select("*", F.inline(month_starts(months))).where(F.col("order_date") < F.col("start"))
+        return profile(stacked, ["customer_id", "year_month"], features.spec, features.order_by, groups=groups)
+
+    with ExitStack() as tables:
+        stored = tables.enter_context(temporary_table(flagged, "customer-lines", ["is_large"]))
+        ordinary = stored.where("is_large = 0").repartition("customer_id")
+        plan = profiles(history(ordinary, Blocks(features.order_by)), "small")
+        if not large.is_empty:
+            large_lines = tables.enter_context(temporary_table(history(stored.where("is_large = 1")), "large-lines"))
+            plan = plan.unionByName(profiles(large_lines, "large"))
+        yield plan
 
 
 def leak_free_features(lines: DataFrame, month: str, features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:

@@ -1,8 +1,8 @@
 """Profiles: one row per key, with the statistics that a spec lists for each column.
 
-Most statistics merge from partial results, so a hot key costs them nothing. Medians, distinct counts and
-Python statistics need a group's values together. Groups are therefore counted first: those of bounded size
-get everything from one shuffle, and the few larger ones take distributed routes to the same exact values.
+Most statistics merge from partial results, so a hot key costs them nothing. Medians and distinct counts need a
+group's values together. Groups are therefore counted first: those of bounded size get everything from one shuffle,
+and the few larger ones take distributed routes to the same exact values. Python statistics are aggregated apart.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from spendcast.operators.statistics import (
     NAMED_STATISTICS,
     SORTED_VALUE_STAGES,
     ColumnStatistic,
+    MergingStatistic,
     PythonStatistic,
     Statistic,
 )
@@ -47,16 +49,16 @@ def profile(
     spec: Spec,
     order_by: Sequence[str] = (),
     as_double: bool = True,
-    bounded_groups: bool = False,
+    groups: Literal["any", "small", "large"] = "any",
 ) -> DataFrame:
     """Summarise the rows of each non-null key. Every statistic skips nulls and NaN.
 
     Without values, 'sum', 'count' and 'nunique' are 0 and the others null. 'size' counts all rows. 'std'
     and 'skew' are the sample versions, null under two and three values. 'signed_range' is max - |min|.
     'majority' is 1 or 0 for mostly ones or mostly zeros. 'first' and 'last' follow `order_by`.
-    Outputs are doubles, or keep their exact types if `as_double` is false.
+    Outputs other than text are doubles, or keep their exact types if `as_double` is false.
 
-    `bounded_groups` skips the count of group sizes, for callers whose groups are small by construction.
+    A caller who knows that all `groups` are small, or all large, saves the count of their sizes.
     A spec without 'median', 'nunique' and Python statistics also works on a stream.
     """
     require_columns(df.columns, [*keys, *spec, *order_by], "the profiled table")
@@ -67,17 +69,14 @@ def profile(
     ]
     rows = _prepared(df, keys, spec)
 
-    any_size_fits = bounded_groups or all(measure.mergeable for measure in measures)
-    large = None if any_size_fits else _large_groups(rows, keys)
-    if large is None or large.is_empty:
-        result = _profile_in_one_shuffle(rows, keys, measures)
-    else:
-        small_rows, large_rows = (large.join_to(rows, keys, how) for how in ("left_anti", "left_semi"))
-        result = _profile_in_one_shuffle(small_rows, keys, measures)
-        result = result.unionByName(_profile_large_groups(large_rows, keys, measures))
+    result = _profile_in_spark(rows, keys, [measure for measure in measures if not measure.in_python], groups)
+    for measure in measures:
+        if measure.in_python:
+            result = result.join(_python_statistic(rows, keys, measure), list(keys), "left")
 
-    form = "cast({0} AS double) AS {0}" if as_double else "{0}"
-    return result.selectExpr(*map(quoted, keys), *(form.format(quoted(measure.name)) for measure in measures))
+    as_they_are = {name for name, kind in result.dtypes if kind == "string" or not as_double}
+    outputs = (("{0}" if m.name in as_they_are else "double({0}) AS {0}").format(quoted(m.name)) for m in measures)
+    return result.selectExpr(*map(quoted, keys), *outputs)
 
 
 @dataclass(frozen=True)
@@ -95,12 +94,14 @@ class _Measure:
     def mergeable(self) -> bool:
         return isinstance(self.statistic, ColumnStatistic) or self.statistic in MERGEABLE
 
+    @property
+    def in_python(self) -> bool:
+        return isinstance(self.statistic, PythonStatistic | MergingStatistic)
+
     def aggregate(self) -> Column:
         """The measure as one aggregate. Unless it is mergeable, this holds the group's values in memory."""
         if isinstance(self.statistic, ColumnStatistic):
             return self.statistic.aggregate(F.col(self.value)).alias(self.name)
-        if isinstance(self.statistic, PythonStatistic):
-            return self.statistic.of(F.collect_list(self.value)).alias(self.name)
         if self.statistic == "nunique":
             return F.size(F.collect_set(self.value)).cast("bigint").alias(self.name)
         sql = MERGEABLE[self.statistic].format(value=self.value, addend=self.addend, position=self.position)
@@ -123,7 +124,7 @@ def _measure(df: DataFrame, column: str, statistic: Statistic, order_by: Sequenc
         raise ValueError(f"statistic {statistic!r} needs order_by")
 
     kind = df.schema[column].dataType
-    needs_double = statistic == "median" or isinstance(statistic, PythonStatistic)
+    needs_double = statistic == "median" or isinstance(statistic, PythonStatistic | MergingStatistic)
     if needs_double and not isinstance(kind, NumericType):
         raise ValueError(f"{_name(column, statistic)} needs a numeric column")
     doubled = needs_double or (as_double and statistic != "nunique" and isinstance(kind, NumericType))
@@ -145,6 +146,21 @@ def _prepared(df: DataFrame, keys: Sequence[str], spec: Spec) -> DataFrame:
     )
 
 
+def _profile_in_spark(rows: DataFrame, keys: Sequence[str], measures: Sequence[_Measure], groups: str) -> DataFrame:
+    if not measures:
+        return rows.select(*keys).distinct()
+    if groups == "small" or all(measure.mergeable for measure in measures):
+        return _profile_in_one_shuffle(rows, keys, measures)
+    if groups == "large":
+        return _profile_large_groups(rows, keys, measures)
+    large = _large_groups(rows, keys)
+    if large.is_empty:
+        return _profile_in_one_shuffle(rows, keys, measures)
+    small_rows, large_rows = (large.join_to(rows, keys, how) for how in ("left_anti", "left_semi"))
+    small = _profile_in_one_shuffle(small_rows, keys, measures)
+    return small.unionByName(_profile_large_groups(large_rows, keys, measures))
+
+
 def _large_groups(rows: DataFrame, keys: Sequence[str]) -> Lookup:
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     limit = group_row_limit(rows.sparkSession)
@@ -178,7 +194,7 @@ def _sorted_value_helpers(median: _Measure) -> dict[str, str]:
 
 def _profile_large_groups(rows: DataFrame, keys: Sequence[str], measures: Sequence[_Measure]) -> DataFrame:
     """Each part reads only its own columns and yields one row per large group."""
-    parts = [_condensed_statistic(rows, keys, m) for m in measures if isinstance(m.statistic, PythonStatistic)]
+    parts = []
     if distinct := [m for m in measures if m.statistic == "nunique"]:
         parts.append(rows.groupBy(*keys).agg(*(F.count_distinct(m.value).alias(m.name) for m in distinct)))
 
@@ -208,12 +224,7 @@ def _selected_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[_
     return exact_median(stacked, [*keys, "_slot"], "_measured").groupBy(*keys).agg(*by_slot)
 
 
-def _condensed_statistic(rows: DataFrame, keys: Sequence[str], measure: _Measure) -> DataFrame:
-    statistic = measure.statistic
-    return (
-        rows.withColumn("_piece", F.spark_partition_id())
-        .groupBy(*keys, "_piece")
-        .agg(statistic.condensed(F.collect_list(measure.value)).alias("_kept"))
-        .groupBy(*keys)
-        .agg(statistic.of(F.flatten(F.collect_list("_kept"))).alias(measure.name))
-    )
+def _python_statistic(rows: DataFrame, keys: Sequence[str], measure: _Measure) -> DataFrame:
+    present = rows.where(F.col(measure.value).isNotNull())
+    tallies = present.groupBy(*keys, F.col(measure.value).alias("_value")).agg(F.count("*").alias("_copies"))
+    return measure.statistic.of(tallies, keys).withColumnRenamed("_result", measure.name)

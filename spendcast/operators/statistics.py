@@ -1,13 +1,14 @@
-"""The statistics that a profile spec can name, and the two ways to add one's own."""
+"""The statistics that a profile spec can name, and the three ways to add one's own."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NINE_STATISTICS = ("mean", "max", "min", "sum", "count", "std", "skew", "signed_range", "median")
@@ -75,36 +76,54 @@ class ColumnStatistic:
 
 @dataclass(frozen=True)
 class PythonStatistic:
-    """A Python function of a group's non-null values, which arrive as a sorted array of doubles.
+    """A Python function `compute(values, copies)` of a group's distinct non-null values and how often each occurs.
 
-    A group that is too large for one task is first thinned piece by piece with `condense`, which returns
-    a few values that stand in for the piece: its extremes, say, for a statistic of the extremes. Without
-    `condense`, such a group is an error. A group without values gets null.
+    The values arrive as ascending doubles, so `np.repeat(values, copies)` is the sorted group. Copies are counted
+    before the shuffle, at every group size. For a column with more distinct values in a group than one task can
+    hold, use `MergingStatistic`. A group without values gets null.
     """
 
     name: str
-    compute: Callable[[np.ndarray], float]
-    condense: Callable[[np.ndarray], np.ndarray] | None = None
+    compute: Callable[[np.ndarray, np.ndarray], float]
 
-    def of(self, values: Column) -> Column:
-        """The statistic of an array column."""
-        compute = self.compute
+    def of(self, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """From `keys`, `_value` and `_copies` to `keys` and `_result`."""
+        return tallies.groupBy(*keys).agg(_of_tallies(self.compute, "double").alias("_result"))
 
-        def compute_each(arrays: pd.Series) -> pd.Series:
-            return pd.Series([compute(array) if len(array) else None for array in arrays], dtype="float64")
 
-        return F.pandas_udf(compute_each, "double")(F.sort_array(values))
+@dataclass(frozen=True)
+class MergingStatistic:
+    """A Python statistic in three steps, none of which sees a whole group.
+
+    The distinct values are dealt into `pieces` by hash. `partial(values, copies)` reduces a piece to a state, which
+    is an array of doubles; `merge` joins two states; and `finish` turns the last one into the result.
+    """
+
+    name: str
+    partial: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    finish: Callable[[np.ndarray], float]
+    pieces: int = 4096
+
+    def of(self, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """From `keys`, `_value` and `_copies` to `keys` and `_result`."""
+        merge, finish = self.merge, self.finish
+
+        def finish_each(groups: pd.Series) -> pd.Series:
+            return pd.Series([finish(reduce(merge, states)) for states in groups], dtype="float64")
+
+        piece = F.pmod(F.xxhash64("_value"), F.lit(self.pieces)).alias("_piece")
+        states = tallies.groupBy(*keys, piece).agg(_of_tallies(self.partial, "array<double>").alias("_state"))
+        in_order = F.sort_array(F.collect_list(F.struct("_piece", "_state")))["_state"]
+        return states.groupBy(*keys).agg(F.pandas_udf(finish_each, "double")(in_order).alias("_result"))
 
-    def condensed(self, values: Column) -> Column:
-        """The stand-in values of an array column."""
-        condense = self.condense
-        if condense is None:
-            raise ValueError(f"a group is too large for one task, so statistic {self.name!r} needs `condense`")
 
-        def condense_each(arrays: pd.Series) -> pd.Series:
-            return pd.Series([condense(array) if len(array) else array for array in arrays])
+def _of_tallies(function: Callable[[np.ndarray, np.ndarray], object], result_type: str) -> Column:
+    def apply_each(values: pd.Series, copies: pd.Series) -> pd.Series:
+        return pd.Series(list(map(function, values, copies)))
 
-        return F.pandas_udf(condense_each, "array<double>")(F.sort_array(values))
+    pairs = F.sort_array(F.collect_list(F.struct("_value", "_copies")))
+    return F.pandas_udf(apply_each, result_type)(pairs["_value"], pairs["_copies"])
 
 
-Statistic = str | ColumnStatistic | PythonStatistic
+Statistic = str | ColumnStatistic | PythonStatistic | MergingStatistic

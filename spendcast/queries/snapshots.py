@@ -45,7 +45,7 @@ def snapshot_feature_summary(spark: SparkSession, data_dir: str, month: str = FO
     """Every feature's gaps, range, mean and median in both snapshots, to spot drift before fitting."""
     months = _both_months(month)
     features = snapshots.customer_features(read_table(spark, data_dir, "order_lines"), months)
-    return reports.feature_summary(materialize(features, "features"), months, FEATURES)
+    return reports.feature_summary(features, months, FEATURES)
 
 
 def feature_auc_screen(spark: SparkSession, data_dir: str, month: str = TRAINING_MONTH) -> DataFrame:

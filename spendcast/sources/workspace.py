@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +50,11 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def temporary_table(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like `materialize`, but the table's files are removed at the end of the `with` block."""
     folder = new_folder(df.sparkSession, purpose)
     try:
-        yield _write_and_read(df, folder)
+        yield _write_and_read(df, folder, partition_by)
     finally:
         file_system, location = locate(df.sparkSession, folder)
         file_system.delete(location, True)
@@ -69,6 +69,6 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+def _write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.parquet(folder, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

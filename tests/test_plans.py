@@ -1,10 +1,14 @@
 """The physical plans keep the shape that makes them cheap on a cluster."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from spendcast.features.snapshots import enrich_lines
+from spendcast.features import snapshots
+from spendcast.features.snapshots import FeatureSet, enrich_lines, feature_plan
+from spendcast.operators.blocks import GROUP_ROWS_SETTING
 from spendcast.operators.labels import baseline_scores
 from spendcast.queries import exports, profiles, sequences
 from spendcast.sources.tables import read_table
@@ -52,6 +56,37 @@ def test_a_profile_with_medians_and_distinct_counts_is_one_shuffle(spark, sample
     assert "Expand" not in plan
 
 
+RUNNING_MEDIANS = FeatureSet({"cumsum_total_by_cust_id": ["median"], "cumsum_total_by_prod_id": ["median", "nunique"]})
+
+
+@pytest.mark.parametrize("months", [["2011-12"], ["2011-09", "2011-10", "2011-11", "2011-12"]])
+def test_ordinary_customers_take_one_shuffle_for_any_number_of_months(ledger, plan_of, months):
+    with feature_plan(ledger, months, RUNNING_MEDIANS) as features:
+        plan = plan_of(features)
+        files = [Path(urlparse(name).path) for name in features.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
+    assert plan.index("Generate") < plan.index("Window") < plan.index("Exchange")
+    assert re.search(r"PartitionFilters: \[[^]]*is_large#\d+ = 0", plan)
+    assert not any(path.exists() for path in files)
+
+
+def test_the_passes_for_large_customers_read_only_their_lines(ledger, configure, monkeypatch, plan_of):
+    stored, store = {}, snapshots.temporary_table
+
+    def watching(df, purpose, *partition_by):
+        stored[purpose] = plan_of(df), {row.customer_id for row in df.collect()}
+        return store(df, purpose, *partition_by)
+
+    monkeypatch.setattr(snapshots, "temporary_table", watching)
+    configure(GROUP_ROWS_SETTING, 3)
+    with feature_plan(ledger, ["2011-12"], RUNNING_MEDIANS) as features:
+        assert plan_of(features).count("PartitionFilters: [isnotnull(is_large") == 1
+    plan, customers = stored["large-lines"]
+    assert customers == {1}
+    assert plan.count("FileScan") == len(re.findall(r"PartitionFilters: \[[^]]*is_large#\d+ = 1", plan))
+
+
 def test_a_filter_on_parsed_exports_does_not_parse_again(spark, sample_dir, plan_of):
     plan = plan_of(exports.order_csv_rejects(spark, sample_dir), "formatted")
     assert plan.count("regexp_extract_all") == 1
