@@ -34,11 +34,11 @@ class LabelStore:
 
     @property
     def _labels(self) -> LoadTable:
-        return LoadTable(self.spark, f"{self.folder}/labels", ("customer_id", "year_month"))
+        return LoadTable(self.spark, f"{self.folder}/labels", ("customer_id", "year_month"), bucket_by=("customer_id",))
 
     def apply(self, load: int, lines: DataFrame) -> None:
         """Upsert the label rows that the load adds or changes. Earlier loads are read as monthly sums only."""
-        spend = LoadTable(self.spark, f"{self.folder}/monthly_spend")
+        spend = LoadTable(self.spark, f"{self.folder}/monthly_spend", bucket_by=("customer_id",))
         if not _is_due(load, first_written=spend, last_written=self._labels):
             return
         spend.write(load, monthly_lines(lines))
@@ -77,7 +77,7 @@ class ProfileStore:
 
     def apply(self, load: int, lines: DataFrame) -> None:
         """Upsert the profiles of the load's customers, over their lines from all loads so far."""
-        history = LoadTable(self.spark, f"{self.folder}/lines")
+        history = LoadTable(self.spark, f"{self.folder}/lines", bucket_by=("customer_id",))
         if not _is_due(load, first_written=history, last_written=self._profiles):
             return
         columns = dict.fromkeys(["customer_id", *self.spec, *self.order_by])
@@ -138,19 +138,19 @@ class EnrichedLog(SequenceState):
 
 def _is_due(load: int, first_written: LoadTable, last_written: LoadTable) -> bool:
     """False for a load that has been applied. One that would leave the tables inconsistent is an error."""
-    applied = last_written.loads()
-    if load in applied:
+    if last_written.has(load):
         return False
-    if applied and load < applied[-1]:
-        raise ValueError(f"load {load} comes too late: load {applied[-1]} has been applied")
-    if unfinished := set(first_written.loads()) - {*applied, load}:
-        raise ValueError(f"load {min(unfinished)} was stopped halfway and must be applied again first")
+    applied, begun = last_written.latest(), first_written.latest()
+    if applied is not None and load < applied:
+        raise ValueError(f"load {load} comes too late: load {applied} has been applied")
+    if begun not in (applied, load):
+        raise ValueError(f"load {begun} was stopped halfway and must be applied again first")
     return True
 
 
 def _customers_of(table: LoadTable, load: int) -> DataFrame | None:
     """The customers of one load of the table; None if that load is all that the table holds."""
-    if table.loads() == [load]:
+    if table.read_before(load) is None:
         return None
     return table.read_load(load).select("customer_id").distinct()
 
@@ -161,5 +161,5 @@ def _merge_action(was_stored: Column) -> Column:
 
 def _with_latest_action(table: LoadTable) -> DataFrame:
     rows = table.read()
-    action = F.when(F.col(LOAD_COLUMN) == table.loads()[-1], F.col("merge_action")).otherwise("unchanged")
+    action = F.when(F.col(LOAD_COLUMN) == table.latest(), F.col("merge_action")).otherwise("unchanged")
     return rows.withColumn("merge_action", action).drop(LOAD_COLUMN)

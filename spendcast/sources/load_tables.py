@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.sources.folders import matching_paths
 
 LOAD_COLUMN = "load_no"
 
+BUCKETS_SETTING = "spark.spendcast.keyBuckets"
+DEFAULT_BUCKETS = 256
+
+_BUCKET = "key_bucket"
+
 
 class _Folder(NamedTuple):
     load: int
     is_snapshot: bool
+    buckets: int
     path: str
 
 
@@ -26,26 +34,40 @@ class LoadTable:
 
     Nothing is rewritten or removed. So a stop during a write leaves the earlier table readable, and a load
     that is written again changes nothing. Without `keys`, loads are appended. With `keys` they are upserts:
-    a key's row from the latest load stands. An upserted table is also saved whole after every
-    `snapshot_every` loads, which bounds the number of folders that a read has to merge.
+    a key's row from the latest load stands.
+
+    A table with `keys` or `bucket_by` is compacted into a snapshot after every `snapshot_every` loads, partitioned by
+    a hash of `bucket_by` (by default the keys). A read that matches on those columns then costs only its own
+    partitions of the snapshot, and the few loads since.
     """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...] = ()
     snapshot_every: int = 16
+    bucket_by: tuple[str, ...] = ()
 
     def loads(self) -> list[int]:
-        """The numbers of the complete loads, ascending."""
-        return sorted({folder.load for folder in self._folders()})
+        """The numbers of all complete loads, ascending."""
+        return sorted({folder.load for folder in self._newest_first()})
+
+    def latest(self) -> int | None:
+        """The highest number of a complete load."""
+        return next((folder.load for folder in self._newest_first()), None)
+
+    def has(self, load: int) -> bool:
+        """Whether the load is complete."""
+        return any(folder.load == load and self._is_complete(folder) for folder in self._listed())
 
     def write(self, load: int, rows: DataFrame) -> bool:
         """Store the rows as load number `load`. False, with no work done, if that load is already there."""
-        if load in self.loads():
+        if load < 0:
+            raise ValueError(f"load numbers start at 0, got {load}")
+        if self.has(load):
             return False
         self._write_folder(load, "load", rows.withColumn(LOAD_COLUMN, F.lit(load).cast("bigint")))
-        if self.keys and len(current := self._current_folders()) > self.snapshot_every:
-            self._write_folder(current[-1].load, "snapshot", self._merge(current))
+        if (self.keys or self.bucket_by) and len(current := self._current_folders()) > self.snapshot_every:
+            self._write_snapshot(current)
         return True
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -60,35 +82,73 @@ class LoadTable:
 
     def read_load(self, load: int) -> DataFrame:
         """The rows that one load brought."""
-        (folder,) = (folder for folder in self._folders() if folder.load == load and not folder.is_snapshot)
-        return self._merge([folder]).drop(LOAD_COLUMN)
+        attempts = (folder for folder in self._listed() if folder.load == load and not folder.is_snapshot)
+        return self._merge([next(filter(self._is_complete, attempts))]).drop(LOAD_COLUMN)
 
     def read_before(self, load: int, matching: DataFrame | None = None) -> DataFrame | None:
         """The rows as they were before a load, without `load_no`; None if that load is the first."""
         folders = self._current_folders(before=load)
         return self._merge(folders, matching).drop(LOAD_COLUMN) if folders else None
 
-    def _write_folder(self, load: int, kind: str, rows: DataFrame) -> None:
-        if load < 0:
-            raise ValueError(f"load numbers start at 0, got {load}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{kind}-{load:012d}-{uuid.uuid4().hex[:8]}")
+    def _write_snapshot(self, folders: list[_Folder]) -> None:
+        rows, buckets = self._merge(folders), int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        if self._scan(folders).isEmpty():
+            # A partitioned table without rows has no file to keep its schema in.
+            self._write_folder(folders[-1].load, "snapshot", rows)
+        else:
+            dealt = rows.withColumn(_BUCKET, self._bucket(rows, buckets)).hint("rebalance", _BUCKET)
+            self._write_folder(folders[-1].load, "snapshot", dealt, buckets)
 
-    def _folders(self) -> list[_Folder]:
-        found = {}
-        for marker in matching_paths(self.spark, f"{self.path}/{{load,snapshot}}-*/_SUCCESS"):
-            path = marker.rpartition("/")[0]
-            kind, load, _ = path.rpartition("/")[2].split("-")
-            found.setdefault((kind, load), _Folder(int(load), kind == "snapshot", path))
-        return sorted(found.values())
+    def _write_folder(self, load: int, kind: str, rows: DataFrame, buckets: int = 0) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        path = f"{self.path}/{kind}-{load:012d}-{uuid.uuid4().hex[:8]}"
+        if buckets:
+            writer.parquet(f"{path}-{buckets}", partitionBy=_BUCKET)
+        else:
+            writer.parquet(path)
+
+    def _bucket(self, table: DataFrame, buckets: int) -> Column:
+        typed = (F.col(name).cast(table.schema[name].dataType) for name in self.bucket_by or self.keys)
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets)).cast("int")
+
+    def _listed(self) -> Iterator[_Folder]:
+        for path in matching_paths(self.spark, f"{self.path}/{{load,snapshot}}-*"):
+            kind, load, _, *buckets = path.rpartition("/")[2].split("-")
+            yield _Folder(int(load), kind == "snapshot", int(*buckets), path)
+
+    def _is_complete(self, folder: _Folder) -> bool:
+        return bool(matching_paths(self.spark, f"{folder.path}/_SUCCESS"))
+
+    def _newest_first(self) -> Iterator[_Folder]:
+        """The complete folders. Each is looked into only when its turn comes."""
+        last = None
+        for folder in sorted(self._listed(), reverse=True):
+            if folder[:2] != last and self._is_complete(folder):
+                last = folder[:2]
+                yield folder
 
     def _current_folders(self, before: int | None = None) -> list[_Folder]:
-        folders = [folder for folder in self._folders() if before is None or folder.load < before]
-        start = max((place for place, folder in enumerate(folders) if folder.is_snapshot), default=0)
-        return folders[start:]
+        folders = []
+        for folder in self._newest_first():
+            if before is None or folder.load < before:
+                folders.append(folder)
+                if folder.is_snapshot:
+                    break
+        return folders[::-1]
+
+    def _scan(self, folders: list[_Folder], matching: DataFrame | None = None) -> DataFrame:
+        plain = [folder.path for folder in folders if not folder.buckets]
+        parts = [self.spark.read.parquet(*plain)] if plain else []
+        if buckets := folders[0].buckets:
+            snapshot = self.spark.read.parquet(folders[0].path)
+            if matching is not None and set(self.bucket_by or self.keys) <= set(matching.columns):
+                wanted = [row[0] for row in matching.select(self._bucket(snapshot, buckets)).distinct().collect()]
+                snapshot = snapshot.where(F.col(_BUCKET).isin(wanted))
+            parts.append(snapshot.drop(_BUCKET))
+        return reduce(DataFrame.unionByName, parts)
 
     def _merge(self, folders: list[_Folder], matching: DataFrame | None = None) -> DataFrame:
-        stored = self.spark.read.parquet(*(folder.path for folder in folders))
+        stored = self._scan(folders, matching)
         rows = stored if matching is None else stored.join(matching, matching.columns, "left_semi")
         if self.keys and len(folders) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(LOAD_COLUMN))

@@ -40,8 +40,8 @@ class ScoreMonitor(StreamJob):
         return stream.select(*_RUN_CUSTOMER, "probability")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        seen = LoadTable(self.spark, f"{self.folder}/predictions")
-        scores, earlier = distinct_scores(batch), seen.read_before(batch_id)
+        seen = LoadTable(self.spark, f"{self.folder}/predictions", bucket_by=("run_id",))
+        scores, earlier = distinct_scores(batch), seen.read_before(batch_id, batch.select("run_id").distinct())
         seen.write(batch_id, scores if earlier is None else scores.join(earlier, _RUN_CUSTOMER, "left_anti"))
 
         new = with_labels(seen.read_load(batch_id), self.labels, "left")

@@ -63,7 +63,7 @@ class ThresholdCrossings(StreamJob):
 
     @property
     def _alerts(self) -> LoadTable:
-        return LoadTable(self.spark, f"{self.folder}/alerts", _CUSTOMER_MONTH)
+        return LoadTable(self.spark, f"{self.folder}/alerts", _CUSTOMER_MONTH, bucket_by=("year_month",))
 
     def read(self) -> DataFrame:
         """All alerts so far."""
@@ -82,7 +82,7 @@ class ThresholdCrossings(StreamJob):
             .groupBy(*_CUSTOMER_MONTH)
             .agg(*(F.min_by(name, "row_seq").alias(name) for name in ("row_seq", "order_date", "running_total")))
         )
-        raised = self._alerts.read_before(batch_id)
+        raised = self._alerts.read_before(batch_id, batch.select(*_CUSTOMER_MONTH).distinct())
         if raised is not None:
             crossings = crossings.join(raised, list(_CUSTOMER_MONTH), "left_anti")
         self._alerts.write(batch_id, crossings)

@@ -110,6 +110,21 @@ def test_the_latest_load_of_a_key_stands_before_and_after_a_snapshot(spark, tmp_
     assert table.read_before(0) is None
 
 
+def test_after_many_loads_one_key_reads_only_its_partition_and_the_latest_loads(spark, tmp_path):
+    table = LoadTable(spark, str(tmp_path), bucket_by=("id",), snapshot_every=14)
+    for load in range(30):
+        table.write(load, spark.range(20, numPartitions=1))
+    one_key = spark.range(1).select(F.lit(7).alias("id"))
+    (snapshot,) = tmp_path.glob("snapshot-000000000028-*")
+    (own,) = {row[0] for row in spark.read.parquet(str(snapshot)).where("id = 7").select("key_bucket").collect()}
+
+    # Damaged on purpose, so that reading any of these files fails. The first one only tells the schema.
+    others = sorted(snapshot.glob("*/*.parquet"), key=str)[1:] + sorted(tmp_path.glob("load-*/*.parquet"))[:-1]
+    for path in (path for path in others if path.parent.name != f"key_bucket={own}"):
+        path.write_bytes(b"not parquet")
+    assert rows_of(table.read(one_key)) == [(7, load) for load in range(30)]
+
+
 def test_a_failed_load_leaves_the_table_as_it_was(spark, tmp_path):
     table = LoadTable(spark, str(tmp_path))
     table.write(1, spark.range(2))
