@@ -1,4 +1,4 @@
-"""The command line: forecast, evaluate, ingest, or run a query by name."""
+"""The command line: forecast, train, score, blend, evaluate, ingest, or run a query by name."""
 
 from __future__ import annotations
 
@@ -8,13 +8,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from spendcast.defaults import FOLDS, FORECAST_MONTH, SPEND_THRESHOLD
-from spendcast.models.boosting import ROUND_LIMIT, early_stopped_trees
+from spendcast.defaults import FOLDS, FORECAST_MONTH, SPEND_THRESHOLD, TRAINING_MONTH
+from spendcast.models.boosting import ROUND_LIMIT, BoostedTrees, early_stopped_trees
+from spendcast.models.neural import NeuralNet
+from spendcast.plans.ensemble import blend_files
 from spendcast.plans.evaluation import evaluate_folders
 from spendcast.plans.forecast import METHODS, ForecastSettings, run_forecast
 from spendcast.plans.ingest import ingest_exports
+from spendcast.plans.model_folder import score_month, train_and_save
 from spendcast.queries.catalog import all_queries
 from spendcast.session import build_session
+from spendcast.sources.inputs import read_order_log
 from spendcast.sources.order_exports import read_export_lines
 
 
@@ -41,6 +45,26 @@ def _parser() -> ArgumentParser:
     forecast.add_argument("--round-limit", type=int, default=ROUND_LIMIT, help="the most trees per fold")
     forecast.set_defaults(job=_forecast)
 
+    train = jobs.add_parser("train", help="fit boosted trees and a network on a closed month, and save them")
+    train.add_argument("--log", required=True, help="the order log, as Parquet or as *.csv")
+    train.add_argument("--models", required=True, help="a new folder for the models")
+    train.add_argument("--month", default=TRAINING_MONTH, help="the month to learn from, as yyyy-MM")
+    train.add_argument("--threshold", type=float, default=SPEND_THRESHOLD, help="high spend lies above this")
+    train.set_defaults(job=_train)
+
+    score = jobs.add_parser("score", help="score a month with saved models")
+    score.add_argument("--log", required=True, help="the order log, as Parquet or as *.csv")
+    score.add_argument("--models", required=True, help="the folder that `train` wrote")
+    score.add_argument("--month", default=FORECAST_MONTH, help="the month to score, as yyyy-MM")
+    score.add_argument("--output", required=True, help="a new folder for the scores as Parquet")
+    score.set_defaults(job=_score)
+
+    blend = jobs.add_parser("blend", help="fill in the score template with a weighted mean of stored predictions")
+    blend.add_argument("--run", required=True, nargs=2, action="append", metavar=("CSV", "WEIGHT"), help="repeatable")
+    blend.add_argument("--template", required=True, help="the score template, as Parquet or as *.csv")
+    blend.add_argument("--output", required=True, help="the folder for the submission")
+    blend.set_defaults(job=_blend)
+
     evaluate = jobs.add_parser("evaluate", help="print the exact ROC AUC of stored predictions")
     evaluate.add_argument("--labels", required=True, help="a CSV file or folder with a label column")
     evaluate.add_argument("--predictions", required=True, help="a CSV file or folder with a probability column")
@@ -71,6 +95,20 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     print(f"wrote {submission.count()} rows to {args.output}/submission")
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    learners = {"boosted": BoostedTrees(), "neural": NeuralNet()}
+    train_and_save(read_order_log(spark, args.log), learners, args.models, args.month, args.threshold)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    score_month(read_order_log(spark, args.log), args.models, args.month).write.parquet(args.output)
+
+
+def _blend(spark: SparkSession, args: Namespace) -> None:
+    submission = blend_files(spark, {path: float(weight) for path, weight in args.run}, args.template, args.output)
+    print(f"wrote {submission.count()} rows to {args.output}/submission")
+
+
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     for run in evaluate_folders(spark, args.labels, args.predictions).orderBy("run_id").toLocalIterator():
         print(f"run {run.run_id}: AUC {run.auc} over {run.scored} customers, {run.left_out} left out")

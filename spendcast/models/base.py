@@ -5,8 +5,9 @@ A learner's rows have a `customer_id`, a `features` array and, for training, a `
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Protocol, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,12 +17,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.names import quoted
+from spendcast.operators.folds import stratified_folds
+from spendcast.operators.metrics import roc_auc
+from spendcast.sources.workspace import cached, temporary_table
 
 VECTOR = "_vector"
 
+# A column that marks rows which are in their training layout already. Whatever shuffles such rows must drop it.
+LAID_OUT = "_laid_out"
+
 MIN_PARTITION_ROWS = 8_192
 MAX_PARTITION_ROWS = 262_144
-CONCURRENT_FITS = 10
+SMALL_PARTITIONS = 64
+
+CONCURRENCY_SETTING = "spark.spendcast.concurrentFits"
+DEFAULT_CONCURRENT_FITS = 10
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -56,15 +66,29 @@ def keep_features(rows: DataFrame, slots: Sequence[int]) -> DataFrame:
 def training_layout(rows: DataFrame) -> DataFrame:
     """Partition the rows for a learner that passes over them hundreds of times.
 
-    Small inputs get few partitions, since every pass pays for each task. The layout doesn't depend on
-    the input's, so seeded sampling picks the same rows in a rerun and after the loss of an executor.
+    Small inputs get few partitions, since every pass pays for each task. The layout depends on the rows alone, so
+    seeded sampling picks the same ones in any session and after the loss of an executor.
     """
     count = rows.count()
     if count == 0:
         raise ValueError("there are no training rows")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(min(-(-count // MIN_PARTITION_ROWS), tasks), -(-count // MAX_PARTITION_ROWS))
-    return rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+    return rows if LAID_OUT in rows.columns else _laid_out(rows, count)
+
+
+@contextmanager
+def dealt_rows(train: DataFrame, folds: int, seed: int) -> Iterator[DataFrame]:
+    """The rows with their stratified `fold`, laid out once for all the fits that filter them."""
+    with (
+        temporary_table(stratified_folds(train, folds, seed), "dealt-rows") as dealt,
+        cached(_laid_out(dealt, dealt.count()).withColumn(LAID_OUT, F.lit(True))) as rows,
+    ):
+        yield rows
+
+
+def _laid_out(rows: DataFrame, count: int) -> DataFrame:
+    partitions = max(1, min(-(-count // MIN_PARTITION_ROWS), SMALL_PARTITIONS), -(-count // MAX_PARTITION_ROWS))
+    keys = [name for name in ("customer_id", "year_month") if name in rows.columns]
+    return rows.repartition(partitions, "customer_id").sortWithinPartitions(*keys)
 
 
 def with_vector(rows: DataFrame, array: Column | str = "features") -> DataFrame:
@@ -77,8 +101,19 @@ def with_probability(classifier: Transformer, vectors: DataFrame, kept: Sequence
     return classifier.transform(vectors).select(*kept, vector_to_array("probability")[1].alias("probability"))
 
 
+def model_auc(model: Model, rows: DataFrame) -> float | None:
+    """The exact AUC of a model on labelled rows, which are scored once."""
+    with cached(model.score(rows).select("label", "probability")) as scores:
+        return roc_auc(scores).first().auc
+
+
+def concurrent_fits(spark: SparkSession) -> int:
+    """How many fits may run at once. MLlib caches a binned copy of its rows for each of them."""
+    return int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENT_FITS)))
+
+
 def concurrently(spark: SparkSession, task: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent fits from several threads, so that one fit's short stages don't idle the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(concurrent_fits(spark)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
         return [fit.result() for fit in running]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -58,8 +58,12 @@ class BoostedModel:
         """How often the trees split on each place of the feature array."""
         return Counter(map(int, _SPLIT_LINE.findall(self.ensemble.toDebugString)))
 
-    def auc_by_round(self, rows: DataFrame) -> list[float | None]:
-        """The exact AUC on labelled rows after each round. Every tree is applied once."""
+    def gain_shares(self) -> dict[int, float]:
+        """Each place's share of the fall in squared error that all the trees' splits bring."""
+        return dict(enumerate(self.ensemble.featureImportances.toArray().tolist())) if self.split_counts() else {}
+
+    def auc_by_round(self, rows: DataFrame, skipped: int = 0) -> list[float | None]:
+        """The exact AUC on labelled rows after each round but the first `skipped`. Every tree is applied once."""
         trees = _TREE_HEADING.split(self.ensemble.toDebugString)[1:]
         leaf_values = [
             weight * np.array(_LEAF_LINE.findall(tree), dtype=float)
@@ -69,14 +73,14 @@ class BoostedModel:
         def running_margins(leaves: pd.Series) -> pd.Series:
             by_tree = np.stack(leaves.to_numpy()).astype(int).T
             gains = np.column_stack([values[reached] for values, reached in zip(leaf_values, by_tree, strict=True)])
-            return pd.Series(list(gains.cumsum(axis=1)))
+            return pd.Series(list(gains.cumsum(axis=1)[:, skipped:]))
 
         with_leaves = self.ensemble.transform(with_vector(rows), {self.ensemble.leafCol: "leaves"})
         margins = F.pandas_udf(running_margins, "array<double>")(vector_to_array("leaves"))
         with temporary_table(with_leaves.select("label", margins.alias("margins")), "margins") as stored:
             by_round = stored.select("label", F.posexplode("margins").alias("place", "margin"))
             aucs = dict(roc_auc(by_round, ["place"], "margin").select("place", "auc").collect())
-        return [aucs.get(place) for place in range(len(trees))]
+        return [aucs.get(place) for place in range(len(trees) - skipped)]
 
     def up_to(self, last_round: int) -> BoostedModel:
         """The model of the first rounds only. MLlib's constructor for it is public on the JVM side alone."""
@@ -103,20 +107,18 @@ class EarlyStop(NamedTuple):
 class BoostedTrees:
     """Settings for MLlib's boosted trees. Each level of a tree costs one pass over the training rows.
 
-    With `patience`, `rounds` is only a limit: growth ends once that many rounds bring no better validation
-    AUC. `categories` maps a place in the feature array to its number of unordered category codes.
+    With `patience`, `rounds` is only a limit: growth ends once that many rounds bring no better validation AUC.
     """
 
     rounds: int = 100
     patience: int | None = None
-    max_depth: int = 3
+    max_depth: int = 5
     learning_rate: float = 0.1
     row_share: float = 0.8
     feature_share: float = 0.8
     min_leaf_rows: int = 20
-    bins: int = 32
+    bins: int = 255
     seed: int = SEED
-    categories: Mapping[int, int] = field(default_factory=dict)
 
     def fit(self, train: DataFrame, valid: DataFrame | None = None) -> BoostedModel:
         """Grow the trees. `valid` is needed, and used, only with `patience`."""
@@ -131,14 +133,14 @@ class BoostedTrees:
 
         MLlib can neither watch AUC nor resume a fit. But a seeded fit always begins with the same trees. So
         each fit runs a third past the earliest round at which growth could end, and a longer one follows if
-        that wasn't enough. The result is the same as with a check after every tree.
+        that wasn't enough. Each round is ranked once, and the result is the same as with a check after every tree.
         """
         patience = self.patience or self.rounds
         rows = training_layout(train)
-        last = 1 + patience
+        last, curve = 1 + patience, []
         while True:
             model = self._grow(rows, min(last + last // 3, self.rounds))
-            curve = model.auc_by_round(valid)
+            curve += model.auc_by_round(valid, skipped=len(curve))
             best = best_round(curve, patience)
             last = min(best + patience, self.rounds)
             if last <= model.rounds:
@@ -154,23 +156,15 @@ class BoostedTrees:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf_rows,
-            maxBins=max([self.bins, *self.categories.values()]),
+            maxBins=self.bins,
             seed=self.seed,
         )
-        return BoostedModel(estimator.fit(self._vectors(rows)))
-
-    def _vectors(self, rows: DataFrame) -> DataFrame:
-        vectors = with_vector(rows)
-        if not self.categories:
-            return vectors
-        width = rows.select(F.size("features")).first()[0]
-        nominal = [{"idx": slot, "num_vals": codes} for slot, codes in self.categories.items()]
-        return vectors.withMetadata(VECTOR, {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": width}})
+        return BoostedModel(estimator.fit(with_vector(rows)))
 
 
 def early_stopped_trees(round_limit: int = ROUND_LIMIT) -> BoostedTrees:
-    """The default settings for early stopping. Shallow trees need larger steps to peak within few rounds."""
-    return BoostedTrees(rounds=round_limit, patience=PATIENCE, learning_rate=0.3)
+    """The default settings for early stopping."""
+    return BoostedTrees(rounds=round_limit, patience=PATIENCE)
 
 
 def best_round(curve: Sequence[float | None], patience: int) -> int:

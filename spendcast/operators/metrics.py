@@ -118,6 +118,7 @@ def threshold_curve(df: DataFrame, by: Sequence[str], score: str = "probability"
         .withColumn("false_positive_rate", ratio_or_zero(F.col("fp"), F.col("_negatives")))
         .transform(with_rates)
     )
+    points = materialize(points, "curve-points")
     best = points.groupBy(*by).agg(F.max_by("threshold", F.struct("f1", "_downward")).alias("_best"))
     marked = lookup_table(best, "best-thresholds").join_to(points, by)
     return marked.select(

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.functions.names import quoted
 from spendcast.functions.numbers import usable_probability
 from spendcast.operators.lookups import few_values, salted_join
 from spendcast.operators.sequences import with_position
@@ -44,10 +45,13 @@ def labelled_scores(scores: DataFrame, labels: DataFrame, keys: Sequence[str] =
 
 
 def fill_template(template: DataFrame, scores: DataFrame) -> DataFrame:
-    """Every template row with its customer's columns from `scores`, which are null where there are none."""
-    rows = template.select("row_no", "customer_id")
+    """Every template row with its customer's columns from `scores`, which are null where there are none.
+
+    These replace template columns of the same name or else come last. All others keep their value and place.
+    """
+    rows = template.drop(*(name for name in scores.columns if name != "customer_id"))
     filled = salted_join(rows, scores, ["customer_id"], "left")
-    return filled.select("row_no", *scores.columns)
+    return filled.select(*map(quoted, dict.fromkeys([*template.columns, *scores.columns])))
 
 
 def template_mismatches(scores: DataFrame, template: DataFrame) -> DataFrame:

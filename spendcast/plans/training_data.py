@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendcast.defaults import SPEND_THRESHOLD
 from spendcast.features.snapshots import DEFAULT_FEATURES, FeatureSet, labelled_snapshots, snapshot_of
 from spendcast.functions.calendar import shift_month
 from spendcast.models.base import with_feature_array
+from spendcast.operators.preprocessing import label_encode, text_columns
 from spendcast.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def feature_vectors(
     lines: DataFrame, months: Sequence[str], threshold: float = SPEND_THRESHOLD, features: FeatureSet = DEFAULT_FEATURES
 ) -> DataFrame:
     """The months' snapshots as a learner's rows: keys, the month's `total` and `label`, and the `features` array."""
-    return with_feature_array(labelled_snapshots(lines, months, threshold, features), features.names)
+    return learner_rows(labelled_snapshots(lines, months, threshold, features), features.names)
+
+
+def learner_rows(snapshots: DataFrame, names: Sequence[str], codes: DataFrame | None = None) -> DataFrame:
+    """Pack the named features into the `features` array, with gaps as 0.
+
+    A text feature goes in as its code, which all the rows share or which `codes` gives. It also stays beside the
+    array, both as text and as `<name>_code`.
+    """
+    texts = text_columns(snapshots, names)
+    if not texts:
+        return with_feature_array(snapshots, names)
+    log.info("text features: %s", texts)
+    coded = label_encode(snapshots.withColumns({f"_text_{name}": F.col(name) for name in texts}), texts, codes)
+    packed = with_feature_array(coded.withColumns({f"{name}_code": F.col(name) for name in texts}), names)
+    return packed.withColumnsRenamed({f"_text_{name}": name for name in texts})
 
 
 def stored_snapshots(

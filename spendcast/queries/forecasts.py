@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendcast.defaults import FORECAST_MONTH, SPEND_THRESHOLD
+from spendcast.defaults import FOLDS, FORECAST_MONTH, SPEND_THRESHOLD, TRAINING_MONTH
+from spendcast.features.catalog import DEFAULT_SPEC
+from spendcast.features.snapshots import FeatureSet
+from spendcast.functions.calendar import month_range
 from spendcast.models.boosting import ROUND_LIMIT, BoostedTrees, early_stopped_trees
 from spendcast.models.neural import NeuralNet
-from spendcast.plans import forecast
+from spendcast.operators.profiles import Spec
+from spendcast.plans import forecast, model_folder
+from spendcast.plans.account_forecast import forecast_with_categories
 from spendcast.plans.forecast import ForecastSettings
+from spendcast.plans.stacked_forecast import forecast_from_months
+from spendcast.plans.tuning import tune_and_forecast
+from spendcast.sources.inputs import read_template
 from spendcast.sources.tables import read_table
 from spendcast.sources.workspace import new_folder
 
@@ -16,6 +28,10 @@ FORECAST_TREES = BoostedTrees()
 BLEND_TREES = BoostedTrees(rounds=30)
 NETWORK = NeuralNet()
 
+SPEC_WITH_LAST_PRODUCT: Spec = {**DEFAULT_SPEC, "product_id": (*DEFAULT_SPEC["product_id"], "last")}
+PAST_MONTHS = tuple(month_range("2010-01", TRAINING_MONTH))
+CANDIDATE_TREES = tuple(BoostedTrees(max_depth=depth, learning_rate=rate) for depth in (3, 5, 7) for rate in (0.05, 0.1))
+
 
 def baseline_submission(
     spark: SparkSession, data_dir: str, month: str = FORECAST_MONTH, threshold: float = SPEND_THRESHOLD
@@ -52,6 +68,77 @@ def blended_forecast(
     return forecast.blended_forecast(read_table(spark, data_dir, "order_lines"), settings)
 
 
+def text_feature_submission(
+    spark: SparkSession, data_dir: str, spec: Spec = SPEC_WITH_LAST_PRODUCT, trees: BoostedTrees = FORECAST_TREES
+) -> DataFrame:
+    """The template filled by a boosted model whose spec yields text, by default each customer's last product."""
+    filled = _submission(spark, data_dir, "boosted", ForecastSettings(features=FeatureSet(spec), trees=trees))
+    shown = filled.select(*(name for name in filled.columns if name != "probability"), "probability")
+    return shown.withColumnRenamed("product_id_last_code", "product_code")
+
+
+def oof_categorical_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    categorical: Sequence[str] = ("segment", "postcode"),
+    folds: int = FOLDS,
+    trees: BoostedTrees = FORECAST_TREES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Out-of-fold scores and next month's mean score, from order history and account categories together."""
+    lines, accounts = read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "customer_traits")
+    settings = ForecastSettings(trees=trees, folds=folds)
+    return forecast_with_categories(lines, accounts, categorical, settings, output_dir or new_folder(spark, "forecast"))
+
+
+def saved_model_scores(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    trees: BoostedTrees = FORECAST_TREES,
+    network: NeuralNet = NETWORK,
+) -> DataFrame:
+    """Next month's scores from a boosted model and a network as loaded from their folder, and as they were fitted."""
+    lines, folder = read_table(spark, data_dir, "order_lines"), model_dir or new_folder(spark, "models")
+    fitted = model_folder.train_and_save(lines, {"boosted": trees, "neural": network}, folder, TRAINING_MONTH)
+    loaded = model_folder.load(spark, folder)
+    rows = loaded.rows_of(lines, FORECAST_MONTH)
+
+    def side_by_side(name: str) -> DataFrame:
+        before = fitted.models[name].score(rows).withColumnRenamed("probability", "fitted_probability")
+        return loaded.score_with(name, before).select(*model_folder.SCORE_COLUMNS, "fitted_probability")
+
+    return reduce(DataFrame.union, map(side_by_side, loaded.models))
+
+
+def stacked_months_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    training_months: Sequence[str] = PAST_MONTHS,
+    month: str = FORECAST_MONTH,
+    trees: BoostedTrees = FORECAST_TREES,
+    table_path: str | None = None,
+) -> DataFrame:
+    """Each customer's score from one model of all past months, and what they add to its training table."""
+    lines, path = read_table(spark, data_dir, "order_lines"), table_path or new_folder(spark, "training-table")
+    training, scores = forecast_from_months(lines, training_months, ForecastSettings(month, trees=trees), path)
+    sums = {"training_rows": F.count("*"), "positive_rows": F.sum("label"), "training_lines": F.sum("total_count")}
+    shares = training.groupBy("customer_id").agg(*(total.cast("bigint").alias(name) for name, total in sums.items()))
+    return scores.join(shares, "customer_id", "left").fillna(0, list(sums)).select("customer_id", *sums, "probability")
+
+
+def boosted_settings_search(
+    spark: SparkSession, data_dir: str, candidates: Sequence[BoostedTrees] = CANDIDATE_TREES, output_dir: str | None = None
+) -> DataFrame:
+    """Each candidate setting's scores and AUC on the last closed month. The winner is refitted and forecasts."""
+    lines, template = read_table(spark, data_dir, "order_lines"), read_template(spark, _template_path(data_dir))
+    return tune_and_forecast(lines, template, candidates, ForecastSettings(), output_dir or new_folder(spark, "tuning"))
+
+
+def _template_path(data_dir: str) -> str:
+    return f"{data_dir}/score_template.parquet"
+
+
 def _submission(spark: SparkSession, data_dir: str, method: str, settings: ForecastSettings) -> DataFrame:
-    log_path, template_path = f"{data_dir}/order_lines.parquet", f"{data_dir}/score_template.parquet"
+    log_path, template_path = f"{data_dir}/order_lines.parquet", _template_path(data_dir)
     return forecast.run_forecast(spark, log_path, template_path, new_folder(spark, "forecast"), method, settings)

@@ -8,7 +8,7 @@ from spendcast.defaults import DECISION_THRESHOLD, FORECAST_MONTH, TRAINING_MONT
 from spendcast.features.snapshots import snapshot_of
 from spendcast.operators import ensembles, metrics, scores, sketches
 from spendcast.operators.labels import known_customers, label_table
-from spendcast.sources.csv_files import write_csv
+from spendcast.plans.ensemble import write_ensemble
 from spendcast.sources.run_table import append_runs, read_runs, run_entries
 from spendcast.sources.tables import read_table
 from spendcast.sources.workspace import materialize, new_folder
@@ -26,12 +26,10 @@ def fold_vote_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return _combined_folds(spark, data_dir).select("run_id", "customer_id", "folds_used", "votes", "vote_share")
 
 
-def soft_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def soft_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The template filled with the weighted mean of the runs' probabilities, written as CSV and read back."""
-    submissions = scores.distinct_scores(read_table(spark, data_dir, "submissions"))
-    blend = ensembles.weighted_blend(submissions, read_table(spark, data_dir, "model_runs"))
-    filled = scores.fill_template(read_table(spark, data_dir, "score_template"), blend).fillna(0, ["members_used"])
-    return write_csv(filled, new_folder(spark, "ensemble"), "submission", ["row_no"])
+    tables = (read_table(spark, data_dir, name) for name in ("submissions", "model_runs", "score_template"))
+    return write_ensemble(*tables, output_dir or new_folder(spark, "ensemble"), count_members=True)
 
 
 def fit_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.features import catalog
 from spendcast.features.snapshots import enrich_lines
-from spendcast.functions.calendar import BUCKET_DIGITS, BUCKET_ORIGIN, BUCKET_SPAN, epoch_seconds, year_month
+from spendcast.functions.calendar import epoch_seconds, scaled_bucket, time_bucket, year_month
 from spendcast.functions.rules import map_values
 from spendcast.operators.labels import customer_lines
 from spendcast.operators.sequences import Step, with_sequences
@@ -70,23 +70,24 @@ def custom_sequence_features(
 
 
 def mapped_time_columns(
-    spark: SparkSession, data_dir: str, rule: Callable[[int], Any] | None = None, result_type: str = "double"
+    spark: SparkSession,
+    data_dir: str,
+    rule: Callable[[Any], Any] = lambda seconds: scaled_bucket(time_bucket(seconds)),
+    result_type: str | None = None,
 ) -> DataFrame:
     """Each line's month and epoch columns, and a caller's rule applied to its epoch seconds.
 
-    The default rule gives the scaled time bucket.
+    The rule maps a column to a column, by default to the scaled time bucket. If a `result_type` is given, it is a
+    Python function of one value instead.
     """
-
-    def scale_bucket(seconds: int) -> float:
-        return (int(str(seconds)[:BUCKET_DIGITS]) - BUCKET_ORIGIN) / BUCKET_SPAN
-
     timed = read_table(spark, data_dir, "order_lines").select(
         "row_seq",
         year_month("order_date").alias("year_month"),
         year_month("order_date", shift=-1).alias("previous_month"),
         epoch_seconds("order_date").alias("order_ts"),
     )
-    return timed.withColumn("order_ts_month_only", map_values("order_ts", rule or scale_bucket, result_type))
+    mapped = map_values("order_ts", rule, result_type) if result_type else rule(timed["order_ts"])
+    return timed.withColumn("order_ts_month_only", mapped)
 
 
 def _with_steps(spark: SparkSession, data_dir: str, steps: Sequence[Step], *shown: str) -> DataFrame:

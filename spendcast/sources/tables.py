@@ -63,10 +63,16 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 
 
-def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read the declared columns. A missing one is an error, where Spark alone would fill it with nulls."""
-    require_columns(spark.read.parquet(path).columns, schema, path)
-    return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
+def read_parquet(spark: SparkSession, path: str, schema: Schema, keep_others: bool = False) -> DataFrame:
+    """Read the declared columns, or with `keep_others` all of them in their stored order.
+
+    A missing one is an error, where Spark alone would fill it with nulls.
+    """
+    stored, declared = spark.read.parquet(path).schema, StructType.fromDDL(ddl(schema))
+    require_columns(stored.names, schema, path)
+    if keep_others:
+        declared = StructType([declared[field.name] if field.name in schema else field for field in stored])
+    return spark.read.schema(declared).parquet(path).select(*map(quoted, declared.names))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
@@ -9,8 +10,11 @@ from spendcast.features.snapshots import FeatureSet
 from spendcast.models.boosting import BoostedTrees
 from spendcast.models.neural import NeuralNet
 from spendcast.operators.labels import label_table
+from spendcast.plans import model_folder
+from spendcast.plans.ensemble import blend_files
 from spendcast.plans.evaluation import evaluate_folders
 from spendcast.plans.forecast import METHODS, ForecastSettings, run_forecast
+from spendcast.queries.runs import soft_ensemble
 from spendcast.sources.run_table import read_runs
 from spendcast.sources.tables import small_table
 from tests.builders import rows_of, steady_spenders
@@ -34,7 +38,7 @@ def shop(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("shop")
     steady_spenders(spark, CUSTOMERS).write.parquet(str(folder / "log"))
     template = small_table(spark, enumerate(TEMPLATE_IDS), "row_no bigint, customer_id bigint")
-    template.write.parquet(str(folder / "template"))
+    template.selectExpr("*", "concat('note ', row_no) AS `desk.note`").write.parquet(str(folder / "template"))
     return folder
 
 
@@ -61,6 +65,7 @@ def read_parts(folder: Path) -> pd.DataFrame:
 def test_each_method_fills_the_template_in_order_and_predicts_the_month(output_of, outcomes, method):
     submission = read_parts(output_of(method) / "submission")
     assert list(submission["row_no"]) == list(range(len(TEMPLATE_IDS)))
+    assert list(submission["desk.note"]) == [f"note {row}" for row in range(len(TEMPLATE_IDS))]
     assert list(submission.index[~submission["probability"].between(0, 1)]) == [0, 1]
     assert submission.loc[submission["customer_id"] == 5, "probability"].nunique() == 1
 
@@ -95,6 +100,55 @@ def test_the_neural_vote_share_bounds_the_mean_probability(output_of):
     assert submission["mean_probability"].between(share / 2, (1 + share) / 2).all()
 
 
+WITH_TEXT = FeatureSet({"product_id": ["last"], **nine_statistics("total")})
+
+
+@pytest.mark.parametrize("method", ["boosted", "oof_boosted"])
+def test_a_spec_may_yield_text(spark, shop, outcomes, tmp_path, method):
+    settings = replace(SMALL, features=WITH_TEXT)
+    submission = run_forecast(spark, str(shop / "log"), str(shop / "template"), str(tmp_path), method, settings)
+    labelled = submission.toPandas().merge(outcomes, on="customer_id")
+    assert pair_auc(labelled["label"], labelled["probability"]) > 0.75
+
+
+def test_saved_models_score_from_their_folder_alone(spark, shop, tmp_path):
+    lines, folder = spark.read.parquet(str(shop / "log")), str(tmp_path / "models")
+    with pytest.raises(FileNotFoundError, match="lacks manifest"):
+        model_folder.load(spark, folder)
+    fitted = model_folder.train_and_save(lines, {"trees": SMALL.trees}, folder, "2011-10", 200, WITH_TEXT)
+    main(f"score --log {shop}/log --models {folder} --month 2011-12 --output {tmp_path}/scores".split())
+    expected = fitted.score_with("trees", fitted.rows_of(lines, "2011-12"))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/scores")) == rows_of(expected, *model_folder.SCORE_COLUMNS)
+
+    with pytest.raises(ValueError, match=r"lacks the column\(s\) total"):
+        model_folder.score_month(lines.drop("total"), folder, "2011-12")
+    spark.read.text(f"{folder}/manifest").write.text(f"{tmp_path}/partial/manifest")
+    with pytest.raises(FileNotFoundError, match="lacks models/trees"):
+        model_folder.load(spark, f"{tmp_path}/partial")
+
+
+def test_blending_files_keeps_the_templates_text_and_copes_with_extreme_weights(spark, tmp_path):
+    notes = [" spaced ", 'a "quote", a comma', "two\nlines\r\nor three", "e\u0301\\"]
+    sheet = pd.DataFrame({"note": notes, "probability": 0, "customer_id": [3, 2, 1, 3]})
+    sheet.to_csv(tmp_path / "template.csv", index=False)
+    (tmp_path / "a.csv").write_text("customer_id,probability\n1,0.25\n2,NaN\n")
+    (tmp_path / "b.csv").write_text("probability,customer_id\n0.5,2\n1,1\n")
+    weights = {f"{tmp_path}/a.csv": 1e300, f"{tmp_path}/b.csv": 1e-300}
+    filled = blend_files(spark, weights, f"{tmp_path}/template.csv", f"{tmp_path}/out")
+    assert rows_of(filled) == list(zip([1, 2, 3, 4], notes, [None, 0.5, 0.25, None], [3, 2, 1, 3]))
+
+    (tmp_path / "c.csv").write_text("customer_id,score\n1,0.5\n")
+    with pytest.raises(ValueError, match=r"lacks the column\(s\) probability"):
+        main(f"blend --run {tmp_path}/c.csv 1 --template {tmp_path}/template.csv --output {tmp_path}/out".split())
+
+
+def test_the_ensemble_replaces_an_earlier_submission_in_the_callers_folder(spark, data_root, tmp_path):
+    for scale in ("sf0.01", "sf0.001"):
+        soft_ensemble(spark, str(data_root / scale), str(tmp_path / "new"))
+    template = pd.read_parquet(data_root / "sf0.001" / "score_template.parquet")
+    assert list(read_parts(tmp_path / "new" / "submission")["row_no"]) == sorted(template["row_no"])
+
+
 def test_an_unknown_method_is_refused(spark, shop):
     with pytest.raises(ValueError, match="unknown method 'guess'"):
         run_forecast(spark, str(shop / "log"), str(shop / "template"), str(shop / "guess"), "guess")

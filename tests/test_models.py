@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendcast.models.boosting import BoostedModel, BoostedTrees, best_round
-from spendcast.models.categoricals import CATEGORY_BINS, fit_table_model
+from spendcast.models.categoricals import WithCategories
 from spendcast.models.cross_validation import cross_validate
-from spendcast.models.importance import feature_importance, fold_importance
+from spendcast.models.importance import feature_importance, fold_importance, gain_importance
 from spendcast.models.neural import NeuralNet, pretrain
 from spendcast.models.regression import compare_regressors, standard_regressors
-from spendcast.models.selection import ablate_groups, learning_curve, search_features
+from spendcast.models.selection import ablate_groups, learning_curve, nested_stopping, search_features
 from spendcast.sources.tables import small_table
 from spendcast.sources.workspace import materialize
 from tests.builders import rows_of
@@ -79,6 +79,19 @@ def test_boosted_trees_learn_the_signal_whatever_the_input_order(spark, train, u
     assert set(importance["total_splits"]) == {importance["importance"].sum()}
     assert importance["importance"].sum() == (model.ensemble.totalNumNodes - model.rounds) / 2
 
+    gains = gain_importance(spark, model, NAMES).toPandas().set_index("feature")
+    assert gains["gain_share"].sum() == pytest.approx(1)
+    assert gains.loc["signal", "gain_share"] > 0.7 > gains.loc["signal", "splits"] / gains["splits"].sum()
+    assert (gains.loc["signal", "gain_rank"], *gains.loc["constant"]) == (1, 0, 0, 4)
+
+
+def test_a_seeded_fit_does_not_depend_on_the_session(spark, unseen, configure):
+    rows, scores = planted(spark, 20_000, seed=3), []
+    for partitions in (2, 8):
+        configure("spark.sql.shuffle.partitions", partitions)
+        scores.append([score for _, score in rows_of(FEW_TREES.fit(rows).score(unseen), "customer_id", "probability")])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-12)
+
 
 @pytest.mark.parametrize(
     ("curve", "best"),
@@ -99,6 +112,21 @@ def test_early_stopping_ends_a_patience_after_the_best_round_and_keeps_that_mode
     assert auc_of(reloaded.score(unseen)) == pytest.approx(max(stop.valid_auc))
 
 
+def test_early_stopping_ranks_each_round_once(train, unseen, monkeypatch):
+    grown, ranked, rank = [], [], BoostedModel.auc_by_round
+
+    def counting(model, rows, skipped=0):
+        grown.append(model.rounds)
+        ranked.append(rank(model, rows, skipped))
+        return ranked[-1]
+
+    monkeypatch.setattr(BoostedModel, "auc_by_round", counting)
+    stop = BoostedTrees(rounds=20, patience=4, max_depth=1).fit_until_stalled(train, unseen)
+    assert len(grown) > 1 and sum(map(len, ranked)) == grown[-1]
+    assert sum(grown) < 4 * grown[-1]
+    assert stop.valid_auc == rank(stop.grown, unseen)
+
+
 def test_a_longer_fit_begins_with_the_same_trees(train, unseen):
     longer = BoostedTrees(rounds=FEW_TREES.rounds + 3).fit(train)
     assert rows_of(longer.up_to(FEW_TREES.rounds).score(unseen)) == rows_of(FEW_TREES.fit(train).score(unseen))
@@ -110,23 +138,42 @@ def test_a_learning_curve_ends_at_the_round_limit_and_copes_with_one_label(train
     assert model.rounds == 1
 
 
+def with_segments(spark, rows):
+    table = small_table(spark, rows, "customer_id bigint, segment string, label int")
+    return table.withColumn("features", F.array(F.lit(0.0)))
+
+
 def test_categories_are_split_as_unordered_sets_and_unseen_ones_are_scored(spark):
-    segments = ["a", "b", "c", "d", "", None]
-    rows = [(who, segments[who % 6], float("nan") if who % 5 else None, who % 2) for who in range(300)]
-    schema = "customer_id bigint, segment string, x double, label int"
+    segments = ["a", "A", "c", "c ", "", None]
+    rows = [(who, segments[who % 6], who % 2) for who in range(300)]
     one_split = BoostedTrees(rounds=1, max_depth=1, feature_share=1)
-    model = fit_table_model(small_table(spark, rows, schema), ["x", "segment"], ["segment"], one_split)
+    model = WithCategories(one_split, ["segment"]).fit(with_segments(spark, rows))
 
-    scored = model.score(small_table(spark, [*rows[:6], (9, "new", float("inf"), None)], schema))
+    scored = model.score(with_segments(spark, [*rows[:6], (9, "new", None)]))
     assert auc_of(scored.where("label IS NOT NULL")) == 1
     assert {row.segment for row in scored.where("probability BETWEEN 0 AND 1").collect()} == {*segments, "new"}
 
 
-def test_a_feature_may_have_more_categories_than_bins(spark):
-    rows = spark.range(1_200).selectExpr("id AS customer_id", "string(id % 400) AS postcode", "int(id % 2) AS label")
-    model = fit_table_model(rows, ["postcode"], ["postcode"], BoostedTrees(rounds=1))
-    assert len(model.known["postcode"]) < CATEGORY_BINS
-    assert model.score(rows).dropna().count() == 1_200
+@pytest.mark.parametrize("broadcast_rows", [10, 100_000])
+def test_a_thousand_categories_that_decide_the_label_are_all_separated(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("spendcast.operators.lookups.MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = with_segments(spark, [(who, str(who % 1000), who % 2) for who in range(6000)])
+    model = WithCategories(BoostedTrees(rounds=1, feature_share=1), ["segment"]).fit(rows)
+    assert auc_of(model.score(rows.where("customer_id < 1000"))) == 1
+
+
+def test_a_single_null_is_a_category_and_no_row_sees_its_own_label(spark):
+    fitted = {}
+
+    class Recorder:
+        def fit(self, train, valid=None):
+            fitted.update((row.segment, row.features[-1]) for row in train.collect())
+
+    rows = with_segments(spark, [(1, None, 1), (2, "", 0)])
+    model = WithCategories(Recorder(), ["segment"], smoothing=1).fit(rows)
+    assert fitted == {None: 0.5, "": 0.5}
+    rated = model.rates.append_to(rows.union(with_segments(spark, [(3, "new", None)])))
+    assert {row.segment: row.features[-1] for row in rated.collect()} == {None: 0.75, "": 0.25, "new": 0.5}
 
 
 def test_the_network_learns_the_signal_and_copes_with_a_huge_customer(train, unseen):
@@ -136,19 +183,22 @@ def test_the_network_learns_the_signal_and_copes_with_a_huge_customer(train, uns
 
 
 def test_an_early_stopped_network_trains_on_while_the_validation_auc_rises(train, unseen):
-    first_stretch = NeuralNet(embedding_size=3, iterations=2).fit(train)
+    first_stretch = NeuralNet(embedding_size=3, iterations=2, patience=None).fit(train)
     stopped = NeuralNet(embedding_size=3, iterations=8, patience=2).fit(train, unseen)
     assert auc_of(stopped.score(unseen)) > auc_of(first_stretch.score(unseen))
 
 
 @pytest.mark.parametrize("learner", [BoostedTrees(patience=1), NeuralNet(patience=1)])
 def test_learners_refuse_to_fit_without_the_rows_they_need(train, learner):
-    with pytest.raises(ValueError, match="needs validation rows"):
-        learner.fit(train)
     with pytest.raises(ValueError, match="no training rows"):
         learner.fit(train.limit(0), train)
 
 
+def test_early_stopped_trees_need_validation_rows(train):
+    with pytest.raises(ValueError, match="needs validation rows"):
+        BoostedTrees(patience=1).fit(train)
+
+
 def test_an_embedding_keeps_what_correlated_features_share(spark):
     random = np.random.default_rng(3)
     hidden = random.normal(size=(300, 2))
@@ -160,8 +210,7 @@ def test_an_embedding_keeps_what_correlated_features_share(spark):
 
 
 def test_regressors_rank_spenders_and_report_their_own_error(train, unseen):
-    regressors = standard_regressors()
-    regressors["boosted_trees"].setMaxIter(4)
+    regressors = standard_regressors(rounds=4)
     compared = compare_regressors(train, unseen, regressors).toPandas()
     assert compared["model_name"].value_counts().to_dict() == dict.fromkeys(regressors, 400)
     for _, rows in compared.groupby("model_name"):
@@ -177,6 +226,23 @@ def test_every_customer_is_scored_once_by_a_model_that_never_saw_them(train):
     assert folds.split_counts is None
 
 
+def test_separate_validation_rows_are_neither_trained_on_nor_held_out(train):
+    validated = []
+
+    class Watcher(Memoriser):
+        def fit(self, train, valid=None):
+            validated.append(sorted(row.customer_id for row in valid.collect()))
+            return super().fit(train)
+
+    nested = nested_stopping(Watcher(), train.where("customer_id < 30"), folds=3)
+    scores = nested.scores.toPandas()
+    validation = scores[scores["role"] == "validation"]
+    assert len(scores) == 60 and not scores["probability"].any()
+    assert list(validation["fold"]) == list(validation["model_no"] % 3 + 1)
+    assert sorted(validated) == sorted(sorted(rows["customer_id"]) for _, rows in validation.groupby("model_no"))
+    assert (nested.validation_auc, nested.held_out_auc, nested.optimism) == (0.5, 0.5, 0)
+
+
 def test_after_a_stop_only_the_unfinished_folds_of_the_same_rows_are_fitted(train, tmp_path):
     few, progress = train.where("customer_id < 30"), str(tmp_path)
     with pytest.raises(InterruptedError):
@@ -208,10 +274,29 @@ def test_ablation_shows_which_group_matters(train):
 
 def test_the_search_keeps_only_changes_that_raise_the_auc(train):
     candidates = {"signal": ["signal"], "signal again": ["signal"], "everything": ["signal", "noise"]}
-    rounds = search_features(BoostedTrees(rounds=1), train, NAMES, ["noise"], candidates, folds=2)
-    assert rows_of(rounds, "round_no", "action", "kept", "selected") == [
+    trials = search_features(BoostedTrees(rounds=1), train, NAMES, ["noise"], candidates, folds=2)
+    assert rows_of(trials, "trial_no", "action", "kept", "selected") == [
         (0, "start", True, ["noise"]),
         (1, "add", True, ["signal", "noise"]),
         (2, "drop", False, ["signal", "noise"]),
         (3, "drop", False, ["signal", "noise"]),
     ]
+
+
+def test_the_search_tries_a_candidate_again_after_a_later_change(spark):
+    class Summer:
+        def fit(self, train, valid=None):
+            return self
+
+        def score(self, rows):
+            return rows.withColumn("probability", F.expr("aggregate(features, 0D, (total, x) -> total + x)"))
+
+    rows = spark.range(40).selectExpr("id AS customer_id", "array(id % 2D, -9 * (id % 2D) + id) AS features")
+    rows = rows.withColumn("label", (F.col("customer_id") % 2).cast("int"))
+    trials = search_features(Summer(), rows, ["good", "bad"], ["bad"], {"bad": ["bad"], "good": ["good"]}, folds=2)
+    assert rows_of(trials, "trial_no", "round_no", "action", "candidate", "kept")[1:] == [
+        (1, 1, "drop", "bad", False),
+        (2, 1, "add", "good", True),
+        (3, 2, "drop", "bad", True),
+        (4, 2, "drop", "good", False),
+    ]
