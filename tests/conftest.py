@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.features import snapshots
 from spendcast.operators.blocks import GROUP_ROWS_SETTING
 from spendcast.session import build_session
 from tests.builders import LEDGER, order_lines
@@ -58,3 +59,19 @@ def either_route(request: pytest.FixtureRequest) -> None:
 @pytest.fixture(scope="session")
 def ledger(spark: SparkSession) -> DataFrame:
     return order_lines(spark, LEDGER)
+
+
+@pytest.fixture(scope="module")
+def shared_features() -> Iterator[None]:
+    """Build the features of a log, months and spec only once for all tests of a module."""
+    build, built = snapshots.customer_features, {}
+
+    def once(lines: DataFrame, months: list[str], features: snapshots.FeatureSet) -> DataFrame:
+        key = repr((lines.semanticHash(), list(months), features))
+        if key not in built:
+            built[key] = build(lines, months, features)
+        return built[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(snapshots, "customer_features", once)
+        yield

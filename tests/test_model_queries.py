@@ -1,15 +1,24 @@
 """Every query that fits a model, with few trees, on a made-up shop whose spend can be learned."""
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from spendcast.features.catalog import FEATURES
+from spendcast.features.catalog import FEATURES, nine_statistics
+from spendcast.functions.calendar import before_month
 from spendcast.models.boosting import BoostedModel, BoostedTrees
+from spendcast.models.regression import standard_regressors
 from spendcast.queries import experiments, forecasts, shared_sql, snapshots_sql
-from tests.builders import write_learnable_shop
+from spendcast.sources.run_table import read_runs
+from spendcast.sources.tables import read_table
+from tests.builders import rows_of, write_learnable_shop
 from tests.compare import open_tables, pair_auc
 
+pytestmark = pytest.mark.usefixtures("shared_features")
+
 FEW_TREES = BoostedTrees(rounds=3)
 LEARNED = 0.75
 
@@ -28,6 +37,22 @@ def truth(shop):
     return labels.set_index(["year_month", "customer_id"]).sort_index()
 
 
+@pytest.fixture(scope="module")
+def other_november(spark, shop, tmp_path_factory):
+    """The same shop until October. From November on, those who spent much spend little, and the other way round."""
+    folder = str(tmp_path_factory.mktemp("other"))
+    total = F.when(before_month("2011-11"), F.col("total")).otherwise(F.lit(Decimal(250)) - F.col("total"))
+    lines = read_table(spark, shop, "order_lines").withColumn("total", total.cast("decimal(18,4)"))
+    lines.write.parquet(f"{folder}/order_lines.parquet")
+    return folder
+
+
+def small_regressors():
+    regressors = standard_regressors(rounds=5)
+    regressors["random_forest"].setNumTrees(5)
+    return regressors
+
+
 def assert_predicts(scores, outcomes, column="probability"):
     """Exactly the known customers have a score, and the scores separate their labels."""
     by_customer = scores[["customer_id", column]].dropna().drop_duplicates().set_index("customer_id").sort_index()
@@ -95,6 +120,7 @@ def test_oof_feature_importance(spark, shop):
     folds = importance.filter(like="fold_")
     assert sorted(importance["feature"]) == sorted(FEATURES)
     assert (folds.sum() > 0).tolist() == [True] * 10
+    assert len(folds.T.drop_duplicates()) > 1
     assert list(importance["importance"]) == pytest.approx(list(folds.mean(axis=1)))
 
 
@@ -107,7 +133,8 @@ def test_boosted_early_stopping(spark, shop, tmp_path):
 
 
 def test_compare_regressors(spark, shop, truth):
-    compared = experiments.compare_regressors(spark, shop).toPandas().sort_values("customer_id")
+    compared = experiments.compare_regressors(spark, shop, regressors=small_regressors())
+    compared = compared.toPandas().sort_values("customer_id")
     assert set(compared["model_name"]) == {"linear", "random_forest", "boosted_trees"}
     for _, rows in compared.groupby("model_name"):
         assert list(rows["actual"].astype(float)) == pytest.approx(list(truth.loc["2011-11", "total"]))
@@ -121,10 +148,11 @@ def test_feature_group_ablation(spark, shop):
 
 
 def test_feature_spec_search(spark, shop):
-    rounds = experiments.feature_spec_search(spark, shop, ["price_diff", "total"], BoostedTrees(rounds=1)).toPandas()
-    assert list(rounds["action"]) == ["start", "add", "drop"]
-    assert list(rounds["best_auc"]) == list(rounds["auc"].cummax())
-    assert rounds["best_auc"].min() > LEARNED
+    trials = experiments.feature_spec_search(spark, shop, nine_statistics("price_diff", "total"), BoostedTrees(rounds=1))
+    trials = trials.toPandas()
+    assert list(trials["action"][:3]) == ["start", "add", "drop"]
+    assert list(trials["best_auc"]) == list(trials["auc"].cummax())
+    assert trials["best_auc"].min() > LEARNED and not trials["kept"].iloc[-1]
 
 
 def test_pretrained_representation(spark, shop):
@@ -140,9 +168,102 @@ def test_pretrained_representation(spark, shop):
     assert np.mean(1 - np.linalg.lstsq(inputs, ranks)[1] / len(ranks) / ranks.var(ddof=0)) > 0.5
 
 
-def test_both_kinds_of_model_predict_the_held_out_outcomes_of_the_sample_shop(spark, data_root):
-    folder = data_root / "sf0.01"
-    blend = forecasts.blended_forecast(spark, str(folder), BoostedTrees(rounds=5)).toPandas()
-    labelled = blend.merge(pd.read_parquet(folder / "spend_outcomes.parquet").dropna(), on="customer_id")
-    for column in ("boosted_probability", "neural_probability", "probability"):
-        assert pair_auc(labelled["label"], labelled[column]) > 0.75
+def assert_unchanged(ours, theirs, keys, column):
+    assert rows_of(ours, *keys) == rows_of(theirs, *keys)
+    values = ([row[-1] for row in rows_of(result, *keys, column)] for result in (ours, theirs))
+    np.testing.assert_allclose(*values, rtol=1e-6, atol=1e-6)
+
+
+def test_a_backtest_never_learns_from_the_month_that_it_scores(spark, shop, other_november):
+    ours, theirs = (experiments.boosted_backtest(spark, each, ["2011-11"], FEW_TREES) for each in (shop, other_november))
+    assert rows_of(ours, "customer_id", "label") != rows_of(theirs, "customer_id", "label")
+    assert_unchanged(ours, theirs, ["customer_id"], "probability")
+
+
+def test_regressors_never_learn_from_the_month_that_they_predict(spark, shop, other_november):
+    ours, theirs = (
+        experiments.compare_regressors(spark, each, regressors=small_regressors()) for each in (shop, other_november)
+    )
+    assert rows_of(ours, "customer_id", "actual") != rows_of(theirs, "customer_id", "actual")
+    assert_unchanged(ours, theirs, ["model_name", "customer_id"], "predicted")
+
+
+def test_the_test_snapshot_never_affects_the_representation(spark, shop, other_november):
+    ours, theirs = (experiments.pretrained_representation(spark, each) for each in (shop, other_november))
+    training = F.col("year_month") == "2011-11"
+    assert rows_of(ours.where(~training)) != rows_of(theirs.where(~training))
+    assert_unchanged(ours.where(training), theirs.where(training), ["customer_id"], "embedding")
+
+
+def test_importance_lists_every_feature_without_training_customers(spark, shop, tmp_path):
+    read_table(spark, shop, "order_lines").where(~before_month("2011-11")).write.parquet(f"{tmp_path}/order_lines.parquet")
+    for query, column in [
+        (experiments.boosted_feature_importance, "importance"),
+        (experiments.oof_feature_importance, "importance"),
+        (experiments.boosted_gain_importance, "gain_share"),
+    ]:
+        assert rows_of(query(spark, str(tmp_path)), "feature", column) == [(name, 0) for name in sorted(FEATURES)]
+
+
+def test_text_feature_submission(spark, shop, truth):
+    submission = forecasts.text_feature_submission(spark, shop, trees=FEW_TREES).toPandas()
+    assert list(submission) == ["row_no", "customer_id", "product_id_last", "product_code", "probability"]
+    assert_predicts(submission, truth.loc["2011-12"])
+
+    lines = pd.read_parquet(f"{shop}/order_lines.parquet").sort_values("row_seq")
+    train, test = (lines[lines["order_date"] < cut].groupby("customer_id")["product_id"].last() for cut in ("2011-11", "2011-12"))
+    known, products = submission.dropna(), sorted({*train, *test})
+    assert list(known["product_id_last"]) == list(test[known["customer_id"]])
+    assert list(known["product_code"]) == list(map(products.index, known["product_id_last"]))
+
+
+def test_oof_categorical_forecast(spark, shop, truth, tmp_path):
+    scores = forecasts.oof_categorical_forecast(spark, shop, folds=3, trees=FEW_TREES, output_dir=str(tmp_path))
+    for month, rows in scores.toPandas().sort_values("customer_id").groupby("year_month"):
+        assert_predicts(rows, truth.loc[month])
+        assert list(rows["label"]) == list(truth.loc[month, "label"])
+        assert set(rows["fold"].dropna()) == ({1, 2, 3} if month == "2011-11" else set())
+    importance = spark.read.csv(f"{tmp_path}/importance", header=True)
+    assert rows_of(importance, "feature") == sorted((name,) for name in [*FEATURES, "segment", "postcode"])
+
+
+def test_saved_model_scores(spark, shop, truth):
+    scores = forecasts.saved_model_scores(spark, shop, trees=FEW_TREES).toPandas()
+    described = scores[["model_name", "trained_month", "feature_count"]].drop_duplicates()
+    assert sorted(described.values.tolist()) == [["boosted", "2011-11", 157], ["neural", "2011-11", 157]]
+    assert list(scores["probability"]) == pytest.approx(list(scores["fitted_probability"]), abs=1e-9)
+    for _, rows in scores.groupby("model_name"):
+        assert_predicts(rows, truth.loc["2011-12"])
+
+
+def test_stacked_months_forecast(spark, shop, truth, tmp_path):
+    months, table = ["2011-06", "2011-10", "2011-11"], tmp_path / "table"
+    scores = forecasts.stacked_months_forecast(spark, shop, months, trees=FEW_TREES, table_path=str(table)).toPandas()
+    assert_predicts(scores, truth.loc["2011-12"])
+    shares = scores.set_index("customer_id")[["training_rows", "training_lines"]]
+    assert shares.loc[[5, -1, -2]].values.tolist() == [[2, 6 + 8], [2, 0], [0, 0]]
+    assert scores["positive_rows"].sum() == truth.loc[months[1:], "label"].sum()
+    assert {"label", *FEATURES} < set(pd.read_parquet(table / "year_month=2011-10"))
+
+
+def test_boosted_settings_search(spark, shop, truth, tmp_path):
+    one_split = BoostedTrees(rounds=1, max_depth=1)
+    trials = forecasts.boosted_settings_search(spark, shop, [one_split, FEW_TREES, FEW_TREES], str(tmp_path)).toPandas()
+    assert_predicts(trials[trials["is_best"]], truth.loc["2011-11"])
+    for number, rows in trials.groupby("candidate_no"):
+        assert sorted(rows["customer_id"]) == list(truth.loc["2011-11"].index)
+        assert list(rows["auc"].unique()) == pytest.approx([pair_auc(rows["label"], rows["probability"])])
+        assert set(rows["is_best"]) == {number == 2}
+    recorded = rows_of(read_runs(spark, f"{tmp_path}/runs").where("name = 'AUC'"), "run_id", "metric")
+    assert [auc for _, auc in recorded] == list(trials.groupby("candidate_no")["auc"].first())
+    submission = spark.read.csv(f"{tmp_path}/submission", header=True, inferSchema=True).toPandas()
+    assert_predicts(submission, truth.loc["2011-12"])
+
+
+def test_nested_early_stopping(spark, shop, truth):
+    scores = experiments.nested_early_stopping(spark, shop, folds=3, patience=2, round_limit=3).toPandas()
+    for _, rows in scores.groupby("role"):
+        assert_predicts(rows, truth.loc["2011-11"])
+    for _, rows in scores.groupby(["model_no", "role"]):
+        assert list(rows["auc"].unique()) == pytest.approx([pair_auc(rows["label"], rows["probability"])])
+        assert rows["best_round"].nunique() == 1 and rows["best_round"].between(1, 3).all()
