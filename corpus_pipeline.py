@@ -57,10 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to `documents`.
+
+    Each result is written as Parquet to the shared folder and read again, and removed once the next one is stored.
+    """
     docs = read_corpus_table(spark, sf_dir)
     *earlier, (last_name, last_stage) = STAGES
-    with Scratch() as scratch:
+    with Scratch() as previous, Scratch() as current:
         for name, stage in earlier:
-            docs = scratch.store(stage(spark, docs, sf_dir), name)
+            docs = current.store(stage(spark, docs, sf_dir), name)
+            previous.close()
+            previous, current = current, previous
         return keep(last_stage(spark, docs, sf_dir), last_name)
