@@ -68,7 +68,8 @@ def label_encode(df: DataFrame, columns: Sequence[str], codes: DataFrame | None
     coded = df.withColumns({name: F.array(name) for name in columns})
     for name in columns:
         lookup = codes.where(F.col("feature") == name).select(F.array("category"), "code").toDF(name, "_code")
-        coded = salted_join(coded, lookup, [name], "left").withColumn(name, F.coalesce("_code", F.lit(-1))).drop("_code")
+        coded = salted_join(coded, lookup, [name], "left")
+        coded = coded.withColumn(name, F.coalesce("_code", F.lit(-1))).drop("_code")
     return coded.select(*df.columns)
 
 

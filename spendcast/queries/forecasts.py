@@ -30,7 +30,9 @@ NETWORK = NeuralNet()
 
 SPEC_WITH_LAST_PRODUCT: Spec = {**DEFAULT_SPEC, "product_id": (*DEFAULT_SPEC["product_id"], "last")}
 PAST_MONTHS = tuple(month_range("2010-01", TRAINING_MONTH))
-CANDIDATE_TREES = tuple(BoostedTrees(max_depth=depth, learning_rate=rate) for depth in (3, 5, 7) for rate in (0.05, 0.1))
+CANDIDATE_TREES = tuple(
+    BoostedTrees(max_depth=depth, learning_rate=rate) for depth in (3, 5, 7) for rate in (0.05, 0.1)
+)
 
 
 def baseline_submission(
@@ -128,7 +130,10 @@ def stacked_months_forecast(
 
 
 def boosted_settings_search(
-    spark: SparkSession, data_dir: str, candidates: Sequence[BoostedTrees] = CANDIDATE_TREES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    candidates: Sequence[BoostedTrees] = CANDIDATE_TREES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Each candidate setting's scores and AUC on the last closed month. The winner is refitted and forecasts."""
     lines, template = read_table(spark, data_dir, "order_lines"), read_template(spark, _template_path(data_dir))

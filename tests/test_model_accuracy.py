@@ -95,7 +95,8 @@ def test_categories_help_without_leaking(run, outcome_auc):
 
 def test_reported_aucs(run):
     assert 0.65 <= run(partial(experiments.boosted_early_stopping, round_limit=6))["valid_auc"].max() < LEAKED
-    assert run(partial(experiments.feature_group_ablation, learner=BoostedTrees(rounds=2)))["auc"].between(0.65, LEAKED).all()
+    ablation = run(partial(experiments.feature_group_ablation, learner=BoostedTrees(rounds=2)))
+    assert ablation["auc"].between(0.65, LEAKED).all()
 
 
 def test_regressors(run):

@@ -148,8 +148,8 @@ def test_feature_group_ablation(spark, shop):
 
 
 def test_feature_spec_search(spark, shop):
-    trials = experiments.feature_spec_search(spark, shop, nine_statistics("price_diff", "total"), BoostedTrees(rounds=1))
-    trials = trials.toPandas()
+    candidates = nine_statistics("price_diff", "total")
+    trials = experiments.feature_spec_search(spark, shop, candidates, BoostedTrees(rounds=1)).toPandas()
     assert list(trials["action"][:3]) == ["start", "add", "drop"]
     assert list(trials["best_auc"]) == list(trials["auc"].cummax())
     assert trials["best_auc"].min() > LEARNED and not trials["kept"].iloc[-1]
@@ -175,7 +175,9 @@ def assert_unchanged(ours, theirs, keys, column):
 
 
 def test_a_backtest_never_learns_from_the_month_that_it_scores(spark, shop, other_november):
-    ours, theirs = (experiments.boosted_backtest(spark, each, ["2011-11"], FEW_TREES) for each in (shop, other_november))
+    ours, theirs = (
+        experiments.boosted_backtest(spark, each, ["2011-11"], FEW_TREES) for each in (shop, other_november)
+    )
     assert rows_of(ours, "customer_id", "label") != rows_of(theirs, "customer_id", "label")
     assert_unchanged(ours, theirs, ["customer_id"], "probability")
 
@@ -196,7 +198,8 @@ def test_the_test_snapshot_never_affects_the_representation(spark, shop, other_n
 
 
 def test_importance_lists_every_feature_without_training_customers(spark, shop, tmp_path):
-    read_table(spark, shop, "order_lines").where(~before_month("2011-11")).write.parquet(f"{tmp_path}/order_lines.parquet")
+    newcomers = read_table(spark, shop, "order_lines").where(~before_month("2011-11"))
+    newcomers.write.parquet(f"{tmp_path}/order_lines.parquet")
     for query, column in [
         (experiments.boosted_feature_importance, "importance"),
         (experiments.oof_feature_importance, "importance"),
@@ -211,7 +214,8 @@ def test_text_feature_submission(spark, shop, truth):
     assert_predicts(submission, truth.loc["2011-12"])
 
     lines = pd.read_parquet(f"{shop}/order_lines.parquet").sort_values("row_seq")
-    train, test = (lines[lines["order_date"] < cut].groupby("customer_id")["product_id"].last() for cut in ("2011-11", "2011-12"))
+    histories = (lines[lines["order_date"] < month] for month in ("2011-11", "2011-12"))
+    train, test = (history.groupby("customer_id")["product_id"].last() for history in histories)
     known, products = submission.dropna(), sorted({*train, *test})
     assert list(known["product_id_last"]) == list(test[known["customer_id"]])
     assert list(known["product_code"]) == list(map(products.index, known["product_id_last"]))

@@ -119,7 +119,8 @@ def test_baseline_backtest(spark, run):
 
 
 def test_baseline_from_order_tables(run):
-    orders = [(key, who, datetime(2000, month, 1)) for key, who, month in [(1, 7, 10), (2, 7, 11), (3, 7, 12), (4, 8, 11)]]
+    placed = [(1, 7, 10), (2, 7, 11), (3, 7, 12), (4, 8, 11)]
+    orders = [(key, who, datetime(2000, month, 1)) for key, who, month in placed]
     items = [(1, 1.0, "N"), (2, 60_000.0, "N"), (2, 10_000.0, "R"), (2, nan, "N"), (3, 100_000.006, "r")]
     items += [(3, 1e14, "N"), (4, 90_000.0, "N"), (9, 5.0, "N")]
     found = run(labels.baseline_from_order_tables, orders=orders, lineitem=items)
@@ -155,7 +156,7 @@ def test_positional_alignment(run, ledger):
 
 
 def test_segment_auc(run):
-    segments = [(1, "2011-12", "a"), (3, "2011-12", "a"), (3, "2011-12", "a"), (2, "2011-12", None), (4, "2011-11", "a")]
+    segments = [(1, "2011-12", "a"), *[(3, "2011-12", "a")] * 2, (2, "2011-12", None), (4, "2011-11", "a")]
     found = run(
         runs.segment_auc,
         submissions=[(1, who, score) for who, score in enumerate([0.2, 0.6, 0.3, 0.6, 0.9], 1)],
@@ -183,4 +184,4 @@ def test_snapshot_feature_summary(run, ledger):
 def test_feature_auc_screen(run, ledger):
     aucs = dict(run(snapshots.feature_auc_screen, ledger))
     assert len(aucs) == 157
-    assert [aucs[name] for name in ("total_sum", "total_count", "price_min", "order_ts_custom1_max")] == [0, 0.25, 0.5, 1]
+    assert {"total_sum": 0, "total_count": 0.25, "price_min": 0.5, "order_ts_custom1_max": 1}.items() <= aucs.items()
