@@ -22,6 +22,7 @@ class Chunking:
     """A line ends a chunk if the hash of the last `window` lines divides by `divisor` and the line before's doesn't.
 
     The second condition gives chunks two lines at least. A stretch without such a line is cut every `max_lines`.
+    A line that is left over forms a further chunk together with the one before it, so that a copy leaves no stub.
     """
 
     window: int = 2
@@ -69,7 +70,7 @@ def _later_occurrences(docs: DataFrame, chunking: Chunking) -> DataFrame:
         suspects = scratch.store(chunks.join(broadcast_if_small(shared), "digest", "left_semi"), "suspect-chunks")
         firsts = scratch.store(suspects.groupBy("digest", "chunk").agg(F.min(place).alias("first")), "first-chunks")
         later = suspects.join(broadcast_if_small(firsts, F.octet_length("chunk")), ["digest", "chunk"])
-        lines = F.sort_array(F.flatten(F.collect_set(F.sequence("first_line", "last_line"))))
+        lines = F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line")))))
         return keep(later.where(place > F.col("first")).groupBy(*KEY).agg(lines.alias("removed")), "removed-lines")
 
 
@@ -118,4 +119,11 @@ def _spans(bounds: Column, max_lines: int) -> Column:
             firsts, lambda first: F.struct(first.alias("first"), (F.least(first + max_lines, end) - 1).alias("last"))
         )
 
-    return F.flatten(F.transform(indices(F.size(bounds) - 1), pieces))
+    def with_leftovers_attached(spans: Column) -> Column:
+        def attached(span: Column, at: Column) -> Column:
+            earlier = F.when(span.first == span.last, F.get(spans, at - 1).first)
+            return span.withField("first", F.coalesce(earlier, span.first))
+
+        return F.transform(spans, attached)
+
+    return bind(F.flatten(F.transform(indices(F.size(bounds) - 1), pieces)), with_leftovers_attached)

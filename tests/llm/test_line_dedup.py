@@ -17,14 +17,14 @@ def chunks_of(lines, chunking):
         return (value << by | value >> (64 - by)) % 2**64
 
     hashes = [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in lines]
-    rolling, was_marked, start = 0, True, 0
+    rolling, was_marked, before, start = 0, True, 0, 0
     for n, entering in enumerate(hashes):
         leaving = rotated(hashes[n - chunking.window], chunking.window) if n >= chunking.window else 0
         rolling = rotated(rolling, 1) ^ entering ^ leaving
         is_marked = (rolling - (rolling >> 63 << 64)) % chunking.divisor == 0
         if (is_marked and not was_marked) or n + 1 - start == chunking.max_lines or n + 1 == len(lines):
-            yield range(start, n + 1)
-            start = n + 1
+            yield range(before if start == n else start, n + 1)
+            before, start = start, n + 1
         was_marked = is_marked
 
 
@@ -35,7 +35,7 @@ def one_by_one(texts, chunking=Chunking()):
         for numbers in chunks_of(lines, chunking):
             chunk = tuple(lines[n] for n in numbers)
             if chunk in seen and sum(bool(spaced_words(line)) for line in chunk) > 1:
-                removed += numbers
+                removed = sorted({*removed, *numbers})
             seen.add(chunk)
         results[doc_id] = texts[doc_id] and "\n".join(x for n, x in enumerate(lines) if n not in removed), removed
     return results
@@ -64,12 +64,19 @@ def test_odd_texts_equal_a_sequential_pass(spark, no_broadcasts, chunking):
 def test_a_shifted_passage_goes_and_the_lines_around_it_stay(spark):
     passage = [prose(n, 8) for n in range(60)]
     own = {n: [f"own {n} {k}" for k in range(n + 1)] for n in range(8)}
-    found = by_id(remove_repeated_chunks(corpus(spark, {n: "\n".join(x[1:] + passage + x[:1]) for n, x in own.items()})))
+    texts = {n: "\n".join(lines[1:] + passage + lines[:1]) for n, lines in own.items()}
+    found = by_id(remove_repeated_chunks(corpus(spark, texts)))
     assert found[0].removed_lines == []
     for n in range(1, 8):
         assert len(found[n].removed_lines) >= 45 and set(own[n]) <= set(found[n].text.split("\n"))
 
 
+def test_a_copy_leaves_no_stub(spark):
+    texts = {n: "\n".join(f"{n % 20} {line}" for line in range(2 + n % 20)) for n in range(40)}
+    found = by_id(remove_repeated_chunks(corpus(spark, texts)))
+    assert {n: row.text for n, row in found.items()} == {n: text * (n < 20) for n, text in texts.items()}
+
+
 def test_equal_digests_alone_remove_nothing(spark, monkeypatch):
     real = F.xxhash64
     monkeypatch.setattr(F, "xxhash64", lambda *cols: F.lit(0) if isinstance(cols[0], str) else real(*cols))
