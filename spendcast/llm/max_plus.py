@@ -33,7 +33,8 @@ def best_path(chain: Sequence[Matrix], first: int, last: int) -> list[tuple[int,
     path = []
     for matrix, prefix in zip(reversed(chain), reversed(prefixes), strict=True):
         so_far = {state: score for _, state, score in prefix}
-        _, entry = max((so_far[start] + score, start) for start, end, score in matrix if end == last and start in so_far)
+        arriving = [(start, score) for start, end, score in matrix if end == last and start in so_far]
+        _, entry = max((so_far[start] + score, start) for start, score in arriving)
         path.append((entry, last))
         last = entry
     return path[::-1]

@@ -48,7 +48,7 @@ def test_odd_rows_in_both_tables(spark, no_broadcasts):
     benchmark += [(1, None), (2, "?!"), (3, "la la"), (4, "éé"), (5, "漢字かな s"), (6, "never seen")]
     edges = ["-".join(words).upper(), " ".join(words[:9]), " ".join(words[9:18]), " ".join(words[20:])]
     texts = dict(enumerate([*ODD_TEXTS, *edges]))
-    found = find_contamination(with_clashing_columns(corpus(spark, texts)), with_clashing_columns(items(spark, benchmark)))
+    found = find_contamination(*map(with_clashing_columns, (corpus(spark, texts), items(spark, benchmark))))
     actual = {i: (row.n_words, list(map(tuple, row.spans)), row.item_ids) for i, row in by_id(found).items()}
     assert actual == by_sliding(texts, benchmark)
 

@@ -33,7 +33,8 @@ def sample_articles(sample_dir):
 
 def test_sample_pages_give_their_articles(spark, sample_dir, sample_articles):
     found = by_id(page_texts(spark, sample_dir), "page_id")
-    assert {i: (row.text, row.n_chars) for i, row in found.items()} == {i: (t, len(t)) for i, t in sample_articles.items()}
+    assert {i: row.text for i, row in found.items()} == sample_articles
+    assert all(row.n_chars == len(row.text) for row in found.values())
 
 
 def test_wrappers_find_the_sample_articles_without_telling_markup(spark, sample_dir, sample_articles):
@@ -108,10 +109,11 @@ def test_a_page_with_more_elements_than_slots_loses_nothing():
 
 
 PIECES = "<div> </div> <p> </p> <li> <svg> </svg> <nav> <article> <h1> <td> < > <!-- = \" ' & a b".split()
+SOUPS = st.lists(st.sampled_from([*PIECES, "<a href=x>", " "]), max_size=40).map("".join)
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*PIECES, "<a href=x>", " "]), max_size=40).map("".join), min_size=2, max_size=2))
+@given(st.lists(SOUPS, min_size=2, max_size=2))
 def test_tag_soup_gives_trimmed_blocks(soups):
     wrapper = Slot.loads(merge(*(outline(parse(soup)) for soup in soups)).dumps())
     assert all(block and block == " ".join(block.split()) for block in main_blocks(parse(soups[0]), wrapper))
