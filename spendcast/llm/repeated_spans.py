@@ -28,7 +28,7 @@ from spendcast.llm.batches import flat_bytes, offsets_of, portions, ranges, whol
 from spendcast.llm.documents import KEY, keyed
 from spendcast.llm.expressions import bind, indices
 from spendcast.llm.run_length_index import repeated_windows
-from spendcast.llm.scratch import Scratch, broadcast_if_small, keep
+from spendcast.llm.scratch import Scratch, keep
 
 MIN_BYTES = 100
 ANCHOR_SEGMENTS = 2048
@@ -63,7 +63,7 @@ def remove_repeated_spans(
         per_document = reduce(DataFrame.union, found).repartition(*KEY).groupBy(*KEY)
         removed = keep(per_document.agg(bind(ordered, _maximal_runs).alias("spans")), "repeated-spans")
 
-    marked = texts.join(broadcast_if_small(removed, 32 * F.size("spans")), KEY, "left")
+    marked = texts.join(removed, KEY, "left")
     return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
         "doc_id",
         "text_key",
@@ -78,19 +78,19 @@ def _judge(passages: DataFrame, window: int, gram: int, limit: int, scratch: Scr
     anchors = _segments(passages, window, gram, with_places=False)
     shared = scratch.store(_weights(anchors).select("anchor"), "shared-anchors")
     segments = _segments(passages, window, gram, with_places=True)
-    suspects = scratch.store(segments.join(broadcast_if_small(shared), "anchor", "left_semi"), "suspect-segments")
+    suspects = scratch.store(segments.join(shared, "anchor", "left_semi"), "suspect-segments")
 
     place = F.struct(*KEY, "start", "offset")
     variants = suspects.groupBy("anchor", "digest", "length", "periodic")
     variants = scratch.store(variants.agg(F.min(place).alias("first"), F.count("*").alias("copies")), "variants")
-    copied = broadcast_if_small(variants.where("copies > 1").select("anchor", "digest", "first"))
+    copied = variants.where("copies > 1").select("anchor", "digest", "first")
     later = suspects.join(copied, ["anchor", "digest"]).where(place > F.col("first"))
     copies = later.select(*KEY, "start", (F.col("start") + F.col("length")).alias("end"))
 
-    contested = variants.join(broadcast_if_small(scratch.store(_weights(variants), "contested-anchors")), "anchor")
+    contested = variants.join(scratch.store(_weights(variants), "contested-anchors"), "anchor")
     is_crowded = (F.col("weight") > limit) & F.lit(gram < window)
     wanted = contested.select("first.*", "length", "anchor", is_crowded.alias("crowded"))
-    fetched = scratch.store(_with_bytes(wanted, passages, scratch), "contested-segments")
+    fetched = scratch.store(_with_bytes(wanted, passages), "contested-segments")
     spans = scratch.store(copies.union(_long_matches(fetched.where("NOT crowded"), window)), "matched-spans")
     return spans, fetched.where("crowded").select(*KEY, "offset", "data")
 
@@ -128,10 +128,10 @@ def _places(found: Segments, passages: pa.RecordBatch, data: memoryview, bounds:
     }
 
 
-def _with_bytes(wanted: DataFrame, passages: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_bytes(wanted: DataFrame, passages: DataFrame) -> DataFrame:
     """The wanted segments as passages of their own, with `anchor` and `crowded`."""
     cuts = F.collect_list(F.struct("anchor", "crowded", "start", "length")).alias("cuts")
-    orders = scratch.store(wanted.repartition(*KEY, "offset").groupBy(*KEY, "offset").agg(cuts), "wanted-segments")
+    orders = wanted.repartition(*KEY, "offset").groupBy(*KEY, "offset").agg(cuts)
 
     def fetch(cut: Column) -> Column:
         data = F.substring("data", cut.start - F.col("offset") + 1, cut.length)
@@ -139,7 +139,7 @@ def _with_bytes(wanted: DataFrame, passages: DataFrame, scratch: Scratch) -> Dat
             cut.anchor.alias("anchor"), cut.crowded.alias("crowded"), cut.start.alias("offset"), data.alias("data")
         )
 
-    joined = passages.join(broadcast_if_small(orders, 48 * F.size("cuts")), [*KEY, "offset"])
+    joined = passages.join(orders, [*KEY, "offset"])
     return joined.select(*KEY, F.inline(F.transform("cuts", fetch)))
 
 
