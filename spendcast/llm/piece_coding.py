@@ -8,8 +8,8 @@ so it is backtraced where it is read. The ids are those of the SentencePiece lib
 
 from __future__ import annotations
 
-import codecs
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,16 @@ _MATRIX = pa.list_(pa.struct([("entry", pa.int32()), ("exit", pa.int32()), ("sco
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, giant_bytes: int = 32_768, chunk_bytes: int = 4096, fan_in: int = 256
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    decode_again: bool = False,
+    giant_bytes: int = 32_768,
+    chunk_bytes: int = 4096,
+    fan_in: int = 256,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `text_key` and `token_ids`, without begin and end tokens.
 
+    `decode_again` adds `decoded`, the text of those ids, without a second Python worker beside each encoder.
     Texts of more than `giant_bytes` are cut every `chunk_bytes`; no setting changes the result. Null and empty
     texts have no tokens, and the strings of special tokens are ordinary text. Repeated rows and null ids are encoded
     like all others, an empty corpus gives no rows, and other input columns are ignored.
@@ -43,9 +49,8 @@ def encode_documents(
     if chunk_bytes < margin or giant_bytes < 0 or fan_in < 2:
         raise ValueError(f"chunks need at least {margin} bytes, and the scan a fan-in of at least 2")
     texts, is_giant = keyed(docs), F.octet_length("text") > giant_bytes
-    whole = texts.where(~is_giant).select(
-        "doc_id", "text_key", _backtrace(model_input(F.col("text")), vocabulary).alias("token_ids")
-    )
+    single = texts.where(~is_giant).select("doc_id", "text_key", model_input(F.col("text")).alias("data"))
+    whole = _backtraced(single, vocabulary, decode_again)
 
     chunks = keep(_distinct_chunks(texts.where(is_giant), chunk_bytes, margin), "text-chunks")
     longest = (chunks.agg(F.max("part")).first()[0] or 0) + 1
@@ -57,14 +62,15 @@ def encode_documents(
     skipped, borrowed = F.col("entry") % OVERHANGS, F.col("exit") % OVERHANGS
     own = F.substring(F.concat("body", "after"), skipped + 1, F.length("body") - skipped + borrowed)
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("part", "token_ids"))).token_ids)
+    bounded = chunks.join(broadcast_if_small(states), [*KEY, "part"])
     giants = (
-        chunks.join(broadcast_if_small(states), [*KEY, "part"])
-        .select("doc_id", "text_key", "copies", "part", _backtrace(own, vocabulary).alias("token_ids"))
+        _backtraced(bounded.select("doc_id", "text_key", "copies", "part", own.alias("data")), vocabulary, False)
         .groupBy("doc_id", "text_key", "copies")
         .agg(in_order.alias("token_ids"))
-        .withColumn("copy", F.explode(indices(F.col("copies"))))
     )
-    return whole.unionByName(giants.select(*whole.columns))
+    if decode_again:
+        giants = giants.withColumn("decoded", decode_tokens(F.col("token_ids"), vocabulary))
+    return whole.unionByName(giants.withColumn("copy", F.explode(indices(F.col("copies")))).select(*whole.columns))
 
 
 def decode_tokens(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -119,21 +125,27 @@ def _transfer_matrix(chunk: Column, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(matrices, MATRIX_TYPE)(chunk)
 
 
-def _backtrace(data: Column, vocabulary: Vocabulary) -> Column:
-    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lattice = Lattice(vocabulary)
-        for texts in batches:
-            encoded = [lattice.encode(texts[rows]) for rows in text_portions(texts, _PORTION_BYTES)]
-            yield pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+def _backtraced(chunks: DataFrame, vocabulary: Vocabulary, decode_again: bool) -> DataFrame:
+    """Replace `data`, which starts and ends at token boundaries, by `token_ids`. Results leave portion by portion."""
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice, decoder = Lattice(vocabulary), _Decoder(vocabulary) if decode_again else None
+        for batch in batches:
+            for rows in text_portions(batch["data"], _PORTION_BYTES):
+                token_ids = lattice.encode(batch["data"][rows])
+                encoded = batch[rows].drop_columns("data").append_column("token_ids", token_ids)
+                yield encoded.append_column("decoded", decoder.decode(token_ids)) if decoder else encoded
 
-    return F.arrow_udf(tokens, "array<int>")(data)
+    added = "token_ids array<int>, decoded string" if decode_again else "token_ids array<int>"
+    return chunks.mapInArrow(trace, f"{chunks.drop('data').schema.toDDL()}, {added}")
 
 
 class _Decoder:
     """Joins surfaces. The first token that shows takes its form without the leading space that encoding added."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._size = len(vocabulary.surfaces)
+        self._processor, self._size = vocabulary.processor, len(vocabulary.surfaces)
+        self._is_byte = np.isin(np.arange(self._size + 1), vocabulary.byte_ids)
         self._shows = np.array([bool(surface) for surface in vocabulary.surfaces] + [False])
         opening = [vocabulary.processor.decode([token]).encode() for token in range(self._size)]
         for token in vocabulary.byte_ids:
@@ -145,18 +157,15 @@ class _Decoder:
         flat = pc.list_flatten(lists)
         if pc.any(pc.or_(pc.less(flat, 0), pc.greater_equal(flat, self._size))).as_py():
             raise ValueError(f"token ids must lie between 0 and {self._size - 1}")
-        ids = flat.fill_null(self._size).to_numpy().copy()
+        plain = flat.fill_null(self._size).to_numpy()
+        ids = plain.copy()
         showing = np.append(np.flatnonzero(self._shows[ids]), len(ids))
         first = showing[np.searchsorted(showing, bounds[:-1])]
         ids[first[first < bounds[1:]]] += self._size + 1
         surfaces = pa.ListArray.from_arrays(bounds.astype(np.int32), self._forms.take(ids))
-        joined = pc.binary_join(surfaces, pa.scalar(b""))
-        try:
-            return joined.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([_with_replacements(data) for data in joined.to_pylist()], pa.string())
-
-
-def _with_replacements(data: bytes) -> str:
-    escaped = codecs.decode(data, "utf-8", "surrogateescape")
-    return escaped.translate(dict.fromkeys(range(0xDC80, 0xDD00), "�"))
+        if not (~self._shows[plain[:-1]] & self._is_byte[plain[1:]]).any():
+            with suppress(pa.ArrowInvalid):
+                return pc.binary_join(surfaces, pa.scalar(b"")).cast(pa.string())
+        # Byte tokens that form no character, or that a control token interrupts, are left to the model's own rules.
+        present = ([token for token in tokens or () if token is not None] for tokens in lists.to_pylist())
+        return pa.array([self._processor.decode(tokens) if tokens else "" for tokens in present], pa.string())

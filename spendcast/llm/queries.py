@@ -14,7 +14,7 @@ from spendcast.llm.html_extraction import extract_main_text
 from spendcast.llm.licenses import scan_licenses
 from spendcast.llm.line_dedup import remove_repeated_chunks
 from spendcast.llm.near_duplicates import near_duplicate_groups
-from spendcast.llm.piece_coding import decode_tokens, encode_documents
+from spendcast.llm.piece_coding import encode_documents
 from spendcast.llm.quality import score_quality
 from spendcast.llm.repeated_spans import remove_repeated_spans
 from spendcast.llm.scratch import keep
@@ -94,7 +94,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None
 
 def encoded_and_verified(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id`, `n_tokens`, `token_ids`, the digest of the decoded text, and whether it hashes like the original."""
-    decoded = encode_documents(docs, vocabulary).withColumn("text", decode_tokens(F.col("token_ids"), vocabulary))
+    decoded = encode_documents(docs, vocabulary, decode_again=True).withColumnRenamed("decoded", "text")
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
