@@ -14,7 +14,7 @@ PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once. Inside an array lambda it would be computed per element."""
+    """`body(value)` with the value computed once. An array lambda would compute or copy it per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

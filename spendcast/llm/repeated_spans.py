@@ -69,7 +69,7 @@ def remove_repeated_spans(
         "text_key",
         F.length("data").cast("long").alias("n_bytes"),
         "spans",
-        _outside(F.col("data"), F.col("spans")).alias("kept"),
+        bind(F.col("data"), lambda data: _outside(data, F.col("spans"))).alias("kept"),
     )
 
 
@@ -133,14 +133,14 @@ def _with_bytes(wanted: DataFrame, passages: DataFrame) -> DataFrame:
     cuts = F.collect_list(F.struct("anchor", "crowded", "start", "length")).alias("cuts")
     orders = wanted.repartition(*KEY, "offset").groupBy(*KEY, "offset").agg(cuts)
 
-    def fetch(cut: Column) -> Column:
-        data = F.substring("data", cut.start - F.col("offset") + 1, cut.length)
+    def fetch(data: Column, cut: Column) -> Column:
+        own = F.substring(data, cut.start - F.col("offset") + 1, cut.length)
         return F.struct(
-            cut.anchor.alias("anchor"), cut.crowded.alias("crowded"), cut.start.alias("offset"), data.alias("data")
+            cut.anchor.alias("anchor"), cut.crowded.alias("crowded"), cut.start.alias("offset"), own.alias("data")
         )
 
-    joined = passages.join(orders, [*KEY, "offset"])
-    return joined.select(*KEY, F.inline(F.transform("cuts", fetch)))
+    fetched = bind(F.col("data"), lambda data: F.transform("cuts", lambda cut: fetch(data, cut)))
+    return passages.join(orders, [*KEY, "offset"]).select(*KEY, F.inline(fetched))
 
 
 def _long_matches(segments: DataFrame, window: int) -> DataFrame:
