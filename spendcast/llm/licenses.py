@@ -20,7 +20,7 @@ from spendcast.llm.expressions import PLAIN_WORD, ascii_lower, bind, find_words,
 from spendcast.llm.license_texts import PHRASES, TEMPLATES
 from spendcast.llm.scratch import constant_table, keep
 
-# Bounds the word counts that the driver receives and the template index that is broadcast.
+# Bounds the word counts that are collected and the template index that is broadcast.
 MAX_TEMPLATE_WORDS = 20_000
 
 # A block ends at a blank line, or where a line ends a sentence. So a hard-wrapped sentence stays in one block.

@@ -21,7 +21,7 @@ MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 
-# The driver receives one count per pattern of votes, so at most 3 ** MAX_RULES rows.
+# One count per pattern of votes is collected, so at most 3 ** MAX_RULES rows.
 MAX_RULES = 12
 
 # Signals that are the number of matches of a pattern.

@@ -21,7 +21,7 @@ from spendcast.functions.names import quoted
 from spendcast.operators.sequences import with_position
 from spendcast.sources.tables import small_table
 
-# Bounds the counts that the driver receives and the plan that is broadcast, whatever the number of rows.
+# Bounds the counts that are collected and the plan that is broadcast, whatever the number of rows.
 MAX_POINTS = 1 << 20
 
 
