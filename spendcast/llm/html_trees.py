@@ -19,6 +19,10 @@ FURNITURE_WORDS = frozenset(
     "popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
 
+# Words that make a header the article's own, and openings of class names that describe an element and don't name it.
+_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
+_MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
+
 _BLOCK_TAGS = FLOW_TAGS | FURNITURE_TAGS
 _BLOCK_TAGS |= set("address article caption center details div fieldset figcaption hgroup main section summary".split())
 _BLOCK_TAGS |= set("table tbody td tfoot th thead tr".split())
@@ -179,9 +183,11 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
     names = [*values.get("class", "").split(), *values.get("id", "").split()]
     label = " ".join([tag, *_NAME_WORD.findall(names[0] if names else "")])
-    words = _NAME_WORD.findall(" ".join([*names, values.get("role", "")]))
+    naming = (name for name in (*names, values.get("role", "")) if not name.startswith(_MODIFIERS))
+    words = {word.lower() for name in naming for word in _NAME_WORD.findall(name)}
+    marks |= FURNITURE_WORDS & words
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return label, marks | FURNITURE_WORDS.intersection(map(str.lower, words)), is_hidden
+    return label, marks - {"header"} if words & _ARTICLE_WORDS else marks, is_hidden
 
 
 def _drop_furniture(element: Element, page_chars: int, in_article: bool) -> None:
@@ -196,7 +202,7 @@ def _drop_furniture(element: Element, page_chars: int, in_article: bool) -> None
 
 
 def _is_mislabelled(element: Element, page_chars: int, in_article: bool) -> bool:
-    """An article's own header with its headline, or a frame around the whole article, such as `with-sidebar`."""
+    """An article's own header with its headline, or a frame around the whole article, such as a form."""
     tags = {inner.tag for inner in element.descendants()}
     if in_article and element.furniture_marks == {"header"}:
         return not tags.isdisjoint(("h1", "h2", "h3"))

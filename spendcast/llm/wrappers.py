@@ -22,7 +22,9 @@ MAX_SLOTS = 512
 _PAGES_FOR_CONTAINER = 2
 _PAGES_FOR_PARAGRAPH = 5
 
+# The share of the varying text that makes a container the article: on its own, and if it also holds the headline.
 _ARTICLE_SHARE = 0.6
+_TITLED_SHARE = 0.35
 
 
 @dataclass(eq=False)
@@ -117,15 +119,13 @@ class _Reading:
         self._slot_of = {element: slot for slot in slots for element in slot.elements}
         self._varying: dict[Slot, float] = {}
         self._linked: dict[Slot, float] = {}
-        self._has_article: dict[Slot, bool] = {}
         for slot in reversed(slots):
             site = self._site[slot]
             fixed = sum(site.constants.values()) if site.pages > 1 else 0
             self._varying[slot] = site.chars / site.pages - fixed + sum(map(self._varying.get, slot.children))
             self._linked[slot] = site.link_chars / site.pages + sum(map(self._linked.get, slot.children))
-            is_article = slot.tag in ("article", "main") and self._prose(slot) > 0
-            self._has_article[slot] = is_article or any(map(self._has_article.get, slot.children))
         self._region = self._article(own)
+        self._lacks_headline = not any(map(self._is_headline, self._region.slots()))
 
     def blocks(self, page: Element) -> list[str]:
         return list(self._read(page, inside=False))
@@ -133,19 +133,29 @@ class _Reading:
     def _prose(self, slot: Slot) -> float:
         return max(self._varying[slot] - self._linked[slot], 0.0)
 
+    def _is_headline(self, slot: Slot) -> bool:
+        return slot.tag == "h1" and self._varying[slot] > 0
+
+    def _claim(self, slot: Slot, total: float) -> tuple[bool, bool, float]:
+        """What speaks for a container, strongest first: an article tag, a headline over enough text, and its text."""
+        below = slot.slots()
+        is_tagged = any(inner.tag in ("article", "main") and self._prose(inner) > 0 for inner in below)
+        headline = sum(self._varying[inner] for inner in below if self._is_headline(inner))
+        return is_tagged, 0 < headline <= self._prose(slot) - _TITLED_SHARE * total, self._prose(slot)
+
     def _article(self, slot: Slot) -> Slot:
         """Descend while one container stands out, and stop where the article's own paragraphs or sections begin."""
-        filled = [child for child in slot.children if self._prose(child) > 0]
-        if slot.tag == "article" or not filled:
+        claims = {child: self._claim(child, self._prose(slot)) for child in slot.children if self._prose(child) > 0}
+        if slot.tag == "article" or not claims:
             return slot
-        main = max(filled, key=lambda child: (self._has_article[child], self._prose(child)))
-        others = [child for child in filled if child is not main]
-        if main.label not in ("div", "td", "tr") and any(child.label == main.label for child in others):
+        main = max(claims, key=claims.get)
+        is_tagged, is_titled, prose = claims[main]
+        has_twin = sum(child.label == main.label for child in claims) > 1
+        if has_twin and (main.label not in ("div", "td", "tr") or not main.children):
             return slot
-        if not self._has_article[main]:
-            has_paragraphs = any(child.label in FLOW_TAGS and child.label != "h1" for child in filled)
-            is_paragraph = not main.children and any(child.label == main.label for child in others)
-            if has_paragraphs or is_paragraph or self._prose(main) < _ARTICLE_SHARE * self._prose(slot):
+        if not is_tagged:
+            has_paragraphs = any(child.label in FLOW_TAGS and child.label != "h1" for child in claims)
+            if has_paragraphs or main.tag == "h1" or not (is_titled or prose >= _ARTICLE_SHARE * self._prose(slot)):
                 return slot
         return self._article(main)
 
@@ -154,8 +164,7 @@ class _Reading:
         if slot is not None:
             if inside and self._is_template(slot):
                 return
-            is_headline = slot.tag == "h1" and self._prose(slot) > 0
-            inside = inside or is_headline or slot is self._region
+            inside = inside or slot is self._region or (self._lacks_headline and self._is_headline(slot))
             if self._site[slot].pages >= _PAGES_FOR_PARAGRAPH:
                 constants = self._site[slot].constants
         for item in element.content:

@@ -90,10 +90,15 @@ def test_tree_matching_keeps_order_and_prefers_larger_subtrees():
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></article>", list("abcde")),
         ("<main><section><p>a</section><section><p>a much longer one</section></main>", ["a", "a much longer one"]),
         ('<ul><li><a href="/">Home page</a></ul><p>See <a href="/x">this</a>.', ["See this."]),
+        ('<div class="has-ads"><div class="post-header"><h1>T</h1></div><div><p>Body</div></div>', ["T", "Body"]),
+        ("<div><h1>Site</h1></div><article><h1>T</h1><p>b</article>", ["T", "b"]),
+        ("<div><h1>T</h1><p>The story</div><div><p>What readers say</div>", ["T", "The story"]),
+        ("<main><div><h1>T</h1><p>A long lead</div><p>Body</main>", ["T", "A long lead", "Body"]),
+        ("<h1>A long headline</h1><div>Body</div>", ["A long headline", "Body"]),
         ('<p>cut <a href="', ["cut"]),
         ("<div>" * 3000 + "deep<p>er", ["deep", "er"]),
     ],
-    ids=range(12),
+    ids=range(17),
 )
 def test_single_pages(page, blocks):
     assert main_blocks(parse(page), None) == blocks
