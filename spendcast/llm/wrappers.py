@@ -24,7 +24,7 @@ _PAGES_FOR_PARAGRAPH = 5
 
 # The share of the varying text that makes a container the article: on its own, and if it also holds the headline.
 _ARTICLE_SHARE = 0.6
-_TITLED_SHARE = 0.35
+_TITLED_SHARE = 1 / 3
 
 
 @dataclass(eq=False)
@@ -136,12 +136,15 @@ class _Reading:
     def _is_headline(self, slot: Slot) -> bool:
         return slot.tag == "h1" and self._varying[slot] > 0
 
+    def _under_headline(self, slot: Slot) -> float:
+        """The text that a container holds beside a headline; 0 without one."""
+        headline = sum(self._varying[inner] for inner in slot.slots() if self._is_headline(inner))
+        return self._prose(slot) - headline if headline else 0.0
+
     def _claim(self, slot: Slot, total: float) -> tuple[bool, bool, float]:
         """What speaks for a container, strongest first: an article tag, a headline over enough text, and its text."""
-        below = slot.slots()
-        is_tagged = any(inner.tag in ("article", "main") and self._prose(inner) > 0 for inner in below)
-        headline = sum(self._varying[inner] for inner in below if self._is_headline(inner))
-        return is_tagged, 0 < headline <= self._prose(slot) - _TITLED_SHARE * total, self._prose(slot)
+        is_tagged = any(inner.tag in ("article", "main") and self._prose(inner) > 0 for inner in slot.slots())
+        return is_tagged, self._under_headline(slot) >= _TITLED_SHARE * total, self._prose(slot)
 
     def _article(self, slot: Slot) -> Slot:
         """Descend while one container stands out, and stop where the article's own paragraphs or sections begin."""
@@ -155,7 +158,9 @@ class _Reading:
             return slot
         if not is_tagged:
             has_paragraphs = any(child.label in FLOW_TAGS and child.label != "h1" for child in claims)
-            if has_paragraphs or main.tag == "h1" or not (is_titled or prose >= _ARTICLE_SHARE * self._prose(slot)):
+            has_lead = any(self._under_headline(child) > 0 for child in claims if child is not main)
+            stands_out = main.tag != "h1" and (is_titled or prose >= _ARTICLE_SHARE * self._prose(slot))
+            if has_paragraphs or has_lead or not stands_out:
                 return slot
         return self._article(main)
 

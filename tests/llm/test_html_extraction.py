@@ -95,10 +95,11 @@ def test_tree_matching_keeps_order_and_prefers_larger_subtrees():
         ("<div><h1>T</h1><p>The story</div><div><p>What readers say</div>", ["T", "The story"]),
         ("<main><div><h1>T</h1><p>A long lead</div><p>Body</main>", ["T", "A long lead", "Body"]),
         ("<h1>A long headline</h1><div>Body</div>", ["A long headline", "Body"]),
+        ("<div><h1>T</h1><p>Lead</div><div><p>A much longer body</div>", ["T", "Lead", "A much longer body"]),
         ('<p>cut <a href="', ["cut"]),
         ("<div>" * 3000 + "deep<p>er", ["deep", "er"]),
     ],
-    ids=range(17),
+    ids=range(18),
 )
 def test_single_pages(page, blocks):
     assert main_blocks(parse(page), None) == blocks
