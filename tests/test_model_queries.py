@@ -39,9 +39,13 @@ def truth(shop):
 
 @pytest.fixture(scope="module")
 def other_november(spark, shop, tmp_path_factory):
-    """The same shop until October. From November on, those who spent much spend little, and the other way round."""
+    """The same shop until October. From November on, those who spent much spend little, and the other way round.
+
+    The odd lines stay as they are: they arrive out of date order, so their amounts reach earlier months' features.
+    """
     folder = str(tmp_path_factory.mktemp("other"))
-    total = F.when(before_month("2011-11"), F.col("total")).otherwise(F.lit(Decimal(250)) - F.col("total"))
+    stays = before_month("2011-11") | (F.col("product_id") == "P")
+    total = F.when(stays, F.col("total")).otherwise(F.lit(Decimal(250)) - F.col("total"))
     lines = read_table(spark, shop, "order_lines").withColumn("total", total.cast("decimal(18,4)"))
     lines.write.parquet(f"{folder}/order_lines.parquet")
     return folder
@@ -133,8 +137,7 @@ def test_boosted_early_stopping(spark, shop, tmp_path):
 
 
 def test_compare_regressors(spark, shop, truth):
-    compared = experiments.compare_regressors(spark, shop, regressors=small_regressors())
-    compared = compared.toPandas().sort_values("customer_id")
+    compared = experiments.compare_regressors(spark, shop).toPandas().sort_values("customer_id")
     assert set(compared["model_name"]) == {"linear", "random_forest", "boosted_trees"}
     for _, rows in compared.groupby("model_name"):
         assert list(rows["actual"].astype(float)) == pytest.approx(list(truth.loc["2011-11", "total"]))
@@ -171,7 +174,7 @@ def test_pretrained_representation(spark, shop):
 def assert_unchanged(ours, theirs, keys, column):
     assert rows_of(ours, *keys) == rows_of(theirs, *keys)
     values = ([row[-1] for row in rows_of(result, *keys, column)] for result in (ours, theirs))
-    np.testing.assert_allclose(*values, rtol=1e-6, atol=1e-6)
+    np.testing.assert_allclose(*values, rtol=1e-8, atol=1e-8)
 
 
 def test_a_backtest_never_learns_from_the_month_that_it_scores(spark, shop, other_november):
