@@ -91,7 +91,8 @@ def _judge(passages: DataFrame, window: int, gram: int, limit: int, scratch: Scr
     is_crowded = (F.col("weight") > limit) & F.lit(gram < window)
     wanted = contested.select("first.*", "length", "anchor", is_crowded.alias("crowded"))
     fetched = scratch.store(_with_bytes(wanted, passages), "contested-segments")
-    spans = scratch.store(copies.union(_long_matches(fetched.where("NOT crowded"), window)), "matched-spans")
+    matches = scratch.store(_long_matches(fetched.where("NOT crowded"), window), "matched-spans")
+    spans = matches.union(scratch.store(copies, "copied-spans"))
     return spans, fetched.where("crowded").select(*KEY, "offset", "data")
 
 
