@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.batches import offsets_of, portions, text_portions
+from spendcast.llm.batches import offsets_of, portions, prefer_small_batches, text_portions
 from spendcast.llm.documents import KEY, keyed
 from spendcast.llm.expressions import bind, indices
 from spendcast.llm.max_plus import MATRIX_TYPE, boundary_states
@@ -48,6 +48,7 @@ def encode_documents(
     margin = max(map(len, vocabulary.surfaces))
     if chunk_bytes < margin or giant_bytes < 0 or fan_in < 2:
         raise ValueError(f"chunks need at least {margin} bytes, and the scan a fan-in of at least 2")
+    prefer_small_batches(docs.sparkSession)
     texts, is_giant = keyed(docs), F.octet_length("text") > giant_bytes
     single = texts.where(~is_giant).select("doc_id", "text_key", model_input(F.col("text")).alias("data"))
     whole = _backtraced(single, vocabulary, decode_again)

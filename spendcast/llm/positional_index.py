@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.batches import cut_bytes, flat_bytes, offsets_of, text_portions
+from spendcast.llm.batches import cut_bytes, flat_bytes, offsets_of, prefer_small_batches, text_portions
 from spendcast.llm.documents import KEY, keyed
 from spendcast.llm.posting_lists import MATCH_SCHEMA, search_segment
 from spendcast.llm.scratch import Scratch, broadcast_if_small, keep
@@ -47,6 +47,7 @@ def index_rows(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame
                 yield from _invert_segment(batch[rows], segment).to_batches()
                 segment += 1
 
+    prefer_small_batches(docs.sparkSession)
     return keyed(docs).mapInArrow(invert, _SCHEMA)
 
 
