@@ -40,7 +40,8 @@ def induce_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
         outlines = scratch.store(outlines.distinct(), "page-outlines")
         lots = scratch.store(outlines.groupBy("host").agg(F.ceil(F.count("*") / fan_in).alias("lots")), "host-lots")
         level = outlines.join(broadcast_if_small(lots, F.octet_length("host")), "host")
-        level = level.withColumn("lot", F.pmod(F.xxhash64("wrapper"), F.col("lots")))
+        # A shuffled join leaves each host in one task, and grouping by host and lot alone would leave it there.
+        level = level.withColumn("lot", F.pmod(F.xxhash64("wrapper"), F.col("lots"))).repartition("host", "lot")
         last_lot = (lots.agg(F.max("lots")).first()[0] or 1) - 1
         while last_lot:
             level = level.groupBy("host", "lot").agg(merged).withColumn("lot", F.floor(F.col("lot") / fan_in))

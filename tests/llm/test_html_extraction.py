@@ -2,13 +2,16 @@
 
 import html
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from spendcast.llm import html_extraction
 from spendcast.llm.html_extraction import extract_main_text, induce_wrappers
 from spendcast.llm.html_trees import parse
 from spendcast.llm.queries import page_texts, read_corpus_table
@@ -68,6 +71,22 @@ def test_constant_nodes_are_template_even_where_they_outweigh_the_article(spark,
     assert {n: row.text for n, row in found.items()} == {n: shop_page(n)[1] for n in [*range(30), 77]}
 
 
+def test_a_large_host_is_merged_by_many_tasks_when_hosts_are_too_many_to_broadcast(
+    spark, no_broadcasts, configure, monkeypatch
+):
+    def note_tasks(wrappers):
+        """Stands in for the merge, and lists for each page the task that first saw it."""
+        task = f"task{TaskContext.get().partitionId()}"
+        return " ".join(wrapper if wrapper.startswith("task") else task for wrapper in wrappers)
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(html_extraction, "_merge_all", note_tasks)
+    rows = [(n, f"https://shop.example/{n}", shop_page(n)[0]) for n in range(200)]
+    (site,) = induce_wrappers(pages(spark, rows), fan_in=6).collect()
+    tasks = Counter(site.wrapper.split())
+    assert tasks.total() == 200 and max(tasks.values()) < 100
+
+
 def test_tree_matching_keeps_order_and_prefers_larger_subtrees():
     left = outline(parse("<div><p>a</p></div><section></section><div><p>b</p><ul><li>c</ul></div>"))
     right = outline(parse("<div><p>x</p><ul><li>y</ul></div><section></section>"))
