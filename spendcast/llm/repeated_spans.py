@@ -130,7 +130,7 @@ def _places(found: Segments, passages: pa.RecordBatch, data: memoryview, bounds:
 
 
 def _with_bytes(wanted: DataFrame, passages: DataFrame) -> DataFrame:
-    """The wanted segments as passages of their own, with `anchor` and `crowded`."""
+    """The wanted segments as passages of their own, with `anchor` and `crowded`. A repeated row gives them once."""
     cuts = F.collect_list(F.struct("anchor", "crowded", "start", "length")).alias("cuts")
     orders = wanted.repartition(*KEY, "offset").groupBy(*KEY, "offset").agg(cuts)
 
@@ -141,7 +141,7 @@ def _with_bytes(wanted: DataFrame, passages: DataFrame) -> DataFrame:
         )
 
     fetched = bind(F.col("data"), lambda data: F.transform("cuts", lambda cut: fetch(data, cut)))
-    return passages.join(orders, [*KEY, "offset"]).select(*KEY, F.inline(fetched))
+    return passages.join(orders, [*KEY, "offset"]).select(*KEY, F.inline(fetched)).distinct()
 
 
 def _long_matches(segments: DataFrame, window: int) -> DataFrame:

@@ -106,3 +106,12 @@ def test_repeated_rows_null_ids_and_an_empty_corpus(spark):
     found = remove_repeated_spans(corpus(spark, [(None, text), (4, text), (4, text)])).collect()
     assert sorted((len(row.kept), row.doc_id) for row in found) == [(0, None), (len(text), 4), (len(text), 4)]
     assert remove_repeated_spans(corpus(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("anchor_segments", [1, 100])
+def test_a_repeated_row_keeps_what_it_shares_in_part_with_a_later_document(spark, anchor_segments):
+    first = f"{prose(1, 120)} {'la ' * 80}"
+    rows = [(1, first), (2, f"{prose(2, 30)} {first[150:500]} {prose(3, 30)}")]
+    once = by_id(remove_repeated_spans(corpus(spark, rows)))
+    found = remove_repeated_spans(corpus(spark, rows * 3), anchor_segments=anchor_segments).collect()
+    assert sorted((row.doc_id, row.spans) for row in found) == sorted((i, once[i].spans) for i, _ in rows * 3)
