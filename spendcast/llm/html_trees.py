@@ -55,6 +55,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False)
 class Element:
@@ -118,7 +121,7 @@ class _TreeBuilder:
     def add_text(self, text: str) -> None:
         if (element := self._stack[-1][1]) is not None:
             self._owner = element
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
             if self._link_depth:
                 element.link_chars += len(" ".join(self._parts[-1].split()))
 

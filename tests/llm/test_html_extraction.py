@@ -117,8 +117,9 @@ def test_tree_matching_keeps_order_and_prefers_larger_subtrees():
         ("<div><h1>T</h1><p>Lead</div><div><p>A much longer body</div>", ["T", "Lead", "A much longer body"]),
         ('<p>cut <a href="', ["cut"]),
         ("<div>" * 3000 + "deep<p>er", ["deep", "er"]),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#000000000;", ["\ufffd A \ufffd"]),
     ],
-    ids=range(18),
+    ids=range(19),
 )
 def test_single_pages(page, blocks):
     assert main_blocks(parse(page), None) == blocks
