@@ -74,8 +74,11 @@ class PositionalIndex:
         with Scratch() as scratch:
             uses = scratch.store(phrases.select("*", F.explode(F.array_distinct("terms")).alias("term")), "terms")
             asked = scratch.store(uses.select("term").distinct(), "asked-terms")
-            lists = self.table.join(broadcast_if_small(asked, F.octet_length("term")), "term", "left_semi")
-            totals = scratch.store(lists.groupBy("term").agg(F.sum("frequency").alias("total")), "term-totals")
+            asked = broadcast_if_small(asked, F.octet_length("term"))
+            lists = self.table.join(asked, "term", "left_semi")
+            # Summing comes before a shuffled join, which would bring all lists of a frequent term to one task.
+            totals = self.table.groupBy("term").agg(F.sum("frequency").alias("total"))
+            totals = scratch.store(totals.join(asked, "term", "left_semi"), "term-totals")
 
             rarest = F.min(F.struct(F.coalesce("total", F.lit(0)), "term")).term
             counted = uses.join(broadcast_if_small(totals, F.octet_length("term")), "term", "left")
