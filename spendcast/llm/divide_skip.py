@@ -12,6 +12,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -43,6 +44,13 @@ def merge_skip(lists: Sequence[Sequence[int]], threshold: int) -> Iterator[tuple
                 heapq.heappush(heap, (lists[number][at], number, at))
 
 
+class Matches(NamedTuple):
+    """The numbers of some sets of a block, and each one's Jaccard similarity with a query."""
+
+    members: np.ndarray
+    similarities: np.ndarray
+
+
 class InvertedLists:
     """For each shingle of a block, the ascending numbers of the sets that hold it."""
 
@@ -52,7 +60,7 @@ class InvertedLists:
         self._starts = offsets_of(self._lengths)
         self._entries = np.sort(lists * len(sets) + np.repeat(np.arange(len(sets)), self._sizes))
 
-    def search(self, query: np.ndarray, percent: int, eligible: np.ndarray) -> Iterator[np.ndarray]:
+    def search(self, query: np.ndarray, percent: int, eligible: np.ndarray) -> Iterator[Matches]:
         """The eligible sets whose Jaccard similarity with the query reaches `percent`, in ascending batches."""
         size, count = len(query), len(self._sizes)
         eligible = eligible & (100 * self._sizes >= percent * size) & (100 * size >= percent * self._sizes)
@@ -72,9 +80,10 @@ class InvertedLists:
             members, overlaps = np.array(batch).T
             probes = long * count + members[:, None]
             overlaps = overlaps + (self._entries[np.searchsorted(self._entries[:-1], probes)] == probes).sum(axis=1)
-            similar = members[100 * overlaps >= percent * (size + self._sizes[members] - overlaps)]
-            if len(similar):
-                yield similar
+            unions = size + self._sizes[members] - overlaps
+            is_similar = 100 * overlaps >= percent * unions
+            if is_similar.any():
+                yield Matches(members[is_similar], (overlaps / unions)[is_similar])
 
     def _members(self, lists: np.ndarray, eligible: np.ndarray) -> list[list[int]]:
         members = self._entries[ranges(self._starts[lists], self._lengths[lists])] % len(self._sizes)
@@ -90,13 +99,23 @@ def merged_labels(sets: Sequence[np.ndarray], indexed: int, labels: np.ndarray,
     Sets that already have the query's label are passed over, so a group of near copies costs one search per member.
     """
     index, labels = InvertedLists(sets[:indexed]), labels.copy()
-    for query in range(indexed, len(sets)) or range(indexed):
-        unseen = np.arange(indexed) > (query if query < indexed else -1)
-        while True:
-            similar = next(index.search(sets[query], percent, unseen & (labels[:indexed] != labels[query])), None)
-            if similar is None:
-                break
-            joining = np.append(labels[similar], labels[query])
+    for query, unseen in _queries(len(sets), indexed):
+        while found := next(index.search(sets[query], percent, unseen & (labels[:indexed] != labels[query])), None):
+            joining = np.append(labels[found.members], labels[query])
             labels[np.isin(labels, joining)] = joining.min()
-            unseen[: similar[-1] + 1] = False
+            unseen[: found.members[-1] + 1] = False
     return labels
+
+
+def all_matches(sets: Sequence[np.ndarray], indexed: int, percent: int) -> Iterator[tuple[int, Matches]]:
+    """Each query's number with its matches, every pair once. The sets are laid out as for `merged_labels`."""
+    index = InvertedLists(sets[:indexed])
+    for query, eligible in _queries(len(sets), indexed):
+        for found in index.search(sets[query], percent, eligible):
+            yield query, found
+
+
+def _queries(count: int, indexed: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each query's number, and the sets of the block that it is compared with."""
+    for query in range(indexed, count) or range(indexed):
+        yield query, np.arange(indexed) > (query if query < indexed else -1)

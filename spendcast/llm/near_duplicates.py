@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents, by the exact Jaccard similarity of their word shingles.
+"""Near-duplicate documents, as groups or as links, by the exact Jaccard similarity of their word shingles.
 
 Copies are collapsed first, and documents with too many shingles of their own to resemble any other are set aside.
 Both steps are exact. The rest are joined by T-occurrence search (`set_join`). A shingle is known by its 64-bit hash.
@@ -6,6 +6,8 @@ Both steps are exact. The rest are joined by T-occurrence search (`set_join`). A
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,21 +35,10 @@ def near_duplicate_groups(
     and links with nothing. Repeated rows get equal results, a group of only null ids has a null `component_id`, an
     empty corpus gives no rows, and other columns are ignored. `block_shingles` sizes tasks and changes no result.
     """
-    if min(shingle_words, block_shingles) < 1 or not 0 < percent <= 100:
-        raise ValueError("shingles and blocks cannot be empty, and the similarity must be 1 to 100 percent")
-    texts = keyed(docs)
     with Scratch() as scratch:
-        sketches = scratch.store(_sketches(_with_shingles(texts, shingle_words), percent), "shingle-sketches")
-        first = F.min(F.struct(*KEY, "doc_id")).alias("first")
-        classes = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(first)
-        classes = scratch.store(_screened(classes, sketches, percent), "copy-classes")
-
-        suspects = classes.where("node IS NOT NULL")
-        chosen = texts.join(broadcast_if_small(suspects.select("first.doc_key", "first.text_key", "node")), KEY)
-        sets = _with_shingles(chosen.dropDuplicates(["node"]), shingle_words).select("node", "shingles")
-        components = SetJoin(percent, block_shingles, scratch).components(scratch.store(sets, "shingle-sets"))
-
-        linked = classes.join(components, "node")
+        join = SetJoin(percent, block_shingles, scratch)
+        sketches, classes, sets = _copy_classes(keyed(docs), shingle_words, percent, scratch)
+        linked = classes.join(join.components(sets), "node")
         leaders = scratch.store(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
         led = linked.join(broadcast_if_small(leaders), "component").select("digest", "leader")
         heads = classes.join(led, "digest", "left").select("digest", F.coalesce("leader", "first").alias("head"))
@@ -74,6 +65,76 @@ def drop_near_duplicates(
     return without(docs, surplus).union(once)
 
 
+class SimilarDocuments(NamedTuple):
+    """A similarity join in which the copies of a text form one class, named by its first `doc_id` and `text_key`.
+
+    `members` has a row per input row: `doc_id`, `text_key`, `n_shingles`, `class_id`, `class_key` and `n_links`, the
+    number of other documents that it links with, copies included. `pairs` has a row per link between two classes,
+    the earlier on the left: `left_id`, `left_key`, `right_id`, `right_key` and the exact `similarity`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_documents(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = SIMILARITY_PERCENT,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> SimilarDocuments:
+    """Every link behind `near_duplicate_groups`, whose settings and rules for odd rows apply.
+
+    Texts with the same words in the same order are copies, and a text without words is a class of its own. The work
+    grows with the number of links between different texts, so prefer the groups where they are all that is needed.
+    """
+    with Scratch() as scratch:
+        join = SetJoin(percent, block_shingles, scratch)
+        sketches, classes, sets = _copy_classes(keyed(docs), shingle_words, percent, scratch)
+        copies = sketches.select("digest", *KEY).distinct().groupBy("digest").agg(F.count("*").alias("copies"))
+        classes = scratch.store(classes.join(copies, "digest"), "counted-classes")
+
+        ends = broadcast_if_small(classes.where("node IS NOT NULL").select("node", F.struct("first", "copies")))
+        links = join.links(sets).join(ends.toDF("a", "one"), "a").join(ends.toDF("b", "other"), "b")
+        left, right = F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right")
+        links = keep(links.select(left, right, "similarity"), "similar-classes")
+
+        both_ways = links.select("left.first", "right.copies").union(links.select("right.first", "left.copies"))
+        partners = both_ways.groupBy("first").agg(F.sum("copies").alias("partners"))
+        n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+        degrees = classes.join(partners, "first", "left").select("digest", "first", n_links.alias("n_links"))
+        members = sketches.join(broadcast_if_small(scratch.store(degrees, "degrees")), "digest", "left").select(
+            "doc_id",
+            "text_key",
+            "n_shingles",
+            *_named(F.coalesce("first", F.struct(*KEY, "doc_id")), "class"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+        pairs = links.select(*_named(F.col("left.first"), "left"), *_named(F.col("right.first"), "right"), "similarity")
+        return SimilarDocuments(keep(members, "class-members"), pairs)
+
+
+def _named(document: Column, prefix: str) -> list[Column]:
+    return [document.doc_id.alias(f"{prefix}_id"), document.text_key.alias(f"{prefix}_key")]
+
+
+def _copy_classes(
+    texts: DataFrame, width: int, percent: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables of each row's sketch, of the classes of copies, and of the sets of those that may have a link."""
+    if width < 1:
+        raise ValueError("a shingle needs at least one word")
+    sketches = scratch.store(_sketches(_with_shingles(texts, width), percent), "shingle-sketches")
+    first = F.min(F.struct(*KEY, "doc_id")).alias("first")
+    classes = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(first)
+    classes = scratch.store(_screened(classes, sketches, percent), "copy-classes")
+
+    suspects = classes.where("node IS NOT NULL")
+    chosen = texts.join(broadcast_if_small(suspects.select("first.doc_key", "first.text_key", "node")), KEY)
+    sets = _with_shingles(chosen.dropDuplicates(["node"]), width).select("node", "shingles")
+    return sketches, classes, scratch.store(sets, "shingle-sets")
+
+
 def _with_shingles(texts: DataFrame, width: int) -> DataFrame:
     words = F.col("words")
     shingles = (

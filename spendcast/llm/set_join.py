@@ -1,9 +1,9 @@
-"""The connected components of an exact Jaccard self-join, by T-occurrence searches in a partitioned index.
+"""An exact Jaccard self-join and its connected components, by T-occurrence searches in a partitioned index.
 
 The sets are dealt into blocks of bounded size, each with inverted lists of its own (`divide_skip`). A query goes
 only to blocks that may hold a partner: with shingles ordered from rare to frequent, two similar sets share one
-among the first few of each, their *prefixes*. Three passes keep a large group of near copies from costing its
-square:
+among the first few of each, their *prefixes*. Where only the components are wanted, three passes keep a large group
+of near copies from costing its square:
 
 1. Each block searches itself. Similar sets mostly share a block.
 2. A set that shares a prefix shingle with a larger component searches one block of that component.
@@ -16,18 +16,30 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.batches import offsets_of, whole_groups
 from spendcast.llm.components import connected_components
-from spendcast.llm.divide_skip import merged_labels
+from spendcast.llm.divide_skip import all_matches, merged_labels
 from spendcast.llm.scratch import Scratch, broadcast_if_small
 
+_OWN_WAVE = -1
+_MATCHES_PER_BATCH = 4096
+
+
+class _Wave(NamedTuple):
+    """The `indexed` sets of a block, followed by its queries, and a label for each."""
+
+    sets: list[np.ndarray]
+    indexed: int
+    labels: np.ndarray
+
 
 @dataclass(frozen=True)
 class SetJoin:
@@ -37,12 +49,15 @@ class SetJoin:
     block_shingles: int
     scratch: Scratch
 
+    def __post_init__(self) -> None:
+        if self.block_shingles < 1 or not 0 < self.percent <= 100:
+            raise ValueError("blocks cannot be empty, and the similarity must be 1 to 100 percent")
+
     def components(self, sets: DataFrame) -> DataFrame:
         """From a stored table of `node` and `shingles` to `node` and `component`. Nodes left out have no link."""
         postings = self.scratch.store(self._prefixes(sets), "prefixes")
         nodes = self.scratch.store(self._blocks(postings), "blocks")
-        everyone = nodes.withColumns({"wave": F.lit(0), "is_query": F.lit(False)})
-        nodes = self._connect(nodes, everyone, sets)
+        nodes = self._connect(nodes, _own_blocks(nodes), sets)
         for exhaustive in (False, True):
             postings = self.scratch.store(self._undecided(postings, nodes), "undecided-prefixes")
             routes = self.scratch.store(self._routes(postings, exhaustive), "routes")
@@ -50,6 +65,21 @@ class SetJoin:
                 nodes = self._connect(nodes, self._waves(routes, nodes), sets)
         return nodes.select("node", "component")
 
+    def links(self, sets: DataFrame) -> DataFrame:
+        """From a stored table of `node` and `shingles` to nodes `a` and `b` and their `similarity`, once per link."""
+        postings = self.scratch.store(self._prefixes(sets), "prefixes")
+        nodes = self.scratch.store(self._blocks(postings), "blocks")
+        postings = self.scratch.store(postings.join(broadcast_if_small(nodes), "node"), "placed-prefixes")
+        targets = self.scratch.store(postings.groupBy("shingle", "block").agg(*_block_bounds()), "targets")
+        routes = (
+            postings.withColumnRenamed("block", "home")
+            .join(broadcast_if_small(targets), "shingle")
+            .where((F.col("home") < F.col("block")) & self._within_reach())
+            .select("node", "size", "block")
+        )
+        searches = _own_blocks(nodes).unionByName(self._waves(self.scratch.store(routes.distinct(), "routes"), nodes))
+        return self.scratch.store(_node_links(searches.join(sets, "node"), self.percent), "links")
+
     def _prefixes(self, sets: DataFrame) -> DataFrame:
         """Each set's prefix shingles that another set has too, with `rest`, its number of shingles from there on."""
         sized = sets.withColumn("size", F.size("shingles").cast("long"))
@@ -83,36 +113,39 @@ class SetJoin:
         targets = postings.groupBy("shingle", "block").agg(
             F.count_if(F.col("component") == F.col("main")).alias("in_main"),
             F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component"),
-            F.min("size").alias("least_size"),
-            F.max("rest").alias("most_rest"),
+            *_block_bounds(),
         )
         if not exhaustive:
             best = F.max(F.struct("in_main", "block", "only_component", "least_size", "most_rest"))
             targets = targets.groupBy("shingle").agg(best.alias("best")).select("shingle", "best.*")
         targets = broadcast_if_small(self.scratch.store(targets, "targets"))
 
-        most_overlap, sizes = F.least("rest", "most_rest"), F.col("size") + F.col("least_size")
         routes = (
             postings.where("component != main")
             .drop("block")
             .join(targets, "shingle")
             .where(~F.col("component").eqNullSafe(F.col("only_component")))
-            .where((100 + self.percent) * most_overlap >= self.percent * sizes)
+            .where(self._within_reach())
             .select("node", "size", "block")
         )
         return routes.distinct() if exhaustive else routes.groupBy("node", "size").agg(F.min("block").alias("block"))
 
+    def _within_reach(self) -> Column:
+        """Whether enough shingles follow a shared one, in the query and in some set of the block, for a link."""
+        most_overlap, sizes = F.least("rest", "most_rest"), F.col("size") + F.col("least_size")
+        return (100 + self.percent) * most_overlap >= self.percent * sizes
+
     def _waves(self, routes: DataFrame, nodes: DataFrame) -> DataFrame:
         """Split each block's queries into waves, and give every wave the block."""
         waves = self._parts(routes, "block")
         queries = routes.join(waves, "block").join(nodes.drop("block"), "node")
         queries = queries.withColumns({"wave": F.pmod(F.xxhash64("node"), F.col("parts")), "is_query": F.lit(True)})
         indexed = nodes.join(waves, "block").withColumn("wave", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        return queries.drop("size").unionByName(indexed.withColumn("is_query", F.lit(False)))
+        return queries.drop("size").unionByName(indexed.withColumn("is_query", F.lit(False))).drop("parts")
 
     def _connect(self, nodes: DataFrame, searches: DataFrame, sets: DataFrame) -> DataFrame:
         """Run the searches, and merge the components that they link."""
-        roots = connected_components(_links(searches.join(sets, "node"), self.percent), self.scratch)
+        roots = connected_components(_component_links(searches.join(sets, "node"), self.percent), self.scratch)
         merged = nodes.join(broadcast_if_small(roots.withColumnRenamed("node", "component")), "component", "left")
         component = F.coalesce("root", "component").alias("component")
         return self.scratch.store(merged.select("node", "block", component), "components")
@@ -122,21 +155,58 @@ class SetJoin:
         return broadcast_if_small(self.scratch.store(parts, "parts"))
 
 
-def _links(searches: DataFrame, percent: int) -> DataFrame:
+def _block_bounds() -> list[Column]:
+    return [F.min("size").alias("least_size"), F.max("rest").alias("most_rest")]
+
+
+def _own_blocks(nodes: DataFrame) -> DataFrame:
+    """A wave without queries for every block, in which the block searches itself."""
+    return nodes.withColumns({"wave": F.lit(_OWN_WAVE), "is_query": F.lit(False)})
+
+
+def _component_links(searches: DataFrame, percent: int) -> DataFrame:
     """Pairs `(a, b)` of components, at most one for each row of `searches`."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in whole_groups(batches, ("block", "wave")):
-            ends = offsets_of(rows["shingles"].value_lengths().to_numpy())[1:-1]
-            sets = np.split(rows["shingles"].flatten().to_numpy(), ends)
-            is_query, before = rows["is_query"].to_numpy(zero_copy_only=False), rows["component"].to_numpy()
-            after = np.concatenate(
-                [
-                    merged_labels(sets[low:high], np.count_nonzero(~is_query[low:high]), before[low:high], percent)
-                    for low, high in pairwise(bounds)
-                ]
-            )
+        for waves in _split_waves(batches, "component"):
+            before = np.concatenate([labels for _, _, labels in waves])
+            after = np.concatenate([merged_labels(*wave, percent) for wave in waves])
             yield pa.record_batch({"a": before[before != after], "b": after[before != after]})
 
+    return _by_wave(searches, "component").mapInArrow(search, "a long, b long")
+
+
+def _node_links(searches: DataFrame, percent: int) -> DataFrame:
+    """The similar nodes `a` and `b` of every wave. They leave the task in batches, however many a wave has."""
+
+    def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for sets, indexed, nodes in chain.from_iterable(_split_waves(batches, "node")):
+            for query, (members, similarities) in all_matches(sets, indexed, percent):
+                yield np.full(len(members), nodes[query]), nodes[members], similarities
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matches in batched(found_in(batches), _MATCHES_PER_BATCH):
+            yield pa.record_batch([np.concatenate(column) for column in zip(*matches)], ["a", "b", "similarity"])
+
+    return _by_wave(searches, "node").mapInArrow(search, "a long, b long, similarity double")
+
+
+def _by_wave(searches: DataFrame, label: str) -> DataFrame:
     ordered = searches.repartition("block", "wave").sortWithinPartitions("block", "wave", "is_query")
-    return ordered.select("block", "wave", "is_query", "component", "shingles").mapInArrow(search, "a long, b long")
+    return ordered.select("block", "wave", "is_query", label, "shingles")
+
+
+def _split_waves(batches: Iterator[pa.RecordBatch], label: str) -> Iterator[list[_Wave]]:
+    """The waves that each batch completes, without those to which no query happened to be dealt."""
+    for rows, bounds in whole_groups(batches, ("block", "wave")):
+        ends = offsets_of(rows["shingles"].value_lengths().to_numpy())[1:-1]
+        sets = np.split(rows["shingles"].flatten().to_numpy(), ends)
+        is_query, labels = rows["is_query"].to_numpy(zero_copy_only=False), rows[label].to_numpy()
+        searches = is_query | (rows["wave"].to_numpy() == _OWN_WAVE)
+        waves = [
+            _Wave(sets[low:high], np.count_nonzero(~is_query[low:high]), labels[low:high])
+            for low, high in pairwise(bounds)
+            if searches[low:high].any()
+        ]
+        if waves:
+            yield waves

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from spendcast.llm.components import connected_components
 from spendcast.llm.divide_skip import InvertedLists, merge_skip
-from spendcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from spendcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_documents
 from spendcast.llm.queries import near_duplicate_components
 from spendcast.llm.scratch import Scratch
 from spendcast.sources.tables import small_table
@@ -27,16 +27,21 @@ def smallest_reachable(nodes, links):
     return label
 
 
-def all_pairs_groups(texts, width, percent):
+def all_pairs(texts, width, percent):
+    """Each text's shingles, and the similarity of every two that link."""
     sets = {}
     for doc_id, text in texts.items():
         words = spaced_words(lowered(text))
         sets[doc_id] = {" ".join(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
-    links = [
-        (a, b)
+    return sets, {
+        (a, b): both / len(x | y)
         for (a, x), (b, y) in itertools.combinations(sets.items(), 2)
         if (both := len(x & y)) and 100 * both >= percent * (len(x) + len(y) - both)
-    ]
+    }
+
+
+def all_pairs_groups(texts, width, percent):
+    sets, links = all_pairs(texts, width, percent)
     return {i: (len(sets[i]), root) for i, root in smallest_reachable(sets, links).items()}
 
 
@@ -57,7 +62,8 @@ def test_search_finds_exactly_the_similar_sets(sets, query, percent):
     index = InvertedLists([np.array(list(values)) for values in sets])
     found = index.search(np.array(list(query)), percent, np.ones(len(sets), bool))
     expected = [n for n, values in enumerate(sets) if 100 * len(values & query) >= percent * len(values | query)]
-    assert [member for batch in found for member in batch] == expected
+    similarities = [len(sets[n] & query) / len(sets[n] | query) for n in expected]
+    assert [match for batch in found for match in zip(*batch)] == list(zip(expected, similarities))
 
 
 def test_components_of_a_shuffled_path_and_a_star(spark):
@@ -72,8 +78,7 @@ def test_sample_equals_all_pairs(spark, sample_dir, sample_texts):
     assert groups_of(near_duplicate_components(spark, sample_dir)) == all_pairs_groups(sample_texts, 4, 85)
 
 
-@pytest.mark.parametrize("seed, width, percent", [(1, 4, 85), (2, 2, 70)])
-def test_drifting_copies_in_tiny_blocks_equal_all_pairs(spark, no_broadcasts, seed, width, percent):
+def drifting_copies(seed):
     rng = random.Random(seed)
     versions = [(prose(9, 50) + " " + prose(n, 30)).split() for n in range(3)]
     for _ in range(250):
@@ -82,12 +87,34 @@ def test_drifting_copies_in_tiny_blocks_equal_all_pairs(spark, no_broadcasts, se
             at = rng.randrange(len(words))
             words[at : at + rng.randint(0, 2)] = rng.choices(["x", "Y", "y"], k=rng.randint(0, 1))
         versions.append(words)
-    texts = dict(zip(rng.sample(range(-500, 500), len(versions)), map(" ".join, versions)))
+    return dict(zip(rng.sample(range(-500, 500), len(versions)), map(" ".join, versions)))
+
+
+@pytest.mark.parametrize("seed, width, percent", [(1, 4, 85), (2, 2, 70)])
+def test_drifting_copies_in_tiny_blocks_equal_all_pairs(spark, no_broadcasts, seed, width, percent):
+    texts = drifting_copies(seed)
     expected = all_pairs_groups(texts, width, percent)
     assert 1 < len({root for _, root in expected.values()}) < 150
     assert groups_of(near_duplicate_groups(corpus(spark, texts), width, percent, block_shingles=300)) == expected
 
 
+def test_links_between_classes_equal_all_pairs(spark, no_broadcasts):
+    texts = dict(sorted(drifting_copies(3).items())) | dict(enumerate(ODD_TEXTS * 2, 1000))
+    texts[None] = f"{texts[min(texts)]} more"
+    sets, links = all_pairs(texts, 4, 85)
+    firsts, n_links = {}, Counter(itertools.chain.from_iterable(links))
+    class_of = {i: firsts.setdefault(tuple(spaced_words(lowered(text))) or i, i) for i, text in texts.items()}
+
+    rows = [*texts.items(), *itertools.islice(texts.items(), 20)]
+    members, pairs = similar_documents(with_clashing_columns(corpus(spark, rows)), 4, 85, block_shingles=300)
+    assert Counter(members.select("doc_id", "n_shingles", "class_id", "n_links").collect()) == Counter(
+        (i, len(sets[i]), class_of[i], n_links[i]) for i, _ in rows
+    )
+    assert Counter(pairs.select("left_id", "right_id", "similarity").collect()) == Counter(
+        (a, b, similarity) for (a, b), similarity in links.items() if (class_of[a], class_of[b]) == (a, b)
+    )
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     words = [f"w{n}" for n in range(23)]
     edges = [" ".join(words), " ".join(words[:20]), " ".join(words[4:]), "A  b", "a\tB", "a b c", "É", "é"]
@@ -108,3 +135,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_empty_corpus(spark):
     assert drop_near_duplicates(corpus(spark, [])).collect() == []
+    assert [table.collect() for table in similar_documents(corpus(spark, []))] == [[], []]
