@@ -1,8 +1,9 @@
 """Removing repeated runs of lines by content-defined chunking, in Spark's own functions.
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends. As that depends only on nearby
-lines, a shared passage is cut alike in every document, wherever it starts. Hashes find the chunks that may repeat,
-and only those are shuffled and compared byte by byte.
+lines, a shared passage is cut alike in every document, wherever it starts. One cut alone would miss short passages
+and the ends of long ones, so overlapping chunks are added: each line with words forms one with the next such line.
+Hashes find the chunks that may repeat, and only those are shuffled and compared byte by byte.
 """
 
 from __future__ import annotations
@@ -35,7 +36,11 @@ class Chunking:
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The chunks that have words on two or more lines: `KEY`, `first_line` and `last_line` from 0, and `chunk`."""
+    """The chunks that have words on two or more lines: `KEY`, `first_line` and `last_line` from 0, and `chunk`.
+
+    Every two successive lines with words are a chunk, with the blank lines between them. These pairs repeat wherever
+    a longer run does, so a content-defined chunk is listed only if it reaches beyond them, to a blank line at its edge.
+    """
     chunks = bind(F.split("text", "\n"), lambda lines: _chunks(lines, chunking))
     return keyed(docs).select(*KEY, F.inline(chunks))
 
@@ -43,7 +48,8 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The corpus without the chunks whose bytes also form an earlier chunk, and with the column `removed_lines`.
 
-    Earlier means in a document with a smaller id or higher up in the same one, so the first occurrence always
+    A repeated run with words on two or more lines loses all of those lines, whatever stands around it.
+    Earlier means in a document with a smaller id or wholly above in the same one, so the first occurrence of a line
     stays. A line that repeats on its own stays too. `removed_lines` lists line numbers from 0 and replaces a column
     of that name; all other columns pass through. A null text stays null, and a text that loses every line becomes
     empty. Rows with equal id and text are one document and don't remove each other. An empty corpus gives no rows.
@@ -64,29 +70,40 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 def _later_occurrences(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Per document, the sorted numbers of the lines to remove."""
     chunks = line_chunks(docs, chunking).withColumn("digest", F.xxhash64("chunk"))
-    place = F.struct(*KEY, "first_line")
+    start, end = (F.struct(*KEY, F.col(name).alias("line")) for name in ("first_line", "last_line"))
     with Scratch() as scratch:
         shared = scratch.store(chunks.groupBy("digest").count().where("count > 1").select("digest"), "shared-digests")
         suspects = scratch.store(chunks.join(broadcast_if_small(shared), "digest", "left_semi"), "suspect-chunks")
-        firsts = scratch.store(suspects.groupBy("digest", "chunk").agg(F.min(place).alias("first")), "first-chunks")
+        firsts = scratch.store(suspects.groupBy("digest", "chunk").agg(F.min(end).alias("first")), "first-chunks")
         later = suspects.join(broadcast_if_small(firsts, F.octet_length("chunk")), ["digest", "chunk"])
         lines = F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line")))))
-        return keep(later.where(place > F.col("first")).groupBy(*KEY).agg(lines.alias("removed")), "removed-lines")
+        return keep(later.where(start > F.col("first")).groupBy(*KEY).agg(lines.alias("removed")), "removed-lines")
 
 
 def _chunks(lines: Column, chunking: Chunking) -> Column:
     def chunk(span: Column) -> Column:
-        own = F.transform(F.sequence(span.first, span.last), lambda number: lines[number])
-        return F.struct(span.first.alias("first_line"), span.last.alias("last_line"), own.alias("lines"))
+        own = F.array_join(F.transform(F.sequence(span.first, span.last), lambda number: lines[number]), "\n")
+        return F.struct(span.first.alias("first_line"), span.last.alias("last_line"), own.alias("chunk"))
+
+    def spans(has_words: Column) -> Column:
+        def with_words(numbers: Column) -> Column:
+            return F.filter(numbers, lambda number: has_words[number])
+
+        def adds_to_pairs(span: Column) -> Column:
+            has_blank_edge = ~(has_words[span.first] & has_words[span.last])
+            return has_blank_edge & (F.size(with_words(F.sequence(span.first, span.last))) >= 2)
+
+        cut = bind(_boundaries(lines, chunking), lambda bounds: _spans(bounds, chunking.max_lines))
+        return F.concat(F.filter(cut, adds_to_pairs), bind(with_words(indices(F.size(lines))), _pairs))
 
-    def is_multi_line(found: Column) -> Column:
-        return F.size(F.filter(found.lines, lambda line: line.rlike(SPACED_WORD))) >= 2
+    return F.transform(bind(F.transform(lines, lambda line: line.rlike(SPACED_WORD)), spans), chunk)
 
-    def joined(found: Column) -> Column:
-        return found.withField("chunk", F.array_join(found.lines, "\n")).dropFields("lines")
 
-    spans = bind(_boundaries(lines, chunking), lambda bounds: _spans(bounds, chunking.max_lines))
-    return F.transform(F.filter(F.transform(spans, chunk), is_multi_line), joined)
+def _pairs(numbers: Column) -> Column:
+    """The span from each of the line numbers to the next."""
+    return F.transform(
+        indices(F.size(numbers) - 1), lambda at: F.struct(numbers[at].alias("first"), numbers[at + 1].alias("last"))
+    )
 
 
 def _boundaries(lines: Column, chunking: Chunking) -> Column:

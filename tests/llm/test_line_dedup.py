@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations, pairwise
 
 import pytest
 import xxhash
@@ -29,14 +30,16 @@ def chunks_of(lines, chunking):
 
 
 def one_by_one(texts, chunking=Chunking()):
-    seen, results = set(), {}
+    first_ends, results = {}, {}
     for doc_id in sorted(texts):
         lines, removed = (texts[doc_id] or "").split("\n"), []
-        for numbers in chunks_of(lines, chunking):
+        pairs = pairwise(n for n, line in enumerate(lines) if spaced_words(line))
+        spans = [*chunks_of(lines, chunking), *(range(first, last + 1) for first, last in pairs)]
+        for numbers in sorted(spans, key=min):
             chunk = tuple(lines[n] for n in numbers)
-            if chunk in seen and sum(bool(spaced_words(line)) for line in chunk) > 1:
+            is_later = first_ends.setdefault(chunk, (doc_id, numbers[-1])) < (doc_id, numbers[0])
+            if is_later and sum(bool(spaced_words(line)) for line in chunk) > 1:
                 removed = sorted({*removed, *numbers})
-            seen.add(chunk)
         results[doc_id] = texts[doc_id] and "\n".join(x for n, x in enumerate(lines) if n not in removed), removed
     return results
 
@@ -71,6 +74,37 @@ def test_a_shifted_passage_goes_and_the_lines_around_it_stay(spark):
         assert len(found[n].removed_lines) >= 45 and set(own[n]) <= set(found[n].text.split("\n"))
 
 
+def test_short_passages_go_whole_in_any_surroundings(spark):
+    texts, expected = {}, {}
+    for length in range(2, 9):
+        passage = [prose(10 * length + n, 8) for n in range(length)]
+        for above in range(12):
+            doc_id = 100 * length + above
+            own = [f"own {doc_id} {n}" for n in range(above + above % 3)]
+            texts[doc_id] = "\n".join(own[:above] + passage + own[above:])
+            expected[doc_id] = ("\n".join(own), list(range(above, above + length))) if above else (texts[doc_id], [])
+    assert results_of(remove_repeated_chunks(corpus(spark, texts))) == expected
+
+
+def test_lines_with_words_go_exactly_if_they_lie_in_a_repeated_run(spark):
+    rng = random.Random(9)
+    drawn = {n: rng.choices([*"abcdefghijkl", "", " "], k=rng.randint(1, 20)) for n in range(80)}
+    found = by_id(remove_repeated_chunks(corpus(spark, {n: "\n".join(lines) for n, lines in drawn.items()})))
+    first_ends = {}
+    for doc_id, lines in drawn.items():
+        repeated = set()
+        for first, last in combinations(range(len(lines)), 2):
+            run = tuple(lines[first : last + 1])
+            if sum(map(str.isalpha, run)) > 1 and first_ends.setdefault(run, (doc_id, last)) < (doc_id, first):
+                repeated.update(range(first, last + 1))
+        assert {n for n in repeated if lines[n].isalpha()} <= set(found[doc_id].removed_lines) <= repeated
+
+
+def test_a_run_does_not_remove_itself_by_overlapping(spark):
+    found = results_of(remove_repeated_chunks(corpus(spark, {1: "a\na\na", 2: "b\nb\nb\nb\nb"})))
+    assert found == {1: ("a\na\na", []), 2: ("b\nb", [2, 3, 4])}
+
+
 def test_a_copy_leaves_no_stub(spark):
     texts = {n: "\n".join(f"{n % 20} {line}" for line in range(2 + n % 20)) for n in range(40)}
     found = by_id(remove_repeated_chunks(corpus(spark, texts)))
