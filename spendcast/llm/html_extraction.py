@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,6 +17,9 @@ from spendcast.llm.wrappers import Slot, main_blocks, merge, outline
 
 FAN_IN = 64
 
+# A larger wrapper is not copied to every page of its host. Each page is sent the slots that it can be aligned with.
+WHOLE_WRAPPER_BYTES = 32 << 10
+
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
@@ -60,11 +64,50 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     require_columns(pages.columns, ("page_id", "url", "html"), "the pages")
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    size = F.octet_length("host") + F.octet_length("wrapper")
-    joined = hosted.join(broadcast_if_small(wrappers, size), "host", "left")
+    host_bytes, wrapper_bytes = F.octet_length("host"), F.octet_length("wrapper")
+    is_large = wrapper_bytes > WHOLE_WRAPPER_BYTES
+    small, large = broadcast_if_small(wrappers.where(~is_large), host_bytes + wrapper_bytes), wrappers.where(is_large)
+    if large.isEmpty():
+        joined = hosted.join(small, "host", "left")
+    else:
+        hosts = broadcast_if_small(large.select("host"), host_bytes)
+        by_slots = _with_reachable_slots(hosted.join(hosts, "host", "left_semi"), large)
+        by_host = hosted.join(hosts, "host", "left_anti").join(small, "host", "left")
+        joined = by_slots.union(by_host.select(by_slots.columns))
     return joined.select("page_id", "url", F.arrow_udf(_main_texts, "string")("html", "wrapper").alias("text"))
 
 
+def _with_reachable_slots(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each page with the part of its host's wrapper that lies on its own paths. It aligns as the whole would."""
+    key = ["host", "page_key"]
+    pages = pages.withColumn("page_key", F.unhex(F.sha2(F.coalesce("html", F.lit("")), 256)))
+    paths = F.explode(F.arrow_udf(_paths, "array<string>")("html")).alias("path")
+    rows = F.inline(F.arrow_udf(_slot_rows, "array<struct<path string, number int, record string>>")("wrapper"))
+    records = F.array_join(F.sort_array(F.collect_set(F.struct("number", "record"))).record, ",")
+    with Scratch() as scratch:
+        wanted = scratch.store(pages.select(*key, paths), "page-paths")
+        slots = scratch.store(wrappers.select("host", rows), "wrapper-slots")
+        slots = broadcast_if_small(slots, F.octet_length("host") + F.octet_length("record"))
+        wrapper = F.concat(F.lit("["), records, F.lit("]")).alias("wrapper")
+        parts = keep(wanted.join(slots, ["host", "path"]).groupBy(*key).agg(wrapper), "page-wrappers")
+    size = F.octet_length("host") + F.octet_length("wrapper")
+    return pages.join(broadcast_if_small(parts, size), key, "left").drop("page_key")
+
+
+def _paths(pages: pa.Array) -> pa.Array:
+    paths = [sorted(set(outline(parse(html.as_py() or "")).paths())) for html in pages]
+    return pa.array(paths, pa.list_(pa.string()))
+
+
+def _slot_rows(wrappers: pa.Array) -> pa.Array:
+    def rows(site: Slot) -> list[tuple[str, int, str]]:
+        slots = zip(site.paths(), site.records(), strict=True)
+        return [(path, number, json.dumps(record)) for number, (path, record) in enumerate(slots)]
+
+    row = pa.struct({"path": pa.string(), "number": pa.int32(), "record": pa.string()})
+    return pa.array([rows(Slot.loads(wrapper.as_py())) for wrapper in wrappers], pa.list_(row))
+
+
 def _outlines(pages: pa.Array) -> pa.Array:
     return pa.array([outline(parse(html.as_py())).dumps() for html in pages], pa.string())
 

@@ -7,16 +7,15 @@ subtree in which most of the varying text lies.
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import xxhash
 
 from spendcast.llm.html_trees import FLOW_TAGS, Element
-
-# Bounds a wrapper and the cost of an alignment. Elements without a slot count as varying, so no text is lost.
-MAX_SLOTS = 512
+from spendcast.llm.tree_matching import match
 
 # How many different pages must agree before a node is template. Articles often share a plain paragraph by chance.
 _PAGES_FOR_CONTAINER = 2
@@ -38,6 +37,15 @@ class Slot:
     constants: dict[str, int]
     children: list[Slot]
     elements: Sequence[Element] = ()
+    size: int = field(init=False)
+    shape: bytes = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.size, shape = 1, xxhash.xxh3_128(f"{self.label}/".encode())
+        for child in self.children:
+            self.size += child.size
+            shape.update(child.shape)
+        self.shape = shape.digest()
 
     @property
     def tag(self) -> str:
@@ -51,56 +59,58 @@ class Slot:
             found += slot.children
         return found
 
-    def dumps(self) -> str:
-        """The wrapper as JSON."""
-
-        def fields(slot: Slot) -> list:
-            return [slot.label, slot.pages, slot.chars, slot.link_chars, slot.constants, slot.children]
+    def paths(self) -> list[str]:
+        """For each of `slots()`, a hash of the labels that lead to it. Only slots with equal paths can be aligned."""
+        paths = [_digest(self.label)]
+        for number, slot in enumerate(self.slots()):
+            paths += [_digest(paths[number] + child.label) for child in slot.children]
+        return paths
+
+    def records(self) -> list[list]:
+        """For each of `slots()`, its number, its parent's number and its fields."""
+        slots = self.slots()
+        parents = {child: number for number, slot in enumerate(slots) for child in slot.children}
+        return [
+            [number, parents.get(slot), slot.label, slot.pages, slot.chars, slot.link_chars, slot.constants]
+            for number, slot in enumerate(slots)
+        ]
 
-        return json.dumps(self, default=fields, separators=(",", ":"))
+    def dumps(self) -> str:
+        """The wrapper as a JSON list of its records."""
+        return json.dumps(self.records(), separators=(",", ":"))
 
     @classmethod
     def loads(cls, text: str) -> Slot:
-        """Read what `dumps` wrote."""
-
-        def build(fields: list) -> Slot:
-            return cls(*fields[:-1], [build(child) for child in fields[-1]])
-
-        return build(json.loads(text))
+        """Read what `dumps` wrote. The records of whole subtrees may be left out."""
+        children: dict[int | None, list[Slot]] = {}
+        for number, parent, *fields in reversed(json.loads(text)):
+            children.setdefault(parent, []).append(cls(*fields, children.pop(number, [])[::-1]))
+        return children[None][0]
 
 
 def outline(page: Element) -> Slot:
     """The wrapper of a single page. Sibling paragraphs, items and the like share one slot per label."""
-    return _trimmed(_outline([page]))
+    groups, contents = [[page]], []
+    for elements in groups:
+        texts, below = _contents(elements)
+        contents.append((texts, range(len(groups), len(groups) + len(below))))
+        groups += below
+    slots = {}
+    for number in reversed(range(len(groups))):
+        elements, (texts, below) = groups[number], contents[number]
+        link_chars = sum(element.link_chars for element in elements)
+        constants = {_digest(text): len(text) for text in texts}
+        children = [slots.pop(child) for child in below]
+        slots[number] = Slot(elements[0].label, 1, sum(map(len, texts)), link_chars, constants, children, elements)
+    return slots[0]
 
 
 def merge(left: Slot, right: Slot) -> Slot:
     """The wrapper of both sets of pages. Slots that find no partner stay, as optional parts."""
-    return _trimmed(_merge(left, right, match(left, right)))
-
-
-def match(left: Slot, right: Slot) -> dict[Slot, Slot]:
-    """Simple tree matching: the most pairs of equally labelled nodes that keep parents and the order of siblings."""
-    if left.label != right.label:
-        return {}
-    below = [[match(one, other) for other in right.children] for one in left.children]
-    best = [[0] * (len(right.children) + 1)]
-    for subtrees in below:
-        above, row = best[-1], [0]
-        for j, pairs in enumerate(subtrees):
-            row.append(max(row[j], above[j + 1], above[j] + len(pairs)))
-        best.append(row)
-
-    matched, i, j = {left: right}, len(left.children), len(right.children)
-    while best[i][j]:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            matched |= below[i][j]
-    return matched
+    matched, merged = match(left, right) or {left: right}, {}
+    for slot in reversed(matched):
+        merged[slot] = _merge(slot, matched, merged)
+    return merged[left]
 
 
 def main_blocks(page: Element, wrapper: Slot | None) -> list[str]:
@@ -119,16 +129,31 @@ class _Reading:
         self._slot_of = {element: slot for slot in slots for element in slot.elements}
         self._varying: dict[Slot, float] = {}
         self._linked: dict[Slot, float] = {}
+        self._headlines: dict[Slot, float] = {}
+        self._is_tagged: dict[Slot, bool] = {}
         for slot in reversed(slots):
             site = self._site[slot]
             fixed = sum(site.constants.values()) if site.pages > 1 else 0
             self._varying[slot] = site.chars / site.pages - fixed + sum(map(self._varying.get, slot.children))
             self._linked[slot] = site.link_chars / site.pages + sum(map(self._linked.get, slot.children))
-        self._region = self._article(own)
-        self._lacks_headline = not any(map(self._is_headline, self._region.slots()))
+            headline = self._varying[slot] if self._is_headline(slot) else 0.0
+            self._headlines[slot] = headline + sum(map(self._headlines.get, slot.children))
+            is_tagged = slot.tag in ("article", "main") and self._prose(slot) > 0
+            self._is_tagged[slot] = is_tagged or any(map(self._is_tagged.get, slot.children))
+        self._region = own
+        while inner := self._towards_article(self._region):
+            self._region = inner
+        self._lacks_headline = not self._headlines[self._region]
 
     def blocks(self, page: Element) -> list[str]:
-        return list(self._read(page, inside=False))
+        blocks, pending = [], [(page, False)]
+        while pending:
+            item, inside = pending.pop()
+            if isinstance(item, str):
+                blocks.append(item)
+            else:
+                pending += reversed(list(self._read(item, inside)))
+        return blocks
 
     def _prose(self, slot: Slot) -> float:
         return max(self._varying[slot] - self._linked[slot], 0.0)
@@ -138,33 +163,33 @@ class _Reading:
 
     def _under_headline(self, slot: Slot) -> float:
         """The text that a container holds beside a headline; 0 without one."""
-        headline = sum(self._varying[inner] for inner in slot.slots() if self._is_headline(inner))
+        headline = self._headlines[slot]
         return self._prose(slot) - headline if headline else 0.0
 
     def _claim(self, slot: Slot, total: float) -> tuple[bool, bool, float]:
         """What speaks for a container, strongest first: an article tag, a headline over enough text, and its text."""
-        is_tagged = any(inner.tag in ("article", "main") and self._prose(inner) > 0 for inner in slot.slots())
-        return is_tagged, self._under_headline(slot) >= _TITLED_SHARE * total, self._prose(slot)
+        return self._is_tagged[slot], self._under_headline(slot) >= _TITLED_SHARE * total, self._prose(slot)
 
-    def _article(self, slot: Slot) -> Slot:
-        """Descend while one container stands out, and stop where the article's own paragraphs or sections begin."""
+    def _towards_article(self, slot: Slot) -> Slot | None:
+        """The one container in a slot that stands out; None where the article's own paragraphs or sections begin."""
         claims = {child: self._claim(child, self._prose(slot)) for child in slot.children if self._prose(child) > 0}
         if slot.tag == "article" or not claims:
-            return slot
+            return None
         main = max(claims, key=claims.get)
         is_tagged, is_titled, prose = claims[main]
         has_twin = sum(child.label == main.label for child in claims) > 1
         if has_twin and (main.label not in ("div", "td", "tr") or not main.children):
-            return slot
+            return None
         if not is_tagged:
             has_paragraphs = any(child.label in FLOW_TAGS and child.label != "h1" for child in claims)
             has_lead = any(self._under_headline(child) > 0 for child in claims if child is not main)
             stands_out = main.tag != "h1" and (is_titled or prose >= _ARTICLE_SHARE * self._prose(slot))
             if has_paragraphs or has_lead or not stands_out:
-                return slot
-        return self._article(main)
+                return None
+        return main
 
-    def _read(self, element: Element, inside: bool) -> Iterator[str]:
+    def _read(self, element: Element, inside: bool) -> Iterator[tuple[Element | str, bool]]:
+        """An element's children and article blocks, each with whether it lies in the article."""
         slot, constants = self._slot_of.get(element), {}
         if slot is not None:
             if inside and self._is_template(slot):
@@ -173,10 +198,8 @@ class _Reading:
             if self._site[slot].pages >= _PAGES_FOR_PARAGRAPH:
                 constants = self._site[slot].constants
         for item in element.content:
-            if not isinstance(item, str):
-                yield from self._read(item, inside)
-            elif inside and not (constants and _digest(item) in constants):
-                yield item
+            if not isinstance(item, str) or (inside and not (constants and _digest(item) in constants)):
+                yield item, inside
 
     def _is_template(self, slot: Slot) -> bool:
         """A container in which nothing varies, or a list of links beside an article that no tag delimits."""
@@ -187,7 +210,8 @@ class _Reading:
         return is_container and self._site[slot].pages >= _PAGES_FOR_CONTAINER and self._varying[slot] == 0
 
 
-def _outline(elements: Sequence[Element]) -> Slot:
+def _contents(elements: Sequence[Element]) -> tuple[list[str], list[list[Element]]]:
+    """The elements' own texts, and their children in groups that share a slot."""
     texts, groups = [], {}
     for element in elements:
         for item in element.content:
@@ -196,37 +220,27 @@ def _outline(elements: Sequence[Element]) -> Slot:
             else:
                 repeats = item.tag in FLOW_TAGS or len(elements) > 1
                 groups.setdefault(item.label if repeats else item, []).append(item)
-    link_chars = sum(element.link_chars for element in elements)
-    constants = {_digest(text): len(text) for text in texts}
-    children = [_outline(group) for group in groups.values()]
-    return Slot(elements[0].label, 1, sum(map(len, texts)), link_chars, constants, children, elements)
+    return texts, list(groups.values())
 
 
-def _merge(left: Slot, right: Slot, matched: dict[Slot, Slot]) -> Slot:
-    children, taken = [], 0
+def _merge(left: Slot, matched: dict[Slot, Slot], merged: dict[Slot, Slot]) -> Slot:
+    """Join a slot with its partner, once its matched children are in `merged`."""
+    right, children, alone, taken = matched[left], [], [], 0
     for child in left.children:
         if child in matched:
             partner = right.children.index(matched[child], taken)
-            children += [*right.children[taken:partner], _merge(child, matched[child], matched)]
-            taken = partner + 1
+            children += [*_interleaved(alone, right.children[taken:partner]), merged[child]]
+            alone, taken = [], partner + 1
         else:
-            children.append(child)
+            alone.append(child)
     constants = {digest: length for digest, length in left.constants.items() if digest in right.constants}
     sums = left.pages + right.pages, left.chars + right.chars, left.link_chars + right.link_chars
-    return Slot(left.label, *sums, constants, children + right.children[taken:])
-
-
-def _trimmed(root: Slot) -> Slot:
-    """Keep the slots with the most pages, parents first. The text of the others counts as their parent's own."""
-    slots = root.slots()
-    if len(slots) > MAX_SLOTS:
-        kept = set(sorted(slots, key=lambda slot: -slot.pages)[:MAX_SLOTS])
-        for slot in kept:
-            for lost in (below for child in slot.children if child not in kept for below in child.slots()):
-                slot.chars += lost.chars
-                slot.link_chars += lost.link_chars
-            slot.children = [child for child in slot.children if child in kept]
-    return root
+    return Slot(left.label, *sums, constants, children + _interleaved(alone, right.children[taken:]))
+
+
+def _interleaved(left: list[Slot], right: list[Slot]) -> list[Slot]:
+    """No page orders these against each other. Labels do, so that wrappers merged apart can still be aligned."""
+    return list(heapq.merge(left, right, key=lambda slot: slot.label)) if left and right else left + right
 
 
 def _digest(text: str) -> str:

@@ -1,6 +1,7 @@
 """The sites and pages here are made up."""
 
 import html
+import random
 import re
 from collections import Counter
 
@@ -15,7 +16,7 @@ from spendcast.llm import html_extraction
 from spendcast.llm.html_extraction import extract_main_text, induce_wrappers
 from spendcast.llm.html_trees import parse
 from spendcast.llm.queries import page_texts, read_corpus_table
-from spendcast.llm.wrappers import MAX_SLOTS, Slot, main_blocks, match, merge, outline
+from spendcast.llm.wrappers import Slot, main_blocks, match, merge, outline
 from spendcast.sources.tables import small_table
 from tests.llm.corpora import by_id, prose, with_clashing_columns
 
@@ -125,13 +126,60 @@ def test_single_pages(page, blocks):
     assert main_blocks(parse(page), None) == blocks
 
 
-def test_a_page_with_more_elements_than_slots_loses_nothing():
+def test_a_page_with_many_elements_loses_nothing():
     def page(name):
-        return parse("<article>" + "".join(f"<div><p>{name} {n}</div>" for n in range(2 * MAX_SLOTS)))
+        return parse("<article>" + "".join(f"<div><p>{name} {n}</div>" for n in range(1024)))
 
     wrapper = merge(outline(page("first")), outline(page("second")))
-    assert len(wrapper.slots()) == MAX_SLOTS
-    assert main_blocks(page("first"), wrapper) == [f"first {n}" for n in range(2 * MAX_SLOTS)]
+    assert [slot.pages for slot in wrapper.slots()] == [2] * (2 + 2 * 1024)
+    assert main_blocks(page("first"), wrapper) == [f"first {n}" for n in range(1024)]
+
+
+def test_an_article_after_thousands_of_elements_is_found():
+    def page(n, tag):
+        listing = "".join(f"<div>Entry {k}</div>" for k in range(2000))
+        return parse(f"<div>{listing}</div><div><{tag}><h1>Story {n}</h1><p>{prose(n, 30)}</{tag}></div>")
+
+    assert main_blocks(page(1, "article"), None) == ["Story 1", prose(1, 30)]
+    for tag in ("article", "div"):
+        wrapper = merge(outline(page(1, tag)), outline(page(2, tag)))
+        assert main_blocks(page(1, tag), wrapper) == ["Story 1", prose(1, 30)]
+
+
+def test_every_layout_of_a_host_keeps_its_template(spark, no_broadcasts):
+    def page(n):
+        layout = "".join(chr(ord("a") + int(digit)) for digit in str(n // 2))
+        return f'<div class="layout-{layout}"><h1>Story {n}</h1><p>{prose(n, 9)}<div>Tell a friend</div></div>'
+
+    rows = [(n, f"https://shop.example/{n}", page(n)) for n in range(600)]
+    odd = [rows[0], (-1, "https://shop.example/", None), (-2, None, "<p>x"), (-3, "https://small.example/", "<p>y")]
+    wrappers = induce_wrappers(pages(spark, rows + odd))
+    found = extract_main_text(pages(spark, rows + odd), wrappers).collect()
+    expected = [(-3, "y"), (-2, "x"), (-1, ""), *((n, f"Story {n}\n{prose(n, 9)}") for n in [0, *range(600)])]
+    assert sorted((row.page_id, row.text) for row in found) == expected
+    assert len(by_id(wrappers, "host")["shop.example"].wrapper) > html_extraction.WHOLE_WRAPPER_BYTES
+
+
+def test_wide_trees_get_as_many_pairs_as_the_plain_recurrence_gives():
+    def drawn(width, depth):
+        children = [drawn(rng.randint(0, 3), depth - 1) for _ in range(width if depth else 0)]
+        return Slot("" if depth == 3 else rng.choice("abc"), 1, 0, 0, {}, children)
+
+    def most_pairs(left, right):
+        if left.label != right.label:
+            return 0
+        row = [0] * (len(right.children) + 1)
+        for one in left.children:
+            above, row = row, [0]
+            for j, other in enumerate(right.children):
+                row.append(max(row[j], above[j + 1], above[j] + most_pairs(one, other)))
+        return row[-1] + 1
+
+    rng = random.Random(8)
+    for width in (1, 5, 64, 65, 200):
+        left, right = drawn(width, 3), drawn(150, 3)
+        assert len(match(left, right)) == most_pairs(left, right)
+        assert merge(left, right).size == left.size + right.size - most_pairs(left, right)
 
 
 PIECES = "<div> </div> <p> </p> <li> <svg> </svg> <nav> <article> <h1> <td> < > <!-- = \" ' & a b".split()
