@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -44,9 +43,6 @@ _CLOSES = {
     "tr": ("td", "th", "tr"),
 }
 
-# Deeper elements still separate blocks, but their text belongs to the ancestor at this depth.
-_MAX_DEPTH = 100
-
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
     re.DOTALL,
@@ -72,16 +68,12 @@ class Element:
     content: list[Element | str] = field(default_factory=list)
     link_chars: int = 0
 
-    def descendants(self) -> Iterator[Element]:
-        """The element itself and all below it."""
-        yield self
-        for item in self.content:
-            if not isinstance(item, str):
-                yield from item.descendants()
-
-    def chars(self) -> int:
-        """The length of all text in and below the element."""
-        return sum(len(item) if isinstance(item, str) else item.chars() for item in self.content)
+    def descendants(self) -> list[Element]:
+        """The element itself and all below it, level by level."""
+        found = [self]
+        for element in found:
+            found += [item for item in element.content if not isinstance(item, str)]
+        return found
 
 
 def parse(html: str) -> Element:
@@ -103,7 +95,7 @@ def parse(html: str) -> Element:
             at = _RAW_TEXT_END[tag].search(html, at).end()
     builder.add_text(html[at:])
     builder.end_block()
-    _drop_furniture(builder.root, builder.root.chars(), in_article=False)
+    _drop_furniture(builder.root)
     return builder.root
 
 
@@ -159,9 +151,8 @@ class _TreeBuilder:
         element = None if is_hidden else self._stack[-1][1]
         if element is not None:
             self.end_block()
-            if len(self._stack) <= _MAX_DEPTH:
-                parent, element = element, Element(tag, label, marks)
-                parent.content.append(element)
+            parent, element = element, Element(tag, label, marks)
+            parent.content.append(element)
         self._push(tag, element)
 
     def _push(self, tag: str, element: Element | None) -> None:
@@ -193,20 +184,38 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
     return label, marks - {"header"} if words & _ARTICLE_WORDS else marks, is_hidden
 
 
-def _drop_furniture(element: Element, page_chars: int, in_article: bool) -> None:
-    kept = []
-    for item in element.content:
-        if isinstance(item, str):
-            kept.append(item)
-        elif not item.furniture_marks or _is_mislabelled(item, page_chars, in_article):
-            _drop_furniture(item, page_chars, in_article or item.tag in ("article", "main"))
-            kept.append(item)
-    element.content = kept
-
-
-def _is_mislabelled(element: Element, page_chars: int, in_article: bool) -> bool:
-    """An article's own header with its headline, or a frame around the whole article, such as a form."""
-    tags = {inner.tag for inner in element.descendants()}
-    if in_article and element.furniture_marks == {"header"}:
-        return not tags.isdisjoint(("h1", "h2", "h3"))
-    return "main" in tags or ("h1" in tags and element.tag != "header" and 2 * element.chars() > page_chars)
+def _drop_furniture(page: Element) -> None:
+    chars, tags = _totals(page)
+
+    def is_mislabelled(element: Element, in_article: bool) -> bool:
+        """An article's own header with its headline, or a frame around the whole article, such as a form."""
+        inner = tags[element]
+        if in_article and element.furniture_marks == {"header"}:
+            return not inner.isdisjoint(("h1", "h2", "h3"))
+        return "main" in inner or ("h1" in inner and element.tag != "header" and 2 * chars[element] > chars[page])
+
+    pending = [(page, False)]
+    for element, in_article in pending:
+        kept = []
+        for item in element.content:
+            if isinstance(item, str):
+                kept.append(item)
+            elif not item.furniture_marks or is_mislabelled(item, in_article):
+                pending.append((item, in_article or item.tag in ("article", "main")))
+                kept.append(item)
+        element.content = kept
+
+
+def _totals(page: Element) -> tuple[dict[Element, int], dict[Element, set[str]]]:
+    """The length of all text, and the tags, in and below each element."""
+    chars, tags = {}, {}
+    for element in reversed(page.descendants()):
+        length, inner = 0, {element.tag}
+        for item in element.content:
+            if isinstance(item, str):
+                length += len(item)
+            else:
+                length += chars[item]
+                inner |= tags[item]
+        chars[element], tags[element] = length, inner
+    return chars, tags

@@ -182,6 +182,18 @@ def test_wide_trees_get_as_many_pairs_as_the_plain_recurrence_gives():
         assert merge(left, right).size == left.size + right.size - most_pairs(left, right)
 
 
+@pytest.mark.parametrize("depth", [99, 100, 101, 5000])
+def test_furniture_and_articles_are_known_at_any_depth(depth):
+    def page(n):
+        # Made up for the test: a broken page whose divs are never closed.
+        article = f'<article><header><h1>Story {n}</h1></header><div class="ad">Buy</div><p>Body {n}</article>'
+        around = f'<div id="comments">Nice {n}</div><footer>Page {n}</footer>' + f"<div>{prose(n, 40)}</div>" * n
+        return parse("<div>" * depth + f"<nav>Menu {n}</nav><form><main>{article}</main></form>{around}")
+
+    wrapper = Slot.loads(merge(outline(page(1)), outline(page(2))).dumps())
+    assert main_blocks(page(1), None) == main_blocks(page(1), wrapper) == ["Story 1", "Body 1"]
+
+
 PIECES = "<div> </div> <p> </p> <li> <svg> </svg> <nav> <article> <h1> <td> < > <!-- = \" ' & a b".split()
 SOUPS = st.lists(st.sampled_from([*PIECES, "<a href=x>", " "]), max_size=40).map("".join)
 
