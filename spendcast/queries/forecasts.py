@@ -25,7 +25,6 @@ from spendcast.sources.tables import read_table
 from spendcast.sources.workspace import new_folder
 
 FORECAST_TREES = BoostedTrees()
-BLEND_TREES = BoostedTrees(rounds=30)
 NETWORK = NeuralNet()
 
 SPEC_WITH_LAST_PRODUCT: Spec = {**DEFAULT_SPEC, "product_id": (*DEFAULT_SPEC["product_id"], "last")}
@@ -63,7 +62,7 @@ def neural_scores(spark: SparkSession, data_dir: str, network: NeuralNet = NETWO
 
 
 def blended_forecast(
-    spark: SparkSession, data_dir: str, trees: BoostedTrees = BLEND_TREES, network: NeuralNet = NETWORK
+    spark: SparkSession, data_dir: str, trees: BoostedTrees = FORECAST_TREES, network: NeuralNet = NETWORK
 ) -> DataFrame:
     """Every known customer's chance from boosted trees and from a network, and the mean of the two."""
     settings = ForecastSettings(trees=trees, network=network)

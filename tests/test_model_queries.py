@@ -1,6 +1,7 @@
 """Every query that fits a model, with few trees, on a made-up shop whose spend can be learned."""
 
 from decimal import Decimal
+from inspect import signature
 
 import numpy as np
 import pandas as pd
@@ -85,6 +86,22 @@ def test_neural_scores(spark, shop, truth):
     assert list(scores["prediction"]) == list(scores["probability"] > 0.5)
 
 
+@pytest.mark.parametrize(
+    ("query", "parameter"),
+    [
+        (experiments.oof_boosted_scores, "learner"),
+        (experiments.oof_feature_importance, "learner"),
+        (experiments.boosted_with_categoricals, "learner"),
+        (experiments.boosted_backtest, "learner"),
+        (experiments.feature_group_ablation, "learner"),
+        (forecasts.blended_forecast, "trees"),
+    ],
+)
+def test_the_default_trees_are_those_of_the_forecast(query, parameter):
+    trees = signature(query).parameters[parameter].default
+    assert trees == forecasts.FORECAST_TREES and trees.rounds == 100
+
+
 def test_blended_forecast(spark, shop, truth):
     blend = forecasts.blended_forecast(spark, shop, FEW_TREES).toPandas()
     assert list(blend["probability"]) == list((blend["boosted_probability"] + blend["neural_probability"]) / 2)
