@@ -1 +1 @@
-"""Learners on top of MLlib, and the cross-validation and feature selection around them."""
+"""Learners that give MLlib models, and the cross-validation and feature selection around them."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Protocol, TypeVar
+from typing import NamedTuple, Protocol, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Transformer
@@ -26,10 +26,6 @@ VECTOR = "_vector"
 # A column that marks rows which are in their training layout already. Whatever shuffles such rows must drop it.
 LAID_OUT = "_laid_out"
 
-MIN_PARTITION_ROWS = 8_192
-MAX_PARTITION_ROWS = 262_144
-SMALL_PARTITIONS = 64
-
 CONCURRENCY_SETTING = "spark.spendcast.concurrentFits"
 DEFAULT_CONCURRENT_FITS = 10
 
@@ -37,6 +33,25 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class Layout(NamedTuple):
+    """One partition per `min_rows` training rows, up to `tasks`; more only where they would exceed `max_rows`."""
+
+    min_rows: int = 8_192
+    max_rows: int = 262_144
+    tasks: int = 64
+
+    def partitions(self, rows: int) -> int:
+        """The number of partitions for that many rows."""
+        return max(1, min(-(-rows // self.min_rows), self.tasks), -(-rows // self.max_rows))
+
+
+FINE_LAYOUT = Layout()
+
+# For every node of an MLlib tree, each partition shuffles a histogram of all features and bins. That is about a
+# megabyte however few rows it has, so those trees get few and large partitions.
+TREE_LAYOUT = Layout(max_rows=786_432, tasks=12)
+
+
 class Model(Protocol):
     """A fitted classifier."""
 
@@ -63,7 +78,7 @@ def keep_features(rows: DataFrame, slots: Sequence[int]) -> DataFrame:
     return rows.withColumn("features", F.expr(f"transform(array({', '.join(map(str, slots))}), i -> features[i])"))
 
 
-def training_layout(rows: DataFrame) -> DataFrame:
+def training_layout(rows: DataFrame, layout: Layout = FINE_LAYOUT) -> DataFrame:
     """Partition the rows for a learner that passes over them hundreds of times.
 
     Small inputs get few partitions, since every pass pays for each task. The layout depends on the rows alone, so
@@ -72,7 +87,7 @@ def training_layout(rows: DataFrame) -> DataFrame:
     count = rows.count()
     if count == 0:
         raise ValueError("there are no training rows")
-    return rows if LAID_OUT in rows.columns else _laid_out(rows, count)
+    return rows if LAID_OUT in rows.columns else _laid_out(rows, count, layout)
 
 
 @contextmanager
@@ -80,15 +95,14 @@ def dealt_rows(train: DataFrame, folds: int, seed: int) -> Iterator[DataFrame]:
     """The rows with their stratified `fold`, laid out once for all the fits that filter them."""
     with (
         temporary_table(stratified_folds(train, folds, seed), "dealt-rows") as dealt,
-        cached(_laid_out(dealt, dealt.count()).withColumn(LAID_OUT, F.lit(True))) as rows,
+        cached(_laid_out(dealt, dealt.count(), FINE_LAYOUT).withColumn(LAID_OUT, F.lit(True))) as rows,
     ):
         yield rows
 
 
-def _laid_out(rows: DataFrame, count: int) -> DataFrame:
-    partitions = max(1, min(-(-count // MIN_PARTITION_ROWS), SMALL_PARTITIONS), -(-count // MAX_PARTITION_ROWS))
+def _laid_out(rows: DataFrame, count: int, layout: Layout) -> DataFrame:
     keys = [name for name in ("customer_id", "year_month") if name in rows.columns]
-    return rows.repartition(partitions, "customer_id").sortWithinPartitions(*keys)
+    return rows.repartition(layout.partitions(count), "customer_id").sortWithinPartitions(*keys)
 
 
 def with_vector(rows: DataFrame, array: Column | str = "features") -> DataFrame:

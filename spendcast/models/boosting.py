@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.defaults import SEED
-from spendcast.models.base import VECTOR, training_layout, with_probability, with_vector
+from spendcast.models.base import TREE_LAYOUT, VECTOR, training_layout, with_probability, with_vector
+from spendcast.models.histograms import MAX_DEPTH, grow_trees
+from spendcast.models.trees import as_ensemble
 from spendcast.operators.metrics import roc_auc
 from spendcast.sources.workspace import enable_checkpoints, temporary_table
 
@@ -105,8 +110,9 @@ class EarlyStop(NamedTuple):
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Settings for MLlib's boosted trees. Each level of a tree costs one pass over the training rows.
+    """Settings for boosted trees. Each level of a tree costs one pass over the training rows.
 
+    MLlib grows them for a table of one small partition, and `histograms` by the same method for larger ones.
     With `patience`, `rounds` is only a limit: growth ends once that many rounds bring no better validation AUC.
     """
 
@@ -123,7 +129,8 @@ class BoostedTrees:
     def fit(self, train: DataFrame, valid: DataFrame | None = None) -> BoostedModel:
         """Grow the trees. `valid` is needed, and used, only with `patience`."""
         if self.patience is None:
-            return self._grow(training_layout(train), self.rounds)
+            with self._growth(train) as grow:
+                return grow(self.rounds)
         if valid is None:
             raise ValueError("early stopping needs validation rows")
         return self.fit_until_stalled(train, valid).model
@@ -131,20 +138,39 @@ class BoostedTrees:
     def fit_until_stalled(self, train: DataFrame, valid: DataFrame) -> EarlyStop:
         """Grow trees until `patience` rounds have passed without a better validation AUC.
 
-        MLlib can neither watch AUC nor resume a fit. But a seeded fit always begins with the same trees. So
-        each fit runs a third past the earliest round at which growth could end, and a longer one follows if
-        that wasn't enough. Each round is ranked once, and the result is the same as with a check after every tree.
+        Growth runs a third past the earliest round at which it could end, and further if that wasn't enough.
+        Each round is ranked once, and the result is the same as with a check after every tree.
         """
         patience = self.patience or self.rounds
-        rows = training_layout(train)
         last, curve = 1 + patience, []
-        while True:
-            model = self._grow(rows, min(last + last // 3, self.rounds))
-            curve += model.auc_by_round(valid, skipped=len(curve))
-            best = best_round(curve, patience)
-            last = min(best + patience, self.rounds)
-            if last <= model.rounds:
-                return EarlyStop(model.up_to(last), curve[:last], best)
+        with self._growth(train) as grow:
+            while True:
+                model = grow(min(last + last // 3, self.rounds))
+                curve += model.auc_by_round(valid, skipped=len(curve))
+                best = best_round(curve, patience)
+                last = min(best + patience, self.rounds)
+                if last <= model.rounds:
+                    return EarlyStop(model.up_to(last), curve[:last], best)
+
+    @contextmanager
+    def _growth(self, train: DataFrame) -> Iterator[Callable[[int], BoostedModel]]:
+        """A function from a rising number of rounds to the model of that many trees.
+
+        MLlib cannot resume, so a small table is fitted anew each time; a seeded fit always begins with the same trees.
+        """
+        count = train.count()
+        if count <= TREE_LAYOUT.min_rows or not 1 <= self.max_depth <= MAX_DEPTH:
+            yield partial(self._grow, training_layout(train, TREE_LAYOUT))
+            return
+        enable_checkpoints(train.sparkSession)
+        trees, features = [], len(train.select("features").first().features)
+        with closing(grow_trees(train, count, self)) as growing:
+
+            def grow(rounds: int) -> BoostedModel:
+                trees.extend(islice(growing, rounds - len(trees)))
+                return BoostedModel(as_ensemble(train.sparkSession, trees, features))
+
+            yield grow
 
     def _grow(self, rows: DataFrame, rounds: int) -> BoostedModel:
         enable_checkpoints(rows.sparkSession)
