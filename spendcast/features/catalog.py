@@ -38,7 +38,7 @@ ID_STEPS = [
     Step("order_ts_custom1", ("bucket", "order_ts"), "customer_id", "diff"),
 ]
 
-# Customer steps come last, which leaves the lines clustered for the profile per customer.
+# Customer steps come last, which leaves a small log clustered by customer.
 LINE_STEPS = [*ID_STEPS, *PRODUCT_SUMS, *ORDER_SUMS, *CUSTOMER_SUMS, *CUSTOMER_CHANGES, *CUSTOMER_EXTREMES]
 
 EXPERIMENTAL_STEPS = [

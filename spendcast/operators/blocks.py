@@ -27,6 +27,9 @@ MAX_BLOCKS = 16_384
 MIN_BLOCK_ROWS = 512
 SAMPLES_PER_BLOCK = 32
 
+# A task sorts this many rows of a few hundred bytes without spilling.
+TASK_ROWS = 524_288
+
 # Cuts travel as JSON, which turns thousands of them into one constant; these formats keep microseconds.
 _JSON_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -80,6 +83,24 @@ class Blocks:
         return self.numbered(df).withColumn(BLOCK, F.when(self.is_hot(keys), F.col(BLOCK)).otherwise(0))
 
 
+def clustered(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """Shuffle by the key, into more than the session's partitions where later sorts of `rows` rows would spill."""
+    needed = -(-rows // TASK_ROWS)
+    if needed <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(key)
+    return df.repartition(needed, key)
+
+
+def task_blocks(df: DataFrame, order_by: Sequence[str]) -> Blocks:
+    """Cut the ordering into blocks of one task each. A table within the group row limit stays whole."""
+    rows = df.count()
+    if rows <= group_row_limit(df.sparkSession):
+        return Blocks(order_by)
+    block_count = min(rows, max(2 * df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS)), MAX_BLOCKS)
+    sample = _sorted_sample(df, order_by, (), min(1.0, SAMPLES_PER_BLOCK * block_count / rows))
+    return Blocks(order_by, _cuts(sample, block_count))
+
+
 def sample_blocks(df: DataFrame, order_by: Sequence[str], key_sets: Sequence[Keys] = ()) -> Blocks:
     """Cut the ordering into blocks and find the hot groups of each key set.
 
@@ -92,14 +113,16 @@ def sample_blocks(df: DataFrame, order_by: Sequence[str], key_sets: Sequence[Key
         return Blocks(order_by)
 
     sample = _sorted_sample(df, order_by, key_sets, min(1.0, SAMPLES_PER_BLOCK * block_count / rows))
-    cuts = [sample[len(sample) * block // block_count].position for block in range(1, block_count)]
-
     hot_size = len(sample) * max(1 / block_count, limit / rows)
     hot_hashes = {}
     for slot, keys in enumerate(key_sets):
         sizes = Counter(row.hashes[slot] for row in sample)
         hot_hashes[keys] = [key_hash for key_hash, size in sizes.items() if size >= hot_size or not keys]
-    return Blocks(order_by, cuts, hot_hashes)
+    return Blocks(order_by, _cuts(sample, block_count), hot_hashes)
+
+
+def _cuts(sample: Sequence[Row], block_count: int) -> list[str]:
+    return [sample[len(sample) * block // block_count].position for block in range(1, block_count)]
 
 
 def _sorted_sample(df: DataFrame, order_by: Sequence[str], key_sets: Sequence[Keys], share: float) -> list[Row]:

@@ -4,22 +4,28 @@ Hot keys are cut into blocks (see `blocks`), and the windows run inside each blo
 hands on to later rows, its *tail*, is one value per step: the sum, the extreme or the last value. So a
 small table of block tails gives every block the value to continue from. The same tails, stored between
 loads, let a sequence continue over a new load without reading the earlier ones.
+
+Steps over unrelated keys would shuffle ever wider rows once per key. A large table is instead shuffled once, by
+block, and only the tails travel by key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendcast.operators.blocks import BLOCK, Blocks, Keys, sample_blocks
+from spendcast.operators.blocks import BLOCK, Blocks, Keys, sample_blocks, task_blocks
 
 _RUNNING = {"sum": F.sum, "max": F.max, "min": F.min}
 OPERATIONS = (*_RUNNING, "diff")
 
 _OPENS_BLOCK = "_opens_block"
+_CARRY_NO = "_carry_no"
 _EARLIER_LOADS = -1
 
 
@@ -61,14 +67,19 @@ def with_sequences(
     """Add one column per step. `order_by` must leave no ties among the rows of a key.
 
     Steps with the same keys share a shuffle. Unless a key is hot, so do steps whose keys extend those of the
-    steps just before them. The result is clustered by the last step's keys. `tails` holds, per key set, the
-    `sequence_tails` of rows that come before `df`. `blocks` replaces the sample that finds the hot keys.
+    steps just before them. If no key is common to all steps, a large table takes one shuffle for all of them.
+    `tails` holds, per key set, the `sequence_tails` of rows that come before `df`. `blocks` replaces the sample
+    that finds the hot keys.
     """
     names = [*df.columns, *(step.name for step in steps)]
     if len(set(names)) < len(names):
         raise ValueError("every step needs a name that no other step or input column has")
 
     grouped = steps_by_keys(steps)
+    if blocks is None and not tails and _unrelated(df, steps):
+        blocks = task_blocks(df, order_by)
+        if blocks.count > 1:
+            return _in_one_shuffle(df, grouped, blocks).select(*names)
     blocks = blocks or sample_blocks(df, order_by, list(grouped))
     result = df
     for keys, group in grouped.items():
@@ -110,11 +121,18 @@ def with_position(
     return with_sequences(counted, [Step(name, keys, "_one", "sum")], order_by, blocks=blocks).drop("_one")
 
 
-def _within(step: Step, window: WindowSpec) -> Column:
-    """The step over the rows of one block."""
+def _unrelated(df: DataFrame, steps: Sequence[Step]) -> bool:
+    """Whether the steps have several key sets with no key in common, and none builds on another's result."""
+    key_sets = [set(keys) for keys in steps_by_keys(steps)]
+    return len(key_sets) > 1 and not set.intersection(*key_sets) and {step.column for step in steps} <= {*df.columns}
+
+
+def _within(step: Step, window: WindowSpec, value: Column | None = None) -> Column:
+    """The step over the rows of one block. `value` stands in for the step's column."""
+    value = F.col(step.column) if value is None else value
     if step.operation == "diff":
-        return F.col(step.column) - F.lag(step.column).over(window)
-    return _RUNNING[step.operation](step.column).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        return value - F.lag(value).over(window)
+    return _RUNNING[step.operation](value).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
 
 def _masked(step: Step, value: Column) -> Column:
@@ -177,3 +195,27 @@ def _continue_blocks(df: DataFrame, carry: DataFrame, steps: Sequence[Step], ord
         return _masked(step, value).alias(step.name)
 
     return local.join(carry, block_keys, "left").select(*df.columns, *map(continued, steps))
+
+
+def _in_one_shuffle(df: DataFrame, grouped: Mapping[Keys, Sequence[Step]], blocks: Blocks) -> DataFrame:
+    """Run all steps inside each block. A key's carry joins the block as one more row, just ahead of the key's own."""
+    rows = numbered = blocks.numbered(df)
+    for number, (keys, steps) in enumerate(grouped.items()):
+        carried = list(map(_carried, steps))
+        carry = _carry(numbered, steps, blocks.order_by, None)
+        carry = carry.where(reduce(or_, (F.col(name).isNotNull() for name in carried)))
+        carry = carry.select(*keys, BLOCK, F.lit(number).alias(_CARRY_NO), F.struct(*carried).alias(f"_carry_{number}"))
+        rows = rows.unionByName(carry, allowMissingColumns=True)
+    rows = rows.repartitionById(blocks.count, BLOCK)
+
+    is_own = F.col(_CARRY_NO).isNull()
+    for number, (keys, steps) in enumerate(grouped.items()):
+        # The carries of later steps come first and have no values for these.
+        window = Window.partitionBy(*keys, BLOCK).orderBy(F.desc_nulls_last(_CARRY_NO), *blocks.order_by)
+        kinds = rows.select(*(_within(step, window).alias(step.name) for step in steps)).schema
+        columns = {}
+        for step in steps:
+            value = F.when(is_own, F.col(step.column)).otherwise(F.col(f"_carry_{number}")[_carried(step)])
+            columns[step.name] = _masked(step, _within(step, window, value).cast(kinds[step.name].dataType))
+        rows = rows.withColumns(columns).where(is_own | (F.col(_CARRY_NO) > number))
+    return rows

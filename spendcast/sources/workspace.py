@@ -70,5 +70,5 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    df.write.parquet(folder, partitionBy=list(partition_by) or None)
+    df.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
