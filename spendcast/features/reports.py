@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.names import quoted
+from spendcast.operators.blocks import group_row_limit
 from spendcast.operators.metrics import roc_auc
 from spendcast.operators.profiles import profile
 from spendcast.sources.tables import small_table
@@ -18,7 +19,11 @@ SCREEN_DECIMALS = 6
 def feature_summary(snapshots: DataFrame, months: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Per month and feature: the customers, those who lack a value, and the range, mean and exact median."""
     statistics = ("size", "count", "min", "max", "mean", "median")
-    summary = profile(_stacked(snapshots, "year_month", features), ["year_month", "slot"], {"value": statistics})
+    # A group has one cell per row of its month, so the months' sizes save two passes over all the cells.
+    limit, sizes = group_row_limit(snapshots.sparkSession), snapshots.groupBy("year_month").count()
+    kinds = {"large" if rows > limit else "small" for _, rows in sizes.collect()}
+    groups, cells = kinds.pop() if len(kinds) == 1 else "any", _stacked(snapshots, "year_month", features)
+    summary = profile(cells, ["year_month", "slot"], {"value": statistics}, groups=groups)
     listed = [(month, slot, name) for month in months for slot, name in enumerate(features)]
     return (
         small_table(snapshots.sparkSession, listed, "year_month string, slot int, feature string")
