@@ -91,12 +91,19 @@ def clustered(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.repartition(needed, key)
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep the cluster busy and each within `TASK_ROWS`, or one up to the group row limit."""
+    if rows <= group_row_limit(spark):
+        return 1
+    return min(rows, max(2 * spark.sparkContext.defaultParallelism, -(-rows // TASK_ROWS)))
+
+
 def task_blocks(df: DataFrame, order_by: Sequence[str]) -> Blocks:
     """Cut the ordering into blocks of one task each. A table within the group row limit stays whole."""
     rows = df.count()
-    if rows <= group_row_limit(df.sparkSession):
+    block_count = min(task_count(df.sparkSession, rows), MAX_BLOCKS)
+    if block_count == 1:
         return Blocks(order_by)
-    block_count = min(rows, max(2 * df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS)), MAX_BLOCKS)
     sample = _sorted_sample(df, order_by, (), min(1.0, SAMPLES_PER_BLOCK * block_count / rows))
     return Blocks(order_by, _cuts(sample, block_count))
 

@@ -6,7 +6,7 @@ small table of block tails gives every block the value to continue from. The sam
 loads, let a sequence continue over a new load without reading the earlier ones.
 
 Steps over unrelated keys would shuffle ever wider rows once per key. A large table is instead shuffled once, by
-block, and only the tails travel by key.
+block and in parcels, and only the tails travel by key.
 """
 
 from __future__ import annotations
@@ -16,10 +16,15 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DecimalType, StructType
 
-from spendcast.operators.blocks import BLOCK, Blocks, Keys, sample_blocks, task_blocks
+from spendcast.operators.blocks import BLOCK, MAX_BLOCKS, Blocks, Keys, sample_blocks, task_blocks
+from spendcast.operators.parcels import map_blocks
+from spendcast.operators.running import Output, Outputs, in_order, with_outputs
 
 _RUNNING = {"sum": F.sum, "max": F.max, "min": F.min}
 OPERATIONS = (*_RUNNING, "diff")
@@ -27,6 +32,10 @@ OPERATIONS = (*_RUNNING, "diff")
 _OPENS_BLOCK = "_opens_block"
 _CARRY_NO = "_carry_no"
 _EARLIER_LOADS = -1
+_BATCH_ROWS = 16_384
+
+_WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
+_KEY_TYPES = (*_WHOLE_TYPES, "string", "boolean", "date", "timestamp", "timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -78,6 +87,8 @@ def with_sequences(
     grouped = steps_by_keys(steps)
     if blocks is None and not tails and _unrelated(df, steps):
         blocks = task_blocks(df, order_by)
+        if 1 < blocks.count < MAX_BLOCKS and runs_on_arrays(df, steps, order_by):
+            return _in_parcels(df, steps, blocks).select(*names)
         if blocks.count > 1:
             return _in_one_shuffle(df, grouped, blocks).select(*names)
     blocks = blocks or sample_blocks(df, order_by, list(grouped))
@@ -121,6 +132,32 @@ def with_position(
     return with_sequences(counted, [Step(name, keys, "_one", "sum")], order_by, blocks=blocks).drop("_one")
 
 
+def runs_on_arrays(df: DataFrame, steps: Sequence[Step], order_by: Sequence[str]) -> bool:
+    """Whether `running` gives exactly what windows give, for these steps on a table of these types."""
+    decimals = {field.name: field.dataType for field in df.schema if isinstance(field.dataType, DecimalType)}
+    whole, comparable, doubles = (
+        {name for name, kind in df.dtypes if kind in kinds} for kinds in (_WHOLE_TYPES, _KEY_TYPES, ("double",))
+    )
+    # Spark rounds the difference of two decimals of full precision.
+    exact = whole | {name for name, kind in decimals.items() if kind.precision < 38}
+    return (
+        {*df.columns} == {*comparable, *decimals, *doubles}
+        and {*order_by, *(key for step in steps for key in step.keys)} <= comparable
+        and all(step.column in (exact | doubles if step.operation == "diff" else exact) for step in steps)
+    )
+
+
+def step_outputs(df: DataFrame, steps: Sequence[Step], order_by: Sequence[str]) -> tuple[Outputs, StructType]:
+    """The steps as `running` takes them, and the schema of the rows with their results."""
+    grouped, window = steps_by_keys(steps), Window.orderBy(*order_by)
+    schema = df.select("*", *(_within(s, window).alias(s.name) for group in grouped.values() for s in group)).schema
+    outputs = {
+        keys: [Output(s.name, s.column, s.operation, to_arrow_type(schema[s.name].dataType)) for s in group]
+        for keys, group in grouped.items()
+    }
+    return outputs, schema
+
+
 def _unrelated(df: DataFrame, steps: Sequence[Step]) -> bool:
     """Whether the steps have several key sets with no key in common, and none builds on another's result."""
     key_sets = [set(keys) for keys in steps_by_keys(steps)]
@@ -197,6 +234,23 @@ def _continue_blocks(df: DataFrame, carry: DataFrame, steps: Sequence[Step], ord
     return local.join(carry, block_keys, "left").select(*df.columns, *map(continued, steps))
 
 
+def _in_parcels(df: DataFrame, steps: Sequence[Step], blocks: Blocks) -> DataFrame:
+    """Bring each block together with its keys' carries, and run all steps on its columns."""
+    numbered, order_by = blocks.numbered(df), list(blocks.order_by)
+    outputs, schema = step_outputs(df, steps, order_by)
+    carries = [
+        _carry(numbered, group, order_by, None)
+        .where(reduce(or_, (F.col(_carried(step)).isNotNull() for step in group)))
+        .withColumnsRenamed({_carried(step): step.name for step in group})
+        for group in steps_by_keys(steps).values()
+    ]
+
+    def run(rows: pa.Table, *carried: pa.Table | None) -> list[pa.RecordBatch]:
+        return with_outputs(in_order(rows, order_by), outputs, carried).to_batches(_BATCH_ROWS)
+
+    return map_blocks([numbered, *carries], blocks.count, run, schema)
+
+
 def _in_one_shuffle(df: DataFrame, grouped: Mapping[Keys, Sequence[Step]], blocks: Blocks) -> DataFrame:
     """Run all steps inside each block. A key's carry joins the block as one more row, just ahead of the key's own."""
     rows = numbered = blocks.numbered(df)
