@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.names import quoted
 from spendcast.operators.blocks import group_row_limit
-from spendcast.operators.metrics import roc_auc
 from spendcast.operators.profiles import profile
+from spendcast.operators.score_arrays import auc_by_slot
 from spendcast.sources.tables import small_table
 
 SCREEN_DECIMALS = 6
@@ -42,10 +42,10 @@ def feature_summary(snapshots: DataFrame, months: Sequence[str], features: Seque
 def feature_auc(snapshot: DataFrame, features: Sequence[str]) -> DataFrame:
     """The AUC of each feature taken as the score, with gaps as 0. Values are rounded so that noise breaks no ties."""
     unit = float(10**SCREEN_DECIMALS)
-    score = F.rint(F.coalesce("value", F.lit(0.0)) * unit)
-    scored = _stacked(snapshot, "label", features).withColumn("value", score)
+    values = F.expr(f"array({', '.join(map(quoted, features))})")
+    scores = F.transform(values, lambda value: F.rint(F.coalesce(value, F.lit(0.0)) * unit))
     listed = small_table(snapshot.sparkSession, enumerate(features), "slot int, feature string")
-    return listed.join(roc_auc(scored, ["slot"], "value"), "slot", "left").select("feature", "auc")
+    return listed.join(auc_by_slot(snapshot, scores), "slot", "left").select("feature", "auc")
 
 
 def _stacked(df: DataFrame, kept: str, features: Sequence[str]) -> DataFrame:

@@ -36,6 +36,11 @@ def auc_of_counts(counts: DataFrame, by: Sequence[str], score: str, blocks: Bloc
     if blocks is not None and blocks.count > 1:
         stretches = _merge_stretches(blocks.numbered(stretches), [*by, BLOCK], score)
         order = BLOCK
+    return auc_of_stretches(stretches, by, order)
+
+
+def auc_of_stretches(stretches: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """`roc_auc` from the `positives`, `negatives` and `wins` within score ranges that rise along `order`."""
     positives, negatives = (F.coalesce(name, F.lit(0)) for name in ("positives", "negatives"))
     return _merge_stretches(stretches, by, order).select(
         *by,
