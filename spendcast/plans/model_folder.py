@@ -74,7 +74,7 @@ def train_and_save(
     for name, model in models.items():
         model.save(f"{folder}/models/{name}")
     manifest = {
-        "models": {name: type(model).__name__ for name, model in models.items()},
+        "models": {name: kind for name, model in models.items() for kind in _KINDS if isinstance(model, _KINDS[kind])},
         "features": asdict(features),
         "text_features": texts,
         "month": month,
