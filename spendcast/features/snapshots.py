@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from spendcast.defaults import SPEND_THRESHOLD
 from spendcast.features.catalog import DEFAULT_SPEC, EXPERIMENTAL_STEPS, LINE_STEPS, LOG_ORDER
 from spendcast.functions.calendar import before_month, epoch_seconds, month_starts, scaled_bucket, time_bucket
-from spendcast.operators.blocks import Blocks, clustered, group_row_limit
+from spendcast.functions.names import quoted
+from spendcast.operators.blocks import Blocks, clustered, group_row_limit, task_count
 from spendcast.operators.histories import history_profiles, reads_in_one_pass
 from spendcast.operators.labels import history_before, label_table
 from spendcast.operators.lookups import lookup_table
 from spendcast.operators.profiles import Spec, output_names, profile
-from spendcast.operators.sequences import Step, with_sequences
-from spendcast.sources.workspace import materialize, temporary_table
+from spendcast.operators.sequences import Step, runs_on_arrays, with_sequences
+from spendcast.sources.workspace import materialize, materialize_in_buckets, temporary_table
 
 
 @dataclass(frozen=True)
@@ -61,23 +62,31 @@ def customer_features(lines: DataFrame, months: Sequence[str], features: Feature
     computed. A late line therefore continues from lines that arrived before it but are dated after the
     cutoff. `leak_free_features` rules that out.
     """
-    with feature_plan(lines, months, features) as plan:
-        return materialize(plan, "features")
+    tasks = task_count(lines.sparkSession, lines.count())
+    with feature_plan(lines, months, features, tasks) as plan:
+        if tasks == 1:
+            return materialize(plan, "features")
+        return materialize_in_buckets(plan, "features", "customer_id", tasks)
 
 
 @contextmanager
-def feature_plan(lines: DataFrame, months: Sequence[str], features: FeatureSet) -> Iterator[DataFrame]:
+def feature_plan(
+    lines: DataFrame, months: Sequence[str], features: FeatureSet, tasks: int | None = None
+) -> Iterator[DataFrame]:
     """The rows of `customer_features`, from line tables that are removed at the end of the `with` block.
 
     The lines are stored after the sequences that span customers, apart by whether their customer is large. Ordinary
     customers then get their own sequences and every month's profile from one shuffle. The several passes that large
-    customers need read only their lines.
+    customers need read only their lines. A partition of ordinary customers lies within one of `tasks` hash buckets.
     """
+    tasks = tasks or task_count(lines.sparkSession, lines.count())
     steps = [step for step in features.steps if step.name in features.spec]
     own = [step for step in steps if "customer_id" in step.keys]
     profiled = dict.fromkeys(["customer_id", "order_date", *features.order_by, *features.spec])
     needed = {*profiled, *(name for step in own for name in (*step.keys, step.column))}
-    enriched = enrich_lines(lines, [step for step in steps if step not in own], features.order_by)
+    read = needed.union(name for step in steps for name in (*step.keys, step.column))
+    narrow = lines.select(*(quoted(name) for name in lines.columns if name in read))
+    enriched = enrich_lines(narrow, [step for step in steps if step not in own], features.order_by)
     enriched = enriched.select(*(name for name in enriched.columns if name in needed)).dropna(subset=["customer_id"])
 
     sizes = lines.dropna(subset=["customer_id"]).groupBy("customer_id").count()
@@ -97,12 +106,16 @@ def feature_plan(lines: DataFrame, months: Sequence[str], features: FeatureSet)
         return profile(stacked, ["customer_id", "year_month"], features.spec, features.order_by, groups=groups)
 
     def ordinary_profiles(rows: DataFrame) -> DataFrame:
-        count, whole = rows.count(), Blocks(features.order_by)
-        once = history(clustered(rows, "customer_id", count), whole)
+        whole = Blocks(features.order_by)
         # A log that one task could handle isn't worth the start of Python workers.
-        if count > group_row_limit(rows.sparkSession) and reads_in_one_pass(once, features.spec):
-            return history_profiles(once, months, features.spec, features.order_by)
-        return profiles(history(clustered(rows, "customer_id", count * len(months)), whole), "small")
+        if tasks == 1:
+            return profiles(history(clustered(rows, "customer_id", rows.count() * len(months)), whole), "small")
+        once = history(rows.repartition(tasks, "customer_id"), whole)
+        if reads_in_one_pass(once, features.spec):
+            for source, remaining in ((rows, own), (once, [])):
+                if runs_on_arrays(source, remaining, features.order_by):
+                    return history_profiles(source, months, features.spec, features.order_by, remaining, tasks)
+        return profiles(history(rows.repartition(tasks * len(months), "customer_id"), whole), "small")
 
     with ExitStack() as tables:
         stored = tables.enter_context(temporary_table(flagged, "customer-lines", ["is_large"]))
@@ -125,8 +138,19 @@ def labelled_snapshots(
     features: FeatureSet = DEFAULT_FEATURES,
 ) -> DataFrame:
     """The features at the start of each month, beside that month's net spend (`total`) and `label`."""
-    keys = ["customer_id", "year_month"]
-    return label_table(lines, months, threshold).join(customer_features(lines, months, features), keys)
+    return join_by_customer(label_table(lines, months, threshold), customer_features(lines, months, features))
+
+
+def join_by_customer(narrow: DataFrame, wide: DataFrame) -> DataFrame:
+    """The inner join on customer and month. Where `wide` is stored in buckets, only `narrow` is shuffled."""
+    stored = materialize(narrow, "customer-columns").hint("shuffle_hash")
+    joined = stored.join(wide.withColumnRenamed("year_month", "_month"), "customer_id")
+    # As an equality, the month would become a join key, and buckets by customer alone would no longer serve.
+    return joined.where(F.col("year_month").between(F.col("_month"), F.col("_month"))).select(
+        "customer_id",
+        F.col("_month").alias("year_month"),
+        *(quoted(name) for name in joined.columns if name not in ("customer_id", "year_month", "_month")),
+    )
 
 
 def snapshot_of(snapshots: DataFrame, month: str) -> DataFrame:

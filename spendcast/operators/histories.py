@@ -19,7 +19,11 @@ from pyspark.sql.types import DecimalType, DoubleType, IntegralType, NumericType
 
 from spendcast.functions.calendar import before_month
 from spendcast.functions.names import quoted
+from spendcast.operators.blocks import BLOCK, task_count
+from spendcast.operators.parcels import map_blocks
 from spendcast.operators.profiles import Spec, output_names
+from spendcast.operators.running import in_order, with_outputs
+from spendcast.operators.sequences import Step, step_outputs
 from spendcast.operators.statistics import NINE_STATISTICS
 
 # Task code travels with the job, so executors don't need this module installed.
@@ -43,20 +47,35 @@ def reads_in_one_pass(lines: DataFrame, spec: Spec) -> bool:
     return all(statistic in available(column) for column, statistics in spec.items() for statistic in statistics)
 
 
-def history_profiles(lines: DataFrame, months: Sequence[str], spec: Spec, order_by: Sequence[str]) -> DataFrame:
+def history_profiles(
+    lines: DataFrame,
+    months: Sequence[str],
+    spec: Spec,
+    order_by: Sequence[str],
+    steps: Sequence[Step] = (),
+    tasks: int | None = None,
+) -> DataFrame:
     """Per `customer_id` and `year_month`, the profile of the lines dated before that month.
 
-    The lines must be partitioned by a non-null customer, and each customer's must fit into memory.
+    Customers must not be null, and each one's lines must fit into memory. They are dealt to the `tasks` as Spark
+    deals them to buckets. The spec may name `steps` within a customer, which run over the lines of all dates.
     """
+    outputs, enriched = step_outputs(lines, steps, order_by)
+    batch_rows = max(int(lines.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")), 0) or None
     months, names = sorted(set(months)), ["customer_id", "year_month", *output_names(spec)]
     schema = StructType([lines.schema["customer_id"]]).add("year_month", StringType())
     for column, statistics in spec.items():
-        is_text = lines.schema[column].dataType == StringType()
+        is_text = enriched[column].dataType == StringType()
         for statistic, name in zip(statistics, output_names({column: statistics}), strict=True):
             schema.add(name, StringType() if is_text and statistic != "nunique" else DoubleType())
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_customers(batches):
+    def histories(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_customers(in_order(rows, ["customer_id", *order_by]).to_batches(batch_rows)):
+            table = with_outputs(pa.Table.from_batches([batch]), outputs)
+            yield from table.filter(table[_SINCE].to_numpy() >= 0).combine_chunks().to_batches()
+
+    def summarise(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, histories(rows)):
             customers = batch["customer_id"].dictionary_encode()
             group, since = customers.indices.to_numpy().astype(np.intp), batch[_SINCE].to_numpy()
             masks = [since <= number for number in range(len(months))]
@@ -67,18 +86,21 @@ def history_profiles(lines: DataFrame, months: Sequence[str], spec: Spec, order_
                 values = [found[column][number][statistic] for column in spec for statistic in spec[column]]
                 yield pa.record_batch(keys + values, names=names).take(np.unique(group[masks[number]]))
 
-    # A line counts in every month from the one that `_SINCE` numbers.
+    # A line counts in every month from the one that `_SINCE` numbers, and in none if that is -1.
     since = F.array_position(F.array(*map(before_month, months)), True) - 1
     placed = F.lit(True) if len(order_by) > 1 else F.col(order_by[0]).isNotNull()
-    return (
-        lines.where(before_month(months[-1]))
-        .sortWithinPartitions("customer_id", *order_by)
-        .select(*map(quoted, dict.fromkeys(["customer_id", *spec])), since.alias(_SINCE), placed.alias(_PLACED))
-        .mapInArrow(summarise, schema)
+    tasks = tasks or task_count(lines.sparkSession, lines.count())
+    read = {"customer_id", *order_by, *spec, *(name for step in steps for name in (*step.keys, step.column))}
+    rows = lines.select(
+        *(quoted(name) for name in lines.columns if name in read),
+        since.cast("int").alias(_SINCE),
+        placed.alias(_PLACED),
+        F.pmod(F.hash("customer_id"), F.lit(tasks)).alias(BLOCK),
     )
+    return map_blocks([rows], tasks, summarise, schema)
 
 
-def _whole_customers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_customers(batches: Sequence[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, with each batch's last customer moved on to the next batch."""
     rest = []
     for batch in filter(len, batches):

@@ -49,6 +49,21 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(df, new_folder(df.sparkSession, purpose))
 
 
+def materialize_in_buckets(df: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, but a join on `key` won't shuffle these rows. Each task should hold a single bucket.
+
+    Spark learns of buckets only from its catalog. The entry made for that is dropped at once, and the files stay.
+    """
+    spark, name = df.sparkSession, f"spendcast_{uuid.uuid4().hex}"
+    file_system, location = locate(spark, new_folder(spark, purpose))
+    path = file_system.makeQualified(location).toString()
+    df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def temporary_table(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like `materialize`, but the table's files are removed at the end of the `with` block."""
