@@ -43,9 +43,12 @@ def tune_and_forecast(
     spark, numbered = lines.sparkSession, dict(enumerate(candidates, 1))
     months = month_range(shift_month(settings.month, -2), settings.month)
     earlier, closed, coming = stored_snapshots(lines, months, settings.threshold, settings.features)
+    binnings = {(trees.bins, trees.seed): trees for trees in candidates}
+    binned = {binning: trees.shared_bins(earlier) for binning, trees in binnings.items()}
 
     def trial(number: int) -> DataFrame:
-        scored = numbered[number].fit(earlier).score(closed)
+        trees = numbered[number]
+        scored = trees.fit(earlier, binned=binned[trees.bins, trees.seed]).score(closed)
         return scored.select(F.lit(number).alias("candidate_no"), "customer_id", "label", "probability")
 
     scores = materialize(reduce(DataFrame.union, concurrently(spark, trial, numbered)), "trial-scores")
