@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.defaults import SPEND_THRESHOLD
-from spendcast.features.snapshots import DEFAULT_FEATURES, FeatureSet, labelled_snapshots, snapshot_of
+from spendcast.features.snapshots import DEFAULT_FEATURES, FeatureSet, join_by_customer, labelled_snapshots, snapshot_of
 from spendcast.functions.calendar import shift_month
+from spendcast.functions.names import quoted
 from spendcast.models.base import with_feature_array
 from spendcast.operators.preprocessing import label_encode, text_columns
 from spendcast.sources.workspace import materialize
@@ -35,7 +36,10 @@ def learner_rows(snapshots: DataFrame, names: Sequence[str], codes: DataFrame |
     if not texts:
         return with_feature_array(snapshots, names)
     log.info("text features: %s", texts)
-    coded = label_encode(snapshots.withColumns({f"_text_{name}": F.col(name) for name in texts}), texts, codes)
+    kept = (F.col(name).alias(f"_text_{name}") for name in texts)
+    narrow = label_encode(snapshots.select("customer_id", "year_month", *texts, *kept), texts, codes)
+    coded = join_by_customer(narrow, snapshots.drop(*texts))
+    coded = coded.select(*map(quoted, snapshots.columns), *(quoted(f"_text_{name}") for name in texts))
     packed = with_feature_array(coded.withColumns({f"{name}_code": F.col(name) for name in texts}), names)
     return packed.withColumnsRenamed({f"_text_{name}": name for name in texts})
 

@@ -4,6 +4,7 @@ import pytest
 
 from spendcast.features.snapshots import FeatureSet, feature_plan, labelled_snapshots
 from spendcast.operators.blocks import GROUP_ROWS_SETTING
+from spendcast.plans.training_data import feature_vectors
 from tests.builders import rows_of
 
 MONTHS = ["2011-11", "2011-12"]
@@ -42,3 +43,10 @@ def plan_when_large(spark, ledger, configure, capsys):
 def test_only_the_labels_are_shuffled_to_join_the_features(plan_when_large):
     plan = plan_when_large(labelled_snapshots)
     assert plan.count("Exchange") == plan.count("Bucketed: true") == 1
+
+
+def test_only_the_codes_of_text_features_are_shuffled(plan_when_large, monkeypatch):
+    monkeypatch.setattr("spendcast.operators.lookups.MAX_BROADCAST_ROWS", 0)
+    plan = plan_when_large(feature_vectors)
+    assert plan.count("Exchange") == 2 and plan.count("Bucketed: true") == 1
+    assert plan.count("Exchange hashpartitioning(customer_id") == 2
