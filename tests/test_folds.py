@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from spendcast.models import base
 from spendcast.operators.folds import fold_split, stratified_folds
 from spendcast.queries import labels
 from tests.builders import rows_of
@@ -40,3 +41,19 @@ def test_a_split_is_disjoint_and_complete(customers):
 
 def test_the_sample_customers_are_dealt_evenly(spark, data_root):
     assert_balanced(labels.stratified_folds(spark, str(data_root / "sf0.01")), 10)
+
+
+def test_folds_are_dealt_without_the_features_even_where_ids_repeat_or_are_null(customers, monkeypatch):
+    rows = customers.selectExpr("nullif(customer_id % 90, 3) AS customer_id", "label", "array(customer_id) AS features")
+    seen = []
+
+    def watching(df, *settings):
+        seen.append(df.columns)
+        return stratified_folds(df, *settings)
+
+    monkeypatch.setattr(base, "stratified_folds", watching)
+    with base.dealt_rows(rows, 10, 42) as dealt:
+        shown = "customer_id", "label", "fold"
+        assert rows_of(dealt, *shown) == rows_of(stratified_folds(rows, 10, 42), *shown)
+        assert rows_of(dealt, *rows.columns) == rows_of(rows)
+    assert seen == [["customer_id", "label"]]
