@@ -3,7 +3,10 @@
 import pytest
 
 from spendcast.features.snapshots import FeatureSet, feature_plan, labelled_snapshots
+from spendcast.models.boosting import BoostedTrees
 from spendcast.operators.blocks import GROUP_ROWS_SETTING
+from spendcast.plans import account_forecast
+from spendcast.plans.forecast import ForecastSettings
 from spendcast.plans.training_data import feature_vectors
 from tests.builders import rows_of
 
@@ -50,3 +53,21 @@ def test_only_the_codes_of_text_features_are_shuffled(plan_when_large, monkeypat
     plan = plan_when_large(feature_vectors)
     assert plan.count("Exchange") == 2 and plan.count("Bucketed: true") == 1
     assert plan.count("Exchange hashpartitioning(customer_id") == 2
+
+
+def test_only_the_categories_of_accounts_are_shuffled(spark, ledger, configure, monkeypatch, capsys, tmp_path):
+    store = account_forecast.materialize
+
+    def explaining(df, purpose):
+        df.explain()
+        return store(df, purpose)
+
+    monkeypatch.setattr(account_forecast, "materialize", explaining)
+    configure(GROUP_ROWS_SETTING, ledger.count() - 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    accounts = spark.range(2).selectExpr("1L AS customer_id", "'2011-11' AS year_month", "'trade' AS segment")
+    settings = ForecastSettings(features=FeatureSet({"total": ["sum"]}), trees=BoostedTrees(rounds=1), folds=2)
+    scores = account_forecast.forecast_with_categories(ledger, accounts, ["segment"], settings, str(tmp_path))
+    assert rows_of(scores.where("fold > 0"), "customer_id", "segment") == [(1, "trade"), (2, None), (4, None)]
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2 and plan.count("Bucketed: true") == 1
