@@ -1,3 +1,4 @@
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -43,3 +44,26 @@ def test_early_stopping_grows_each_tree_of_a_large_table_once(spark, train, monk
     assert rounds == list(range(1, 10))
     stop.model.save(str(tmp_path / "model"))
     assert auc_of(BoostedModel.load(str(tmp_path / "model")).score(unseen)) == pytest.approx(max(stop.valid_auc))
+
+
+@pytest.mark.parametrize("sign", [-1, 1])
+def test_a_partition_sends_one_long_per_bin_in_use_and_the_largest_sums_stay_exact(sign):
+    size, blocks = histograms.BLOCK_ROWS, histograms.BLOCKS_PER_TALLY + 1
+    by_row = np.full(size, sign, np.int8), np.arange(size, dtype=np.uint64), np.full(size, -50.0 * sign)
+    block, root = histograms.Block(np.ones((2, size), np.uint8), *by_row), ([], np.zeros(1))
+    tallies = list(histograms._tallies([block] * blocks, (), root, [0], 2, [0, 2, 5], 1.0))
+    assert [tally.nbytes for tally in tallies] == [40, 40]
+    rows = size * blocks * np.array([0, 1, 0, 1, 1])
+    np.testing.assert_array_equal(histograms._total(tallies), [[rows, 4 * sign * rows]])
+
+
+def test_a_worker_exempts_only_what_it_held_at_first_from_garbage_collection():
+    earlier = []
+    try:
+        assert list(histograms._in_reused_worker(iter, [1])) == [1]
+        later = []
+        histograms._in_reused_worker(iter, [])
+        walked = set(map(id, gc.get_objects()))
+        assert id(later) in walked and id(earlier) not in walked
+    finally:
+        gc.unfreeze()
