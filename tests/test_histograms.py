@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendcast.models import histograms
+from spendcast.models.base import concurrently, cores_per_fit
 from spendcast.models.boosting import BoostedModel, BoostedTrees
 from tests.builders import rows_of
 from tests.test_models import auc_of, planted
@@ -67,3 +68,20 @@ def test_a_worker_exempts_only_what_it_held_at_first_from_garbage_collection():
         assert id(later) in walked and id(earlier) not in walked
     finally:
         gc.unfreeze()
+
+
+def test_a_fit_spreads_its_rows_evenly_over_its_cores_and_grows_the_same_trees(train, monkeypatch):
+    monkeypatch.setattr(histograms, "MIN_PARTITION_ROWS", 1_000)
+    trees = BoostedTrees(rounds=2, max_depth=2)
+    together, spread = (histograms.bin_rows(train, 9_000, trees.bins, trees.seed, cores) for cores in (1, 3))
+    assert spread.blocks.map(lambda block: len(block.signs)).collect() == pytest.approx([3_000] * 3, rel=0.1)
+    expected = trees.fit(train, binned=together)._trees
+    assert trees.fit(train, binned=spread)._trees == expected
+    monkeypatch.setattr(histograms, "FAN_IN", 2)
+    assert trees.fit(train, binned=spread)._trees == expected
+
+
+def test_fits_that_run_side_by_side_share_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert concurrently(spark, lambda _: cores_per_fit(spark), range(2)) == [max(1, cores // 2)] * 2
+    assert cores_per_fit(spark) == cores
