@@ -24,7 +24,6 @@ from spendcast.operators.sequences import Step
 from spendcast.plans.training_data import learner_rows
 from spendcast.sources.folders import matching_paths
 from spendcast.sources.tables import ORDER_LOG, small_table
-from spendcast.sources.workspace import temporary_table
 
 SCORE_COLUMNS = ("model_name", "customer_id", "trained_month", "feature_count", "probability")
 
@@ -68,8 +67,8 @@ def train_and_save(
     if texts := text_columns(snapshot, features.names):
         vocabulary(snapshot, texts).write.parquet(f"{folder}/vocabulary")
         codes = spark.read.parquet(f"{folder}/vocabulary")
-    with temporary_table(learner_rows(snapshot, features.names, codes), "snapshot") as train:
-        models = dict(zip(learners, concurrently(spark, lambda each: each.fit(train), learners.values()), strict=True))
+    train = learner_rows(snapshot, features.names, codes)
+    models = dict(zip(learners, concurrently(spark, lambda each: each.fit(train), learners.values()), strict=True))
 
     for name, model in models.items():
         model.save(f"{folder}/models/{name}")
