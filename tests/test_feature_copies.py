@@ -4,8 +4,11 @@ import pytest
 
 from spendcast.features.snapshots import FeatureSet
 from spendcast.models.boosting import BoostedTrees
+from spendcast.models.neural import NeuralNet
+from spendcast.plans.forecast import ForecastSettings, blended_forecast
 from spendcast.plans.model_folder import train_and_save
 from spendcast.sources import workspace
+from tests.builders import steady_spenders
 
 FEATURES = FeatureSet({"total": ["sum", "max"]})
 TREES = BoostedTrees(rounds=1)
@@ -28,3 +31,9 @@ def copies(monkeypatch):
 def test_training_for_a_model_folder_stores_the_features_once(ledger, copies, tmp_path):
     trained = train_and_save(ledger, {"boosted": TREES}, str(tmp_path), "2011-11", features=FEATURES)
     assert trained.models["boosted"].rounds == len(copies) == 1
+
+
+def test_the_blend_stores_the_features_once(spark, copies):
+    settings = ForecastSettings(features=FEATURES, trees=TREES, network=NeuralNet(2, iterations=1, patience=None))
+    assert blended_forecast(steady_spenders(spark, 30), settings).where("probability BETWEEN 0 AND 1").count() == 30
+    assert len(copies) == 1
