@@ -7,6 +7,7 @@ from spendcast.models.boosting import BoostedTrees
 from spendcast.models.neural import NeuralNet
 from spendcast.plans.forecast import ForecastSettings, blended_forecast
 from spendcast.plans.model_folder import train_and_save
+from spendcast.queries import experiments
 from spendcast.sources import workspace
 from tests.builders import steady_spenders
 
@@ -37,3 +38,9 @@ def test_the_blend_stores_the_features_once(spark, copies):
     settings = ForecastSettings(features=FEATURES, trees=TREES, network=NeuralNet(2, iterations=1, patience=None))
     assert blended_forecast(steady_spenders(spark, 30), settings).where("probability BETWEEN 0 AND 1").count() == 30
     assert len(copies) == 1
+
+
+def test_feature_importance_stores_the_features_once(spark, ledger, copies, monkeypatch):
+    monkeypatch.setattr(experiments, "read_table", lambda *_: ledger)
+    assert experiments.boosted_feature_importance(spark, "", TREES).count() == 157
+    assert len(copies) == 1
