@@ -127,6 +127,12 @@ class GrownModel(BoostedModel):
     def split_counts(self) -> Counter[int]:
         return Counter(node.feature for tree in self._trees for node in tree.nodes if node.left)
 
+    def gain_shares(self) -> dict[int, float]:
+        gains = np.zeros(self._features)
+        for node in (node for tree in self._trees for node in tree.nodes if node.left):
+            gains[node.feature] += node.gain * node.rows
+        return dict(enumerate((gains / gains.sum()).tolist())) if gains.any() else {}
+
     def up_to(self, last_round: int) -> BoostedModel:
         return GrownModel(self._spark, self._trees[:last_round], self._features)
 
