@@ -132,6 +132,18 @@ def with_position(
     return with_sequences(counted, [Step(name, keys, "_one", "sum")], order_by, blocks=blocks).drop("_one")
 
 
+def sorted_in_blocks(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The rows in order, in partitions of bounded size. Where their types allow, they are shuffled in parcels."""
+    blocks = task_blocks(df, order_by)
+    if blocks.count == 1 or not runs_on_arrays(df, (), order_by):
+        return df.repartitionByRange(blocks.count, *order_by).sortWithinPartitions(*order_by)
+
+    def ordered(rows: pa.Table) -> list[pa.RecordBatch]:
+        return in_order(rows, order_by).to_batches(_BATCH_ROWS)
+
+    return map_blocks([blocks.numbered(df)], blocks.count, ordered, df.schema)
+
+
 def runs_on_arrays(df: DataFrame, steps: Sequence[Step], order_by: Sequence[str]) -> bool:
     """Whether `running` gives exactly what windows give, for these steps on a table of these types."""
     decimals = {field.name: field.dataType for field in df.schema if isinstance(field.dataType, DecimalType)}

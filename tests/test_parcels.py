@@ -6,7 +6,7 @@ import pytest
 
 from spendcast.features.snapshots import enrich_lines
 from spendcast.operators import blocks, parcels
-from spendcast.operators.sequences import OPERATIONS, Step, with_sequences
+from spendcast.operators.sequences import OPERATIONS, Step, sorted_in_blocks, with_sequences
 from tests.builders import rows_of
 
 
@@ -31,3 +31,11 @@ def test_huge_numbers_stay_exact_across_blocks_and_parcels(spark, configure, mon
     found = with_sequences(rows, steps, ["place"])
     assert found.dtypes == plain.dtypes
     assert rows_of(found) == rows_of(plain)
+
+
+@pytest.mark.usefixtures("split_groups")
+def test_a_large_log_is_sorted_in_parcels(ledger, capsys):
+    ordered = sorted_in_blocks(ledger.repartition(3, "product_id"), ["row_seq"])
+    ordered.explain()
+    assert "parcel#" in capsys.readouterr().out
+    assert list(map(tuple, ordered.collect())) == rows_of(ledger)
