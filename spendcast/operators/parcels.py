@@ -11,6 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ from spendcast.operators.blocks import BLOCK
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUFFER_BYTES = 48 << 20
+PARCELS = f"{BLOCK} int, parcel binary"
+
+# The longest text that Arrow keeps inside its view.
+_INLINE_BYTES = 12
 
 
 def packed(table: pa.Table) -> bytes:
@@ -35,7 +40,34 @@ def packed(table: pa.Table) -> bytes:
 def unpacked(parcels: Iterable[bytes]) -> pa.Table:
     """The rows of one or more parcels."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.concat_tables(pa.ipc.open_stream(parcel, options=options).read_all() for parcel in parcels)
+    tables = (pa.ipc.open_stream(parcel, options=options).read_all() for parcel in parcels)
+    return pa.concat_tables(map(_with_plain_texts, tables))
+
+
+def wrapped(table: pa.Table) -> pa.RecordBatch:
+    """The rows of a table that has some as `PARCELS`: one for each value of their `BLOCK`."""
+    targets = table[BLOCK].to_numpy()
+    rows = _with_inline_texts(table.drop_columns(BLOCK).take(targets.argsort(kind="stable")))
+    blocks, sizes = np.unique(targets, return_counts=True)
+    parcels = [packed(rows.slice(end - size, size)) for end, size in zip(sizes.cumsum(), sizes, strict=True)]
+    return pa.record_batch({BLOCK: blocks, "parcel": parcels})
+
+
+def _with_inline_texts(table: pa.Table) -> pa.Table:
+    """Columns of short texts as views. Those hold the text itself, in place of offsets that hardly compress."""
+    for place, (field, column) in enumerate(zip(table.schema, table.columns, strict=True)):
+        if field.type == pa.string() and 0 < (pc.max(pc.binary_length(column)).as_py() or 0) <= _INLINE_BYTES:
+            views = column.combine_chunks().cast(pa.string_view())
+            views = pa.Array.from_buffers(views.type, len(views), views.buffers()[:2], offset=views.offset)
+            table = table.set_column(place, field.with_type(views.type), views)
+    return table
+
+
+def _with_plain_texts(table: pa.Table) -> pa.Table:
+    for place, field in enumerate(table.schema):
+        if field.type == pa.string_view():
+            table = table.set_column(place, field.with_type(pa.string()), table.column(place).cast(pa.string()))
+    return table
 
 
 def buffered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -60,12 +92,7 @@ def map_blocks(
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in buffered(batches):
-            targets = table[BLOCK].to_numpy()
-            rows = table.drop_columns(BLOCK).take(targets.argsort(kind="stable"))
-            blocks, sizes = np.unique(targets, return_counts=True)
-            parcels = [packed(rows.slice(end - size, size)) for end, size in zip(sizes.cumsum(), sizes, strict=True)]
-            yield pa.record_batch({BLOCK: blocks, "parcel": parcels})
+        yield from map(wrapped, buffered(batches))
 
     side_count = len(sides)
 
@@ -77,8 +104,5 @@ def map_blocks(
         if arrived[0]:
             yield from task(*(unpacked(parcels) if parcels else None for parcels in arrived))
 
-    sent = (
-        rows.mapInArrow(send, f"{BLOCK} int, parcel binary").withColumn("side", F.lit(side))
-        for side, rows in enumerate(sides)
-    )
+    sent = (rows.mapInArrow(send, PARCELS).withColumn("side", F.lit(side)) for side, rows in enumerate(sides))
     return reduce(DataFrame.union, sent).repartitionById(count, BLOCK).mapInArrow(receive, schema)

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from spendcast.features.snapshots import enrich_lines
@@ -39,3 +40,17 @@ def test_a_large_log_is_sorted_in_parcels(ledger, capsys):
     ordered.explain()
     assert "parcel#" in capsys.readouterr().out
     assert list(map(tuple, ordered.collect())) == rows_of(ledger)
+
+
+def test_short_texts_travel_without_their_offsets():
+    ids = pa.table({"order_id": [f"O{line // 9}" for line in range(20_000)]})
+    (parcel,) = parcels.wrapped(ids.append_column(blocks.BLOCK, pa.repeat(0, len(ids))))["parcel"].to_pylist()
+    assert parcels.unpacked([parcel]) == ids
+    assert len(parcel) < len(ids)
+
+
+def test_parcels_of_short_long_and_missing_texts_unpack_together():
+    groups = [["", None, "ä" * 6, "a\0", None], ["ä" * 7, "b", None], [None, None], ["", ""]]
+    tables = (pa.table({"text": pa.array(texts, pa.string()), blocks.BLOCK: range(len(texts))}) for texts in groups)
+    sent = [parcel for table in tables for parcel in parcels.wrapped(table)["parcel"].to_pylist()]
+    assert parcels.unpacked(sent) == pa.table({"text": [text for texts in groups for text in texts]})
