@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +14,20 @@ from spendcast.defaults import SPEND_THRESHOLD
 from spendcast.features.catalog import DEFAULT_SPEC, EXPERIMENTAL_STEPS, LINE_STEPS, LOG_ORDER
 from spendcast.functions.calendar import before_month, epoch_seconds, month_starts, scaled_bucket, time_bucket
 from spendcast.functions.names import quoted
-from spendcast.operators.blocks import Blocks, clustered, group_row_limit, task_count
-from spendcast.operators.histories import history_profiles, reads_in_one_pass
+from spendcast.operators.blocks import BLOCK, Blocks, clustered, group_row_limit, task_count
+from spendcast.operators.histories import (
+    MARKS,
+    customer_bucket,
+    history_marks,
+    history_profiles,
+    history_task,
+    reads_in_one_pass,
+)
 from spendcast.operators.labels import history_before, label_table
 from spendcast.operators.lookups import lookup_table
+from spendcast.operators.parcels import ASIDE, PARCELS, map_parcels, wrapped
 from spendcast.operators.profiles import Spec, output_names, profile
-from spendcast.operators.sequences import Step, runs_on_arrays, with_sequences
+from spendcast.operators.sequences import Step, map_sequences, parcel_blocks, runs_on_arrays, with_sequences
 from spendcast.sources.workspace import materialize, materialize_in_buckets, temporary_table
 
 
@@ -75,9 +84,10 @@ def feature_plan(
 ) -> Iterator[DataFrame]:
     """The rows of `customer_features`, from line tables that are removed at the end of the `with` block.
 
-    The lines are stored after the sequences that span customers, apart by whether their customer is large. Ordinary
-    customers then get their own sequences and every month's profile from one shuffle. The several passes that large
-    customers need read only their lines. A partition of ordinary customers lies within one of `tasks` hash buckets.
+    After the sequences that span customers, the lines are set apart by whether their customer is large. Ordinary
+    customers then get their own sequences and every month's profile from one shuffle. Where both halves run on arrays,
+    their lines go straight into it; otherwise they are stored first. The several passes that large customers need read
+    only their lines. A partition of ordinary customers lies within one of `tasks` hash buckets.
     """
     tasks = tasks or task_count(lines.sparkSession, lines.count())
     steps = [step for step in features.steps if step.name in features.spec]
@@ -85,17 +95,17 @@ def feature_plan(
     profiled = dict.fromkeys(["customer_id", "order_date", *features.order_by, *features.spec])
     needed = {*profiled, *(name for step in own for name in (*step.keys, step.column))}
     read = needed.union(name for step in steps for name in (*step.keys, step.column))
-    narrow = lines.select(*(quoted(name) for name in lines.columns if name in read))
-    enriched = enrich_lines(narrow, [step for step in steps if step not in own], features.order_by)
-    enriched = enriched.select(*(name for name in enriched.columns if name in needed)).dropna(subset=["customer_id"])
+    narrow = _only(lines, read)
+    shared, whole = [step for step in steps if step not in own], Blocks(features.order_by)
 
     sizes = lines.dropna(subset=["customer_id"]).groupBy("customer_id").count()
     sizes = sizes.where(F.col("count") > group_row_limit(lines.sparkSession))
     large = lookup_table(sizes.select("customer_id", F.lit(1).alias("is_large")), "large-customers")
-    if large.is_empty:
-        flagged = enriched.withColumn("is_large", F.lit(0))
-    else:
-        flagged = large.join_to(enriched, ["customer_id"], "left").fillna(0, ["is_large"])
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        if large.is_empty:
+            return rows.withColumn("is_large", F.lit(0))
+        return large.join_to(rows, ["customer_id"], "left").fillna(0, ["is_large"])
 
     def history(rows: DataFrame, blocks: Blocks | None = None) -> DataFrame:
         sequences = with_sequences(rows, own, features.order_by, blocks=blocks)
@@ -106,7 +116,6 @@ def feature_plan(
         return profile(stacked, ["customer_id", "year_month"], features.spec, features.order_by, groups=groups)
 
     def ordinary_profiles(rows: DataFrame) -> DataFrame:
-        whole = Blocks(features.order_by)
         # A log that one task could handle isn't worth the start of Python workers.
         if tasks == 1:
             return profiles(history(clustered(rows, "customer_id", rows.count() * len(months)), whole), "small")
@@ -117,15 +126,42 @@ def feature_plan(
                     return history_profiles(source, months, features.spec, features.order_by, remaining, tasks)
         return profiles(history(rows.repartition(tasks * len(months), "customer_id"), whole), "small")
 
+    def through_table(tables: ExitStack) -> tuple[DataFrame, DataFrame]:
+        enriched = _only(enrich_lines(narrow, shared, features.order_by), needed).dropna(subset=["customer_id"])
+        stored = tables.enter_context(temporary_table(flagged(enriched), "customer-lines", ["is_large"]))
+        return ordinary_profiles(stored.where("is_large = 0")), stored.where("is_large = 1")
+
+    def through_parcels(tables: ExitStack) -> tuple[DataFrame, DataFrame] | None:
+        timed, order_by = _only(with_time_columns(narrow), read), features.order_by
+        typed = _only(with_sequences(timed, shared, order_by, blocks=whole), needed)
+        on_arrays = reads_in_one_pass(history(typed, whole), features.spec) and runs_on_arrays(typed, own, order_by)
+        if not (blocks := on_arrays and parcel_blocks(timed, shared, order_by)):
+            return None
+        target = F.when(F.col("is_large") == 1, ASIDE).otherwise(customer_bucket(tasks)).alias("_target")
+        addressed = flagged(timed).select(*map(quoted, timed.columns), *history_marks(months, order_by), target)
+        sent = [*typed.columns, *MARKS]
+
+        def pass_on(rows: pa.Table) -> list[pa.RecordBatch]:
+            known = rows.select(sent).append_column(BLOCK, rows["_target"]).filter(rows["customer_id"].is_valid())
+            return [wrapped(known)] if len(known) else []
+
+        parcels = map_sequences(timed, shared, blocks, pass_on, PARCELS, addressed)
+        task, schema = history_task(typed, months, features.spec, order_by, own)
+        plan, aside = map_parcels(parcels, tasks, task, schema, typed.schema)
+        return plan, aside if large.is_empty else tables.enter_context(temporary_table(aside, "customer-lines"))
+
     with ExitStack() as tables:
-        stored = tables.enter_context(temporary_table(flagged, "customer-lines", ["is_large"]))
-        plan = ordinary_profiles(stored.where("is_large = 0"))
+        plan, aside = (tasks > 1 and through_parcels(tables)) or through_table(tables)
         if not large.is_empty:
-            large_lines = tables.enter_context(temporary_table(history(stored.where("is_large = 1")), "large-lines"))
+            large_lines = tables.enter_context(temporary_table(history(aside), "large-lines"))
             plan = plan.unionByName(profiles(large_lines, "large"))
         yield plan
 
 
+def _only(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    return rows.select(*(quoted(name) for name in rows.columns if name in names))
+
+
 def leak_free_features(lines: DataFrame, month: str, features: FeatureSet = DEFAULT_FEATURES) -> DataFrame:
     """Like `customer_features`, but the log is cut first, so no line from the month on has any effect."""
     return customer_features(lines.where(before_month(month)), [month], features)

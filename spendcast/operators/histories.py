@@ -13,14 +13,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegralType, NumericType, StringType, StructType
 
 from spendcast.functions.calendar import before_month
 from spendcast.functions.names import quoted
 from spendcast.operators.blocks import BLOCK, task_count
-from spendcast.operators.parcels import map_blocks
+from spendcast.operators.parcels import Task, map_blocks
 from spendcast.operators.profiles import Spec, output_names
 from spendcast.operators.running import in_order, with_outputs
 from spendcast.operators.sequences import Step, step_outputs
@@ -33,6 +33,7 @@ Columns = dict[str, pa.Array]
 
 _SINCE = "_since"
 _PLACED = "_placed"
+MARKS = (_SINCE, _PLACED)
 
 
 def reads_in_one_pass(lines: DataFrame, spec: Spec) -> bool:
@@ -60,6 +61,32 @@ def history_profiles(
     Customers must not be null, and each one's lines must fit into memory. They are dealt to the `tasks` as Spark
     deals them to buckets. The spec may name `steps` within a customer, which run over the lines of all dates.
     """
+    tasks = tasks or task_count(lines.sparkSession, lines.count())
+    read = {"customer_id", *order_by, *spec, *(name for step in steps for name in (*step.keys, step.column))}
+    rows = lines.select(
+        *(quoted(name) for name in lines.columns if name in read),
+        *history_marks(months, order_by),
+        customer_bucket(tasks).alias(BLOCK),
+    )
+    return map_blocks([rows], tasks, *history_task(lines, months, spec, order_by, steps))
+
+
+def customer_bucket(buckets: int) -> Column:
+    """The bucket that Spark deals a line's customer to."""
+    return F.pmod(F.hash("customer_id"), F.lit(buckets))
+
+
+def history_marks(months: Sequence[str], order_by: Sequence[str]) -> list[Column]:
+    """The columns `MARKS`. A line counts in every month from the one that `_SINCE` numbers, and in none at -1."""
+    since = F.array_position(F.array(*map(before_month, sorted(set(months)))), True) - 1
+    placed = F.lit(True) if len(order_by) > 1 else F.col(order_by[0]).isNotNull()
+    return [since.cast("int").alias(_SINCE), placed.alias(_PLACED)]
+
+
+def history_task(
+    lines: DataFrame, months: Sequence[str], spec: Spec, order_by: Sequence[str], steps: Sequence[Step]
+) -> tuple[Task, StructType]:
+    """What makes `history_profiles` of a table of whole customers' lines with their `MARKS`, and its schema."""
     outputs, enriched = step_outputs(lines, steps, order_by)
     batch_rows = max(int(lines.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")), 0) or None
     months, names = sorted(set(months)), ["customer_id", "year_month", *output_names(spec)]
@@ -86,18 +113,7 @@ def history_profiles(
                 values = [found[column][number][statistic] for column in spec for statistic in spec[column]]
                 yield pa.record_batch(keys + values, names=names).take(np.unique(group[masks[number]]))
 
-    # A line counts in every month from the one that `_SINCE` numbers, and in none if that is -1.
-    since = F.array_position(F.array(*map(before_month, months)), True) - 1
-    placed = F.lit(True) if len(order_by) > 1 else F.col(order_by[0]).isNotNull()
-    tasks = tasks or task_count(lines.sparkSession, lines.count())
-    read = {"customer_id", *order_by, *spec, *(name for step in steps for name in (*step.keys, step.column))}
-    rows = lines.select(
-        *(quoted(name) for name in lines.columns if name in read),
-        since.cast("int").alias(_SINCE),
-        placed.alias(_PLACED),
-        F.pmod(F.hash("customer_id"), F.lit(tasks)).alias(BLOCK),
-    )
-    return map_blocks([rows], tasks, summarise, schema)
+    return summarise, schema
 
 
 def _whole_customers(batches: Sequence[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

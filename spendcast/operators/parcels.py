@@ -23,11 +23,15 @@ from spendcast.operators.blocks import BLOCK
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUFFER_BYTES = 48 << 20
+BATCH_ROWS = 16_384
 PARCELS = f"{BLOCK} int, parcel binary"
+ASIDE = -1
 
 # The longest text that Arrow keeps inside its view.
 _INLINE_BYTES = 12
 
+Task = Callable[..., Iterable[pa.RecordBatch]]
+
 
 def packed(table: pa.Table) -> bytes:
     """The table as a parcel."""
@@ -83,9 +87,7 @@ def buffered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def map_blocks(
-    sides: Sequence[DataFrame], count: int, task: Callable[..., Iterable[pa.RecordBatch]], schema: StructType
-) -> DataFrame:
+def map_blocks(sides: Sequence[DataFrame], count: int, task: Task, schema: StructType | str) -> DataFrame:
     """Shuffle by `BLOCK`, a number below `count`, and call `task` with each side's rows of a block, or None.
 
     A block must fit into memory. One without rows of the first side is skipped.
@@ -94,8 +96,32 @@ def map_blocks(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(wrapped, buffered(batches))
 
-    side_count = len(sides)
+    sent = (rows.mapInArrow(send, PARCELS).withColumn("side", F.lit(side)) for side, rows in enumerate(sides))
+    return _received(reduce(DataFrame.union, sent).repartitionById(count, BLOCK), len(sides), task, schema)
+
+
+def map_parcels(
+    parcels: DataFrame, count: int, task: Task, schema: StructType, aside_schema: StructType
+) -> tuple[DataFrame, DataFrame]:
+    """Like `map_blocks` for rows that are `wrapped` already. Those of the block `ASIDE` come back as a second table.
+
+    They stay spread over the tasks, however many they are. Both tables read the same shuffle, which separate jobs
+    share only by way of its RDD.
+    """
+    is_aside, names = F.col(BLOCK) == ASIDE, aside_schema.names
+    target = F.when(is_aside, F.spark_partition_id() % count).otherwise(F.col(BLOCK))
+    shuffled = parcels.withColumns({"side": is_aside.cast("int"), BLOCK: target}).repartitionById(count, BLOCK)
+    arrived = parcels.sparkSession.createDataFrame(shuffled.rdd, shuffled.schema, verifySchema=False)
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in (parcel for batch in batches for parcel in batch["parcel"].to_pylist()):
+            yield from unpacked([parcel]).select(names).to_batches(BATCH_ROWS)
+
+    aside = arrived.where("side = 1").mapInArrow(opened, aside_schema)
+    return _received(arrived.where("side = 0"), 1, task, schema), aside
 
+
+def _received(shuffled: DataFrame, side_count: int, task: Task, schema: StructType | str) -> DataFrame:
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrived = [[] for _ in range(side_count)]
         for batch in batches:
@@ -104,5 +130,4 @@ def map_blocks(
         if arrived[0]:
             yield from task(*(unpacked(parcels) if parcels else None for parcels in arrived))
 
-    sent = (rows.mapInArrow(send, PARCELS).withColumn("side", F.lit(side)) for side, rows in enumerate(sides))
-    return reduce(DataFrame.union, sent).repartitionById(count, BLOCK).mapInArrow(receive, schema)
+    return shuffled.mapInArrow(receive, schema)

@@ -11,7 +11,7 @@ block and in parcels, and only the tails travel by key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DecimalType, StructType
 
 from spendcast.operators.blocks import BLOCK, MAX_BLOCKS, Blocks, Keys, sample_blocks, task_blocks
-from spendcast.operators.parcels import map_blocks
+from spendcast.operators.parcels import BATCH_ROWS, Task, map_blocks
 from spendcast.operators.running import Output, Outputs, in_order, with_outputs
 
 _RUNNING = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -32,7 +32,6 @@ OPERATIONS = (*_RUNNING, "diff")
 _OPENS_BLOCK = "_opens_block"
 _CARRY_NO = "_carry_no"
 _EARLIER_LOADS = -1
-_BATCH_ROWS = 16_384
 
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 _KEY_TYPES = (*_WHOLE_TYPES, "string", "boolean", "date", "timestamp", "timestamp_ntz")
@@ -105,6 +104,41 @@ def with_sequences(
     return result.select(*names)
 
 
+def parcel_blocks(df: DataFrame, steps: Sequence[Step], order_by: Sequence[str]) -> Blocks | None:
+    """The blocks for `map_sequences`, or None where the table is small or windows suit the steps better."""
+    if not (_unrelated(df, steps) and runs_on_arrays(df, steps, order_by)):
+        return None
+    blocks = task_blocks(df, order_by)
+    return blocks if 1 < blocks.count < MAX_BLOCKS else None
+
+
+def map_sequences(
+    df: DataFrame,
+    steps: Sequence[Step],
+    blocks: Blocks,
+    task: Task,
+    schema: StructType | str,
+    widened: DataFrame | None = None,
+) -> DataFrame:
+    """Bring each block together with its keys' carries, run all steps on its columns, and call `task` with the result.
+
+    `widened` has the rows of `df` with further columns for the task, which the carries then don't have to compute.
+    """
+    numbered, order_by = blocks.numbered(df), list(blocks.order_by)
+    outputs, _ = step_outputs(df, steps, order_by)
+    carries = [
+        _carry(numbered, group, order_by, None)
+        .where(reduce(or_, (F.col(_carried(step)).isNotNull() for step in group)))
+        .withColumnsRenamed({_carried(step): step.name for step in group})
+        for group in steps_by_keys(steps).values()
+    ]
+
+    def run(rows: pa.Table, *carried: pa.Table | None) -> Iterable[pa.RecordBatch]:
+        return task(with_outputs(in_order(rows, order_by), outputs, carried))
+
+    return map_blocks([numbered if widened is None else blocks.numbered(widened), *carries], blocks.count, run, schema)
+
+
 def sequence_tails(
     df: DataFrame, steps: Sequence[Step], order_by: Sequence[str], earlier: DataFrame | None = None
 ) -> DataFrame:
@@ -139,7 +173,7 @@ def sorted_in_blocks(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
         return df.repartitionByRange(blocks.count, *order_by).sortWithinPartitions(*order_by)
 
     def ordered(rows: pa.Table) -> list[pa.RecordBatch]:
-        return in_order(rows, order_by).to_batches(_BATCH_ROWS)
+        return in_order(rows, order_by).to_batches(BATCH_ROWS)
 
     return map_blocks([blocks.numbered(df)], blocks.count, ordered, df.schema)
 
@@ -247,20 +281,8 @@ def _continue_blocks(df: DataFrame, carry: DataFrame, steps: Sequence[Step], ord
 
 
 def _in_parcels(df: DataFrame, steps: Sequence[Step], blocks: Blocks) -> DataFrame:
-    """Bring each block together with its keys' carries, and run all steps on its columns."""
-    numbered, order_by = blocks.numbered(df), list(blocks.order_by)
-    outputs, schema = step_outputs(df, steps, order_by)
-    carries = [
-        _carry(numbered, group, order_by, None)
-        .where(reduce(or_, (F.col(_carried(step)).isNotNull() for step in group)))
-        .withColumnsRenamed({_carried(step): step.name for step in group})
-        for group in steps_by_keys(steps).values()
-    ]
-
-    def run(rows: pa.Table, *carried: pa.Table | None) -> list[pa.RecordBatch]:
-        return with_outputs(in_order(rows, order_by), outputs, carried).to_batches(_BATCH_ROWS)
-
-    return map_blocks([numbered, *carries], blocks.count, run, schema)
+    _, schema = step_outputs(df, steps, blocks.order_by)
+    return map_sequences(df, steps, blocks, lambda rows: rows.to_batches(BATCH_ROWS), schema)
 
 
 def _in_one_shuffle(df: DataFrame, grouped: Mapping[Keys, Sequence[Step]], blocks: Blocks) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import pytest
 
+from spendcast.features import snapshots
 from spendcast.features.snapshots import FeatureSet, feature_plan, labelled_snapshots
 from spendcast.models.boosting import BoostedTrees
 from spendcast.operators.blocks import GROUP_ROWS_SETTING
 from spendcast.plans import account_forecast
 from spendcast.plans.forecast import ForecastSettings
 from spendcast.plans.training_data import feature_vectors
-from tests.builders import rows_of
+from tests.builders import purchases, rows_of
 
 MONTHS = ["2011-11", "2011-12"]
 FEATURES = FeatureSet({"cumsum_total_by_cust_id": ["median"], "total_diff": ["max"], "product_id": ["last"]})
@@ -71,3 +72,20 @@ def test_only_the_categories_of_accounts_are_shuffled(spark, ledger, configure,
     assert rows_of(scores.where("fold > 0"), "customer_id", "segment") == [(1, "trade"), (2, None), (4, None)]
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 2 and plan.count("Bucketed: true") == 1
+
+
+@pytest.mark.parametrize(("group_rows", "large"), [(4, {1}), (11, set())])
+def test_only_the_lines_of_large_customers_are_stored(spark, ledger, configure, monkeypatch, group_rows, large):
+    lines = ledger.union(purchases(spark, (None, "2011-09-01", 5), (1, None, 7), (2, "2011-10-01", None), first_seq=20))
+    spanning = FeatureSet({**FEATURES.spec, "cumsum_total_by_prod_id": ["sum"], "cumsum_price_by_order_id": ["max"]})
+    expected, stored = rows_of(snapshots.customer_features(lines, MONTHS, spanning)), set()
+    store = snapshots.temporary_table
+
+    def watching(df, *others):
+        stored.update(row.customer_id for row in df.collect())
+        return store(df, *others)
+
+    monkeypatch.setattr(snapshots, "temporary_table", watching)
+    configure(GROUP_ROWS_SETTING, group_rows)
+    assert rows_of(snapshots.customer_features(lines, MONTHS, spanning)) == expected
+    assert stored == large
