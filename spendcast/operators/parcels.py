@@ -34,17 +34,22 @@ Task = Callable[..., Iterable[pa.RecordBatch]]
 
 
 def packed(table: pa.Table) -> bytes:
-    """The table as a parcel."""
+    """The table as a parcel. Each column is compressed alone, and then the whole for the sake of its headers.
+
+    The more tasks there are, the fewer rows each parcel has, and the more those headers weigh.
+    """
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-        writer.write_table(table)
+    with pa.CompressedOutputStream(sink, "zstd") as whole:
+        with pa.ipc.new_stream(whole, table.schema, options=options) as writer:
+            writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
 def unpacked(parcels: Iterable[bytes]) -> pa.Table:
     """The rows of one or more parcels."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    tables = (pa.ipc.open_stream(parcel, options=options).read_all() for parcel in parcels)
+    streams = (pa.CompressedInputStream(pa.BufferReader(parcel), "zstd") for parcel in parcels)
+    tables = (pa.ipc.open_stream(stream, options=options).read_all() for stream in streams)
     return pa.concat_tables(map(_with_plain_texts, tables))
 
 

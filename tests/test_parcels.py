@@ -54,3 +54,10 @@ def test_parcels_of_short_long_and_missing_texts_unpack_together():
     tables = (pa.table({"text": pa.array(texts, pa.string()), blocks.BLOCK: range(len(texts))}) for texts in groups)
     sent = [parcel for table in tables for parcel in parcels.wrapped(table)["parcel"].to_pylist()]
     assert parcels.unpacked(sent) == pa.table({"text": [text for texts in groups for text in texts]})
+
+
+def test_the_headers_of_a_small_parcel_weigh_little():
+    row = pa.table({f"running_total_{place}": [place] for place in range(16)})
+    parcel = parcels.packed(row)
+    assert parcels.unpacked([parcel]) == row
+    assert len(parcel) < 1_000
